@@ -228,3 +228,38 @@ def season_cells(sliced: DataFrame, *keep: str) -> DataFrame:
         casts.to_double(html.cell_text(F.col("cells"), "trb_per_g")).alias("rebounds_per_game"),
         casts.to_double(html.cell_text(F.col("cells"), "ast_per_g")).alias("assists_per_game"),
     )
+
+
+def url_player_id(url):
+    """Player id of a page URL: the last path segment, query and fragment dropped, without '.html'."""
+    path = F.regexp_replace(url, r"[?#].*$", "")
+    return F.regexp_replace(F.regexp_extract(path, r"([^/]*)$", 1), r"\.html$", "")
+
+
+def latest_page_ids(pages: DataFrame) -> DataFrame:
+    """``(url, page_id)`` of the latest page per url: greatest fetched_at, then greatest page_id."""
+    w = F.max(F.struct("fetched_at", "page_id")).alias("w")
+    return pages.select("url", "fetched_at", "page_id").groupBy("url").agg(w).select("url", "w.page_id")
+
+
+def season_rows(pages: DataFrame) -> DataFrame:
+    """Season rows of each url's latest per-game table, summary rows excluded.
+
+    Season cells are extracted on every page row and only the small rows of
+    the latest page per url are kept, so page text is never shuffled.
+    """
+    sliced = with_slices(pages, "url", "page_id")
+    rows = season_cells(sliced, "url", "page_id")
+    kept = rows.join(latest_page_ids(pages), ["url", "page_id"], "left_semi").dropDuplicates(["url", "row_no"])
+    return kept.select(
+        "url", F.col("row_no").cast("int").alias("row_no"), url_player_id(F.col("url")).alias("player_id"),
+        "season", "season_year", "team_id", "games_played", "points_per_game", "rebounds_per_game",
+        "assists_per_game",
+    )
+
+
+def latest_typed(pages: DataFrame) -> DataFrame:
+    """Typed record fields of the latest page per url, with its url, fetched_at and page_id."""
+    from courtside.operators.ingest import latest_per_url
+
+    return latest_per_url(typed_fields(pages, "url", "fetched_at", "page_id"), *schemas.EXTRACTED_FIELDS)

@@ -44,15 +44,19 @@ def roster_entries(roster: DataFrame, site: str = SITE) -> DataFrame:
     )
 
 
-def fetch_outcomes(fetch_log: DataFrame) -> DataFrame:
+def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
     """One outcome per ``(run_id, url)`` by the crawler's retry rules.
 
     Only attempts 1 to 3 count. A row is terminal when its status is below 400
     or is 404 (a NULL status is a transport error). The winner is the terminal
     row with the smallest attempt, then earliest ``requested_at``, then
     smallest ``fetch_id``: ``ok`` below 400, ``not_found`` for 404, and
-    ``exhausted`` without a terminal row. ``html`` is kept for ``ok`` only.
+    ``exhausted`` without a terminal row. ``html`` is kept for ``ok`` only;
+    ``with_html=False`` leaves page text out of the aggregation entirely.
     """
+    if not with_html:
+        fetch_log = fetch_log.select(*[c for c in fetch_log.columns if c != "html"]).withColumn(
+            "html", F.lit(None).cast("string"))
     counted = fetch_log.where(F.col("attempt").between(1, MAX_ATTEMPTS))
     terminal = (F.col("status") < 400) | (F.col("status") == 404)
     # fetch_id is unique, so html (last in the struct) never decides the order.
@@ -78,7 +82,7 @@ def fetch_outcomes(fetch_log: DataFrame) -> DataFrame:
 
 def ingest_summary(roster: DataFrame, fetch_log: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Per crawl run: roster entries attempted, succeeded, not found and exhausted."""
-    outcomes = outcomes if outcomes is not None else fetch_outcomes(fetch_log.drop("html"))
+    outcomes = outcomes if outcomes is not None else fetch_outcomes(fetch_log, with_html=False)
     entries = roster_entries(roster).select("url")
     matched = outcomes.select("run_id", "url", "outcome").join(entries, "url")
     counts = matched.groupBy("run_id").agg(
@@ -138,7 +142,7 @@ def crawl_frontier(
 ) -> DataFrame:
     """Roster entries the next crawl must fetch: never fetched successfully, stale, or fresh."""
     ok = (
-        fetch_outcomes(fetch_log.drop("html"))
+        fetch_outcomes(fetch_log, with_html=False)
         .where(F.col("outcome") == "ok")
         .groupBy("url")
         .agg(F.max("requested_at").alias("last_ok_at"))

@@ -1,0 +1,67 @@
+"""Versioned Parquet tables for streaming merges.
+
+Each micro-batch writes a complete new version of the table into
+``<root>/batch=<id>``, computed only from the newest committed version with a
+smaller id and the batch's own rows. Re-running a batch after a failure
+therefore rewrites the same folder with the same content, which makes the
+foreachBatch sinks below idempotent. A version counts as committed once its
+``_SUCCESS`` marker exists.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+BASE = "base"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        """Committed batch ids, ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def has_base(self) -> bool:
+        fs, jvm = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{BASE}/_SUCCESS"))
+
+    def path(self, batch_id: int | str) -> str:
+        return f"{self.root}/{BASE}" if batch_id == BASE else f"{self.root}/batch={batch_id}"
+
+    def write_base(self, df: DataFrame) -> None:
+        """Write the starting version once; later runs keep it."""
+        if not self.has_base():
+            df.write.mode("overwrite").parquet(self.path(BASE))
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The newest committed version with an id below ``before`` (any id when None), else the base."""
+        ids = [v for v in self.versions() if before is None or v < before]
+        if ids:
+            return self.spark.read.schema(self.schema).parquet(self.path(ids[-1]))
+        if self.has_base():
+            return self.spark.read.schema(self.schema).parquet(self.path(BASE))
+        return self.spark.createDataFrame([], self.schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(batch_id))
