@@ -18,12 +18,19 @@ no group outgrows a block.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# The pandas functions below run in Python workers; pickling this module's
+# functions by value lets workers run them even where the package is not
+# installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 4096
 
@@ -54,7 +61,7 @@ def _top_pairs(kmax_col: str = "kmax"):
 
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "player_id": [], "similarity": []})
+            return _pairs_frame([], [], [])
         qa = np.vstack(q["v"].to_numpy()).astype(np.float64)
         ca = np.vstack(c["v"].to_numpy()).astype(np.float64)
         dots = qa @ ca.T
@@ -79,11 +86,19 @@ def _top_pairs(kmax_col: str = "kmax"):
             out_q.extend([qid] * len(idx))
             out_c.extend(cids[idx].tolist())
             out_s.extend(row[idx].tolist())
-        return pd.DataFrame({"query_id": out_q, "player_id": out_c, "similarity": out_s})
+        return _pairs_frame(out_q, out_c, out_s)
 
     return run
 
 
+def _pairs_frame(q: list, c: list, s: list) -> pd.DataFrame:
+    return pd.DataFrame({
+        "query_id": pd.Series(q, dtype="object"),
+        "player_id": pd.Series(c, dtype="object"),
+        "similarity": pd.Series(s, dtype="float64"),
+    })
+
+
 def _rank_pairs(pairs: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, the first ``min(k, candidates)`` pairs by similarity desc, then player_id."""
     best = pairs.groupBy("query_id", "player_id").agg(F.max("similarity").alias("similarity"))
