@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside import schemas
 from courtside.functions.ranking import competition_rank, top_k
-from courtside.operators.marts import primary_position
+from courtside.operators.marts import SILVER_PLAYERS_SQL, primary_position
 
 METRICS = schemas.METRICS
 
@@ -211,3 +211,79 @@ def era_metric_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"),
     ).select("era", "metric", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
              F.col("q")[2].alias("p75"))
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the tests.
+_UNPIVOT = " UNION ALL ".join(
+    f"SELECT player_id, era, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM silver" for m in METRICS
+)
+
+ERA_ZSCORES_SQL = f"""
+WITH silver AS ({SILVER_PLAYERS_SQL}),
+long AS ({_UNPIVOT}),
+stats AS (SELECT era, metric, avg(value) AS mu, stddev_pop(value) AS sd, min(value) AS lo, max(value) AS hi
+          FROM long WHERE era IS NOT NULL GROUP BY era, metric)
+SELECT l.player_id, l.era, l.metric, l.value,
+  CASE WHEN l.value IS NULL OR l.era IS NULL THEN NULL WHEN s.lo = s.hi THEN 0.0
+       ELSE (l.value - s.mu) / s.sd END AS z
+FROM long l LEFT JOIN stats s ON l.era = s.era AND l.metric = s.metric
+"""
+
+SCENARIO_SCORES_SQL = f"""
+WITH z AS ({ERA_ZSCORES_SQL}),
+w AS (SELECT scenario, lower(trim(metric)) AS metric, sum(weight) AS weight
+      FROM (SELECT DISTINCT scenario, metric, weight FROM weight_scenarios)
+      WHERE lower(trim(metric)) IN ({", ".join(repr(m) for m in METRICS)})
+      GROUP BY ALL HAVING sum(weight) > 0),
+raw AS (SELECT w.scenario, z.player_id, sum(w.weight * z.z) / sum(w.weight) AS raw_score
+        FROM z JOIN w ON z.metric = w.metric WHERE z.z IS NOT NULL GROUP BY ALL),
+b AS (SELECT scenario, min(raw_score) AS lo, max(raw_score) AS hi FROM raw GROUP BY scenario)
+SELECT r.scenario, r.player_id, r.raw_score,
+  CASE WHEN b.hi = b.lo THEN 50.0 ELSE 100.0 * (r.raw_score - b.lo) / (b.hi - b.lo) END AS score
+FROM raw r JOIN b ON r.scenario = b.scenario
+"""
+
+WEIGHTED_SCORE_SQL = f"""
+WITH s AS ({SCENARIO_SCORES_SQL})
+SELECT p.player_id, s.raw_score, s.score FROM stored_players p
+LEFT JOIN (SELECT * FROM s WHERE scenario = 'baseline') s ON p.player_id = s.player_id
+"""
+
+LEADERBOARD_SQL = f"""
+WITH s AS (SELECT * FROM ({WEIGHTED_SCORE_SQL}) WHERE score IS NOT NULL)
+SELECT CAST(rank() OVER (ORDER BY score DESC) AS INTEGER) AS rank, player_id, score
+FROM s QUALIFY row_number() OVER (ORDER BY score DESC, player_id) <= 10
+"""
+
+POSITION_LEADERBOARD_SQL = f"""
+WITH s AS (SELECT * FROM ({WEIGHTED_SCORE_SQL}) WHERE score IS NOT NULL),
+p AS (SELECT player_id, CASE WHEN strpos(position, ' and ') > 0 THEN substr(position, 1, strpos(position, ' and ') - 1)
+                             ELSE position END AS position FROM stored_players),
+j AS (SELECT p.position, s.player_id, s.score FROM s JOIN p ON s.player_id = p.player_id WHERE p.position IS NOT NULL)
+SELECT position, CAST(rank() OVER (PARTITION BY position ORDER BY score DESC) AS INTEGER) AS rank, player_id, score
+FROM j QUALIFY row_number() OVER (PARTITION BY position ORDER BY score DESC, player_id) <= 5
+"""
+
+ERA_LEADERBOARD_SQL = f"""
+WITH s AS (SELECT * FROM ({WEIGHTED_SCORE_SQL}) WHERE score IS NOT NULL),
+e AS (SELECT player_id, era FROM ({SILVER_PLAYERS_SQL}) WHERE era IS NOT NULL),
+j AS (SELECT e.era, s.player_id, s.score FROM s JOIN e ON s.player_id = e.player_id)
+SELECT era, CAST(rank() OVER (PARTITION BY era ORDER BY score DESC) AS INTEGER) AS rank, player_id, score
+FROM j QUALIFY row_number() OVER (PARTITION BY era ORDER BY score DESC, player_id) <= 3
+"""
+
+WHAT_IF_SQL = f"""
+WITH s AS ({SCENARIO_SCORES_SQL}),
+t AS (SELECT scenario, CAST(rank() OVER (PARTITION BY scenario ORDER BY score DESC) AS INTEGER) AS rank, player_id, score
+      FROM s QUALIFY row_number() OVER (PARTITION BY scenario ORDER BY score DESC, player_id) <= 10)
+SELECT t.scenario, t.rank, t.player_id, t.score, b.rank AS baseline_rank, b.rank - t.rank AS rank_change
+FROM t LEFT JOIN (SELECT * FROM t WHERE scenario = 'baseline') b ON t.player_id = b.player_id
+"""
+
+CAREER_LEADERBOARD_SQL = f"""
+WITH s AS (SELECT * FROM ({WEIGHTED_SCORE_SQL}) WHERE score IS NOT NULL),
+v AS ({SILVER_PLAYERS_SQL})
+SELECT s.player_id, v.name, v.era, s.raw_score, s.score,
+  CAST(rank() OVER (ORDER BY s.score DESC) AS INTEGER) AS rank
+FROM s JOIN v ON s.player_id = v.player_id
+"""

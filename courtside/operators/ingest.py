@@ -194,3 +194,75 @@ def crawl_records(roster: DataFrame, fetch_log: DataFrame) -> DataFrame:
     typed = extract.typed_fields(won, "run_id", "url")
     entries = roster_entries(roster)
     return entries.join(typed, "url").select("run_id", *schemas.RECORD_FIELDS)
+
+
+# Reference statements of some results in DuckDB SQL over the input tables,
+# used by the tests to check the DataFrame jobs independently.
+SITE_URL_SQL = (
+    "CASE WHEN player_id <> '' THEN 'https://www.hoops-archive.example/players/' || lower(substr(player_id, 1, 1))"
+    " || '/' || player_id || '.html' END"
+)
+
+ROSTER_URLS_SQL = f"SELECT player_id, name, player_key, {SITE_URL_SQL} AS url FROM roster"
+
+FETCH_OUTCOMES_SQL = """
+WITH counted AS (SELECT * FROM fetch_log WHERE attempt BETWEEN 1 AND 3),
+terminal AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, url ORDER BY attempt, requested_at, fetch_id) AS rn
+  FROM counted WHERE status < 400 OR status = 404),
+winner AS (SELECT * FROM terminal WHERE rn = 1),
+grp AS (SELECT run_id, url, max(attempt) AS max_attempt FROM counted GROUP BY run_id, url)
+SELECT g.run_id, g.url,
+  CASE WHEN w.fetch_id IS NULL THEN 'exhausted' WHEN w.status < 400 THEN 'ok' ELSE 'not_found' END AS outcome,
+  coalesce(w.attempt, g.max_attempt) AS attempts, w.status, w.fetch_id, w.requested_at,
+  CASE WHEN w.status < 400 THEN w.html END AS html
+FROM grp g LEFT JOIN winner w ON g.run_id = w.run_id AND g.url = w.url
+"""
+
+INGEST_SUMMARY_SQL = f"""
+WITH outcomes AS ({FETCH_OUTCOMES_SQL}),
+entries AS (SELECT DISTINCT {SITE_URL_SQL} AS url FROM roster WHERE player_id <> ''),
+m AS (SELECT o.run_id, o.outcome FROM outcomes o JOIN entries e ON o.url = e.url),
+runs AS (SELECT DISTINCT run_id FROM fetch_log)
+SELECT r.run_id,
+  CAST(count(m.outcome) AS BIGINT) AS attempted,
+  CAST(count(*) FILTER (WHERE m.outcome = 'ok') AS BIGINT) AS succeeded,
+  CAST(count(*) FILTER (WHERE m.outcome = 'not_found') AS BIGINT) AS not_found,
+  CAST(count(*) FILTER (WHERE m.outcome = 'exhausted') AS BIGINT) AS exhausted
+FROM runs r LEFT JOIN m ON r.run_id = m.run_id GROUP BY r.run_id
+"""
+
+STATUS_CLASS_SQL = """CASE WHEN status IS NULL THEN 'transport' WHEN status BETWEEN 200 AND 299 THEN '2xx'
+  WHEN status BETWEEN 300 AND 399 THEN '3xx' WHEN status = 403 THEN '403' WHEN status = 404 THEN '404'
+  WHEN status = 429 THEN '429' WHEN status BETWEEN 400 AND 499 THEN 'other_4xx'
+  WHEN status BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END"""
+
+CRAWL_HEALTH_SQL = f"""
+WITH c AS (SELECT run_id, url, attempt, {STATUS_CLASS_SQL} AS status_class FROM fetch_log),
+g AS (SELECT run_id, status_class, count(*) AS log_rows, count(DISTINCT url) AS urls,
+             count(*) FILTER (WHERE attempt > 3) AS beyond_limit FROM c GROUP BY ALL)
+SELECT run_id, status_class, CAST(log_rows AS BIGINT) AS log_rows, CAST(urls AS BIGINT) AS urls,
+  CAST(beyond_limit AS BIGINT) AS beyond_limit,
+  log_rows / sum(log_rows) OVER (PARTITION BY run_id) AS share
+FROM g
+"""
+
+RUN_STATUS_SQL = f"SELECT run_id, {STATUS_CLASS_SQL} AS status_class, count(*) AS log_rows FROM fetch_log GROUP BY ALL"
+
+CRAWL_FRONTIER_SQL = f"""
+WITH outcomes AS ({FETCH_OUTCOMES_SQL}),
+ok AS (SELECT url, max(requested_at) AS last_ok_at FROM outcomes WHERE outcome = 'ok' GROUP BY url),
+entries AS (SELECT DISTINCT player_id, {SITE_URL_SQL} AS url FROM roster WHERE player_id <> '')
+SELECT e.player_id, e.url, ok.last_ok_at,
+  CASE WHEN ok.last_ok_at IS NULL THEN 'never_fetched'
+       WHEN TIMESTAMPTZ '2026-12-31 00:00:00+00' - ok.last_ok_at > INTERVAL 7 DAY THEN 'stale'
+       ELSE 'fresh' END AS state
+FROM entries e LEFT JOIN ok ON e.url = ok.url
+"""
+
+LATEST_PAGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM player_pages),
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn,
+             count(*) OVER (PARTITION BY url) AS versions FROM d)
+SELECT url, page_id, run_id, fetched_at, landed_at, html, CAST(versions AS BIGINT) AS versions FROM r WHERE rn = 1
+"""

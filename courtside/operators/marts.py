@@ -135,3 +135,38 @@ def write_report(report: DataFrame, root: str) -> dict[str, str]:
     report.write.mode("overwrite").option("header", True).csv(paths["csv"])
     report.write.mode("overwrite").parquet(paths["parquet"])
     return paths
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the tests.
+SILVER_PLAYERS_SQL = """
+SELECT player_id, name, url, games_played, points_per_game, rebounds_per_game, assists_per_game,
+  true_shooting_pct, player_efficiency_rating, box_plus_minus, win_shares, win_shares_per_48,
+  value_over_replacement, coalesce(championships, 0) AS championships, coalesce(mvp_awards, 0) AS mvp_awards,
+  coalesce(all_star_selections, 0) AS all_star_selections, coalesce(all_nba_selections, 0) AS all_nba_selections,
+  position, years_active,
+  CASE WHEN regexp_full_match(years_active, '[0-9]{4}-([0-9]{4}|Present)')
+       THEN CAST(substr(years_active, 1, 4) AS INTEGER) END AS first_year,
+  CASE WHEN regexp_full_match(years_active, '[0-9]{4}-[0-9]{4}')
+       THEN CAST(substr(years_active, 6, 4) AS INTEGER) END AS last_year,
+  CASE WHEN regexp_full_match(years_active, '[0-9]{4}-([0-9]{4}|Present)')
+       THEN years_active LIKE '%Present' END AS is_active,
+  CASE WHEN regexp_full_match(years_active, '[0-9]{4}-([0-9]{4}|Present)')
+       THEN CAST(10 * floor(CAST(substr(years_active, 1, 4) AS INTEGER) / 10) AS INTEGER) END AS era
+FROM stored_players
+"""
+
+METRIC_ROLLUP_SQL = f"""
+WITH s AS ({SILVER_PLAYERS_SQL}),
+b AS (SELECT era, CASE WHEN strpos(position, ' and ') > 0 THEN substr(position, 1, strpos(position, ' and ') - 1)
+                       ELSE position END AS position,
+             games_played, points_per_game, true_shooting_pct, championships, mvp_awards FROM s)
+SELECT CAST(grouping(era, position) AS INTEGER) AS level, era, position, count(*) AS players,
+  CAST(sum(games_played) AS BIGINT) AS games,
+  sum(points_per_game * games_played) FILTER (WHERE points_per_game IS NOT NULL AND games_played IS NOT NULL)
+    / sum(games_played) FILTER (WHERE points_per_game IS NOT NULL AND games_played IS NOT NULL) AS points_per_game,
+  sum(true_shooting_pct * games_played) FILTER (WHERE true_shooting_pct IS NOT NULL AND games_played IS NOT NULL)
+    / sum(games_played) FILTER (WHERE true_shooting_pct IS NOT NULL AND games_played IS NOT NULL)
+    AS true_shooting_pct,
+  CAST(sum(championships) AS BIGINT) AS championships, CAST(sum(mvp_awards) AS BIGINT) AS mvp_awards
+FROM b GROUP BY CUBE (era, position)
+"""

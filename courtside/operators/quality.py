@@ -19,36 +19,39 @@ from courtside.operators.ingest import page_url, roster_entries
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check on one column: the row fails when ``passes`` is false (NULL passes)."""
+    """A named inclusive range check on one column; NULL values pass.
+
+    ``strict_lo`` makes the lower bound exclusive (as for a positive key).
+    """
 
     name: str
     column: str
-    passes: Column
-
+    lo: float | None = None
+    hi: float | None = None
+    strict_lo: bool = False
 
-def range_rule(name: str, column: str, lo: float | None = None, hi: float | None = None,
-               strict_lo: bool = False) -> Rule:
-    c = F.col(column)
-    ok = F.lit(True)
-    if lo is not None:
-        ok = ok & ((c > lo) if strict_lo else (c >= lo))
-    if hi is not None:
-        ok = ok & (c <= hi)
-    return Rule(name, column, ok)
+    def passes(self) -> Column:
+        c = F.col(self.column)
+        ok = F.lit(True)
+        if self.lo is not None:
+            ok = ok & ((c > self.lo) if self.strict_lo else (c >= self.lo))
+        if self.hi is not None:
+            ok = ok & (c <= self.hi)
+        return ok
 
 
 RECORD_RULES = [
-    range_rule("true_shooting_pct_range", "true_shooting_pct", 0.30, 0.70),
-    range_rule("box_plus_minus_range", "box_plus_minus", -10, 15),
+    Rule("true_shooting_pct_range", "true_shooting_pct", 0.30, 0.70),
+    Rule("box_plus_minus_range", "box_plus_minus", -10, 15),
 ]
-ROSTER_RULES = [range_rule("player_key_positive", "player_key", 0, strict_lo=True)]
-SCORE_RULES = [range_rule("score_range", "score", 0, 100)]
+ROSTER_RULES = [Rule("player_key_positive", "player_key", 0, strict_lo=True)]
+SCORE_RULES = [Rule("score_range", "score", 0, 100)]
 
 
 def rule_violations(df: DataFrame, rules: list[Rule], table_name: str, key: str = "player_id") -> DataFrame:
     """One row per row and broken rule: ``(rule, table_name, row_key, value)``. NULL values pass."""
     failures = F.array_compact(F.array(*[
-        F.when(~F.coalesce(r.passes, F.lit(True)),
+        F.when(~F.coalesce(r.passes(), F.lit(True)),
                F.struct(F.lit(r.name).alias("rule"), F.col(r.column).cast("double").alias("value")))
         for r in rules
     ]))
@@ -233,3 +236,53 @@ def extraction_coverage(latest_typed: DataFrame, fields: list[str] = schemas.EXT
         "field", F.col("pages").cast("bigint"), F.col("filled").cast("bigint"),
         F.try_divide(F.col("filled"), F.col("pages")).cast("double").alias("share"),
     )
+
+
+# Reference statements in DuckDB SQL over the input tables, used by the tests.
+ACCOLADE_RECONCILIATION_SQL = """
+WITH l AS (SELECT player_id, coalesce(championships, 0) AS championships, coalesce(mvp_awards, 0) AS mvp_awards
+           FROM stored_players),
+j AS (SELECT coalesce(l.player_id, o.player_id) AS player_id, l.player_id IS NOT NULL AS has_l,
+             o.player_id IS NOT NULL AS has_o, l.championships AS lc, o.championships AS oc,
+             l.mvp_awards AS lm, o.mvp_awards AS om
+      FROM l FULL OUTER JOIN official_awards o ON l.player_id = o.player_id),
+u AS (SELECT player_id, has_l, has_o, 'championships' AS metric, lc AS local_value, oc AS official_value FROM j
+      UNION ALL SELECT player_id, has_l, has_o, 'mvp_awards', lm, om FROM j)
+SELECT player_id, metric, local_value, official_value,
+  CASE WHEN NOT has_o THEN 'missing_official' WHEN NOT has_l THEN 'missing_local'
+       WHEN local_value = official_value THEN 'match' ELSE 'mismatch' END AS status
+FROM u
+"""
+
+WEIGHT_CHECKS_SQL = """
+WITH d AS (SELECT scenario, metric, weight, count(*) AS copies FROM weight_scenarios GROUP BY ALL),
+i AS (
+  SELECT *, 'unknown_metric' AS issue FROM d WHERE lower(trim(metric)) NOT IN (
+    'games_played', 'points_per_game', 'rebounds_per_game', 'assists_per_game', 'true_shooting_pct',
+    'player_efficiency_rating', 'box_plus_minus', 'win_shares', 'win_shares_per_48', 'value_over_replacement',
+    'championships', 'mvp_awards', 'all_star_selections', 'all_nba_selections')
+  UNION ALL SELECT *, 'unnormalised_name' FROM d WHERE metric <> lower(trim(metric))
+  UNION ALL SELECT *, 'non_positive_weight' FROM d WHERE weight <= 0
+  UNION ALL SELECT *, 'duplicate' FROM d WHERE copies > 1)
+SELECT scenario, metric, weight, issue, CAST(copies AS BIGINT) AS copies FROM i
+"""
+
+ORPHAN_KEYS_SQL = """
+WITH ids AS (SELECT DISTINCT player_id AS k FROM roster WHERE player_id <> ''),
+urls AS (SELECT DISTINCT 'https://www.hoops-archive.example/players/' || lower(substr(player_id, 1, 1)) || '/'
+                || player_id || '.html' AS k FROM roster WHERE player_id <> ''),
+c AS (
+  SELECT 'fetch_log_url' AS check_name, url AS child_key, 'u' AS kind FROM fetch_log
+  UNION ALL SELECT 'player_pages_url', url, 'u' FROM player_pages
+  UNION ALL SELECT 'stored_players_id', player_id, 'i' FROM stored_players
+  UNION ALL SELECT 'player_changes_id', player_id, 'i' FROM player_changes
+  UNION ALL SELECT 'official_awards_id', player_id, 'i' FROM official_awards
+  UNION ALL SELECT 'app_requests_player', player_id, 'i' FROM app_requests
+  UNION ALL SELECT 'app_requests_other', other_player_id, 'i' FROM app_requests
+  UNION ALL SELECT 'player_embeddings_id', player_id, 'i' FROM player_embeddings)
+SELECT check_name, child_key, CAST(count(*) AS BIGINT) AS rows FROM c
+WHERE child_key IS NOT NULL
+  AND NOT (kind = 'u' AND child_key IN (SELECT k FROM urls))
+  AND NOT (kind = 'i' AND child_key IN (SELECT k FROM ids))
+GROUP BY check_name, child_key
+"""
