@@ -96,19 +96,29 @@ def scaled_scores(raw: DataFrame) -> DataFrame:
     return raw.join(bounds, "scenario").select("scenario", "player_id", "raw_score", score.alias("score"))
 
 
-def weighted_score(silver: DataFrame, weights: DataFrame, scenario: str = "baseline") -> DataFrame:
-    """0-to-100 score per silver player under one weight scenario; NULL when no weighted metric is present."""
-    z = era_zscores(silver)
+def weighted_score(silver: DataFrame, weights: DataFrame, scenario: str = "baseline",
+                   z: DataFrame | None = None) -> DataFrame:
+    """0-to-100 score per silver player under one weight scenario; NULL when no weighted metric is present.
+
+    ``z`` may pass era z-scores computed (or stored) earlier.
+    """
+    z = z if z is not None else era_zscores(silver)
     scored = scaled_scores(raw_scores(z, weights.where(F.col("scenario") == scenario)))
     return silver.select("player_id").join(scored.drop("scenario"), "player_id", "left").select(
         "player_id", "raw_score", "score"
     )
 
 
-def career_leaderboard(silver: DataFrame, weights: DataFrame, scenario: str = "baseline") -> DataFrame:
+def rank_scores(scores: DataFrame) -> DataFrame:
+    """Competition rank over 0..100 scores, bucketed by tenths of a point."""
+    return competition_rank(scores, "score", bucket=F.floor(F.col("score") * 10))
+
+
+def career_leaderboard(silver: DataFrame, weights: DataFrame, scenario: str = "baseline",
+                       z: DataFrame | None = None) -> DataFrame:
     """Every scored player with name, era, raw and scaled score and competition rank."""
-    scores = weighted_score(silver, weights, scenario).where(F.col("score").isNotNull())
-    ranked = competition_rank(scores, "score")
+    scores = weighted_score(silver, weights, scenario, z).where(F.col("score").isNotNull())
+    ranked = rank_scores(scores)
     return ranked.join(silver.select("player_id", "name", "era"), "player_id").select(
         "player_id", "name", "era", "raw_score", "score", "rank"
     )
