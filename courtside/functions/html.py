@@ -98,10 +98,19 @@ def rows_of(fragment: Column) -> Column:
     return F.regexp_extract_all(fragment, F.lit(r"(?s)<tr\b.*?</tr>"), 0)
 
 
+# White space at either side of a tag, including the encoded no-break spaces
+# that decode to white space: trimming every text piece between tags removes
+# exactly this, plus the white space at both ends of the fragment.
+_TAG_WITH_SPACE = r"(?U)(?:\s|&nbsp;|&#160;)*<[^>]*>(?:\s|&nbsp;|&#160;)*"
+
+
 def strip_text(fragment: Column) -> Column:
-    """Text of a fragment: tags removed, entities decoded, each text piece trimmed, pieces joined."""
-    pieces = F.split(fragment, r"<[^>]*>")
-    return F.array_join(F.transform(pieces, lambda p: trim_ws(decode_entities(p))), "")
+    """Text of a fragment: tags removed, entities decoded, each text piece trimmed, pieces joined.
+
+    Written as two regex passes and a replace chain rather than a split and a
+    per-piece lambda, which keeps it cheap enough to run on every cell.
+    """
+    return trim_ws(decode_entities(F.regexp_replace(fragment, _TAG_WITH_SPACE, "")))
 
 
 def _row_text(row: Column) -> Column:
@@ -160,6 +169,18 @@ def cells(row: Column) -> Column:
     )
 
 
+def stat_cell(row: Column, stat: str) -> Column:
+    """Text of the first ``td`` of a row with ``data-stat`` equal to ``stat``; NULL when absent or empty.
+
+    Same result as looking the name up in ``cells(row)``, found with one
+    regex pass instead of parsing every cell.
+    """
+    body = F.regexp_extract(
+        row, rf"""(?s)<td\b[^>]*?\bdata-stat\s*=\s*(?:"{stat}"|'{stat}')[^>]*>(.*?)</td>""", 1
+    )
+    return F.nullif(strip_text(body), F.lit(""))
+
+
 def cell_text(cell_array: Column, stat: str) -> Column:
     """Text of the named cell in a ``cells`` array, NULL when absent."""
     return F.get(F.filter(cell_array, lambda c: c["stat"] == F.lit(stat)), 0)["text"]

@@ -109,20 +109,21 @@ def row_cells(pages: DataFrame) -> DataFrame:
     return long.select("page_id", "section", "c.stat", "c.text").dropDuplicates(["page_id", "section", "stat"])
 
 
-def _stat_texts(cells_col: str, mapping: dict[str, str]) -> list:
-    return [html.cell_text(F.col(cells_col), stat).alias(field) for field, stat in mapping.items()]
+def _row_stats(pages: DataFrame, row_col: str, mapping: dict[str, str]) -> DataFrame:
+    rows = _with_rows(with_slices(pages, "page_id"), "page_id")
+    return rows.select(
+        "page_id", *[html.stat_cell(F.col(f"{row_col}.row_html"), stat).alias(f) for f, stat in mapping.items()]
+    ).dropDuplicates(["page_id"])
 
 
 def per_game_stats(pages: DataFrame) -> DataFrame:
     """Career games, points, rebounds and assists per game, as text, one row per page_id."""
-    c = _with_cells(pages, "page_id")
-    return c.select("page_id", *_stat_texts("per_game_cells", PER_GAME_CELLS)).dropDuplicates(["page_id"])
+    return _row_stats(pages, "per_game_row", PER_GAME_CELLS)
 
 
 def advanced_stats(pages: DataFrame) -> DataFrame:
     """The six career advanced metrics, as text, one row per page_id."""
-    c = _with_cells(pages, "page_id")
-    return c.select("page_id", *_stat_texts("advanced_cells", ADVANCED_CELLS)).dropDuplicates(["page_id"])
+    return _row_stats(pages, "advanced_row", ADVANCED_CELLS)
 
 
 def bio_position(pages: DataFrame) -> DataFrame:
@@ -167,17 +168,10 @@ def typed_fields(pages: DataFrame, *keep: str) -> DataFrame:
         html.career_row(F.col("per_game_table"))["row_html"].alias("per_game_row"),
         html.career_row(F.col("advanced_table"))["row_html"].alias("advanced_row"),
     )
-    cells = rows.select(
+    texts = rows.select(
         *keep,
-        "html",
-        "mentions",
-        html.cells(F.col("per_game_row")).alias("per_game_cells"),
-        html.cells(F.col("advanced_row")).alias("advanced_cells"),
-    )
-    texts = cells.select(
-        *keep,
-        *_stat_texts("per_game_cells", PER_GAME_CELLS),
-        *_stat_texts("advanced_cells", ADVANCED_CELLS),
+        *[html.stat_cell(F.col("per_game_row"), stat).alias(f) for f, stat in PER_GAME_CELLS.items()],
+        *[html.stat_cell(F.col("advanced_row"), stat).alias(f) for f, stat in ADVANCED_CELLS.items()],
         *[text.accolade_count(F.col("mentions"), f).alias(f) for f in schemas.ACCOLADE_FIELDS],
         text.position(F.col("html")).alias("position"),
         text.years_active(F.col("html")).alias("years_active"),
@@ -210,23 +204,20 @@ def season_cells(sliced: DataFrame, *keep: str) -> DataFrame:
         F.transform(body_rows, lambda r: F.struct(html.th_text(r, "season").alias("season"), r.alias("row"))),
         lambda s: s["season"].rlike(SEASON_LABEL),
     )
-    exploded = sliced.where(F.col("per_game_table").isNotNull()).select(
-        *keep, F.posexplode(seasons).alias("pos", "s")
-    )
-    with_cells = exploded.select(
-        *keep, (F.col("pos") + 1).alias("row_no"), F.col("s.season").alias("season"),
-        html.cells(F.col("s.row")).alias("cells"),
-    )
-    return with_cells.select(
+    # A NULL slice explodes to no rows. Filtering on the slice instead would be
+    # pushed below the projection and run the slicing twice.
+    exploded = sliced.select(*keep, F.posexplode(seasons).alias("pos", "s"))
+    row = F.col("s.row")
+    return exploded.select(
         *keep,
-        "row_no",
-        "season",
-        F.substring("season", 1, 4).cast("int").alias("season_year"),
-        html.cell_text(F.col("cells"), "team_id").alias("team_id"),
-        casts.to_int(html.cell_text(F.col("cells"), "g")).alias("games_played"),
-        casts.to_double(html.cell_text(F.col("cells"), "pts_per_g")).alias("points_per_game"),
-        casts.to_double(html.cell_text(F.col("cells"), "trb_per_g")).alias("rebounds_per_game"),
-        casts.to_double(html.cell_text(F.col("cells"), "ast_per_g")).alias("assists_per_game"),
+        (F.col("pos") + 1).alias("row_no"),
+        F.col("s.season").alias("season"),
+        F.substring(F.col("s.season"), 1, 4).cast("int").alias("season_year"),
+        html.stat_cell(row, "team_id").alias("team_id"),
+        casts.to_int(html.stat_cell(row, "g")).alias("games_played"),
+        casts.to_double(html.stat_cell(row, "pts_per_g")).alias("points_per_game"),
+        casts.to_double(html.stat_cell(row, "trb_per_g")).alias("rebounds_per_game"),
+        casts.to_double(html.stat_cell(row, "ast_per_g")).alias("assists_per_game"),
     )
 
 
