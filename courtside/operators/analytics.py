@@ -190,7 +190,10 @@ def peak_longevity(totals: DataFrame, span: int = 3) -> DataFrame:
         "player_id", "season_year", "games_played", "points_per_game",
         F.when(F.col("points_per_game").isNotNull(), F.avg("points_per_game").over(w)).alias("span_mean"),
     )
-    best = F.max(F.when(F.col("span_mean").isNotNull(), F.struct("span_mean", (-F.col("season_year")).alias("neg"))))
+    # Means of different seasons can differ only by rounding noise; such spans count as tied, and the
+    # earliest end year wins among them.
+    best = F.max(F.when(F.col("span_mean").isNotNull(), F.struct(
+        F.round("span_mean", 9).alias("key"), (-F.col("season_year")).alias("neg"), F.col("span_mean"))))
     return spans.groupBy("player_id").agg(
         best.alias("b"),
         F.count_distinct("season_year").alias("seasons_played"),
