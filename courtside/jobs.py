@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import session
-from courtside.operators import analytics, extract, ingest, marts, quality, records, similarity
+from courtside.operators import analytics, embeddings, extract, ingest, marts, quality, records, similarity
 from courtside.plans import gold, maintenance
 from courtside.plans import ingest as ingest_plan
 from courtside.plans import quality as quality_plan
@@ -242,6 +242,18 @@ def similar_by_stats(spark: SparkSession, root: str) -> DataFrame:
                                     similarity.stat_vectors(wide, analytics.METRICS))
 
 
+def bio_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return embeddings.bio_embeddings(t.roster, t.player_pages)
+
+
+def similar_by_bio_text(spark: SparkSession, root: str) -> DataFrame:
+    """Similar players by the bio vectors this package encodes from page text."""
+    t = _t(spark, root)
+    vec = similarity.usable_vectors(embeddings.bio_embeddings(t.roster, t.player_pages), "embedding")
+    return similarity.exact_similar(similarity.similarity_requests(t.app_requests), vec)
+
+
 # ------------------------------------------------------------------ quality
 
 

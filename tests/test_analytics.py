@@ -173,3 +173,18 @@ def test_latest_pages_and_page_records(spark, tables):
         assert latest[url]["page_id"] == best and latest[url]["versions"] == len(versions)
     recs = ingest.page_records(tables.roster, pages)
     assert recs.count() == recs.select("player_id").distinct().count()
+
+
+def test_bio_embeddings_are_unit_vectors_per_entry(spark, tables):
+    from courtside.operators import embeddings
+
+    emb = embeddings.bio_embeddings(tables.roster, tables.player_pages)
+    rows = emb.collect()
+    ids = [r["player_id"] for r in rows]
+    assert len(ids) == len(set(ids)) == ingest.page_records(tables.roster, tables.player_pages).count()
+    for r in rows:
+        v = np.asarray(r["embedding"], dtype=np.float64)
+        assert len(v) == embeddings.DIM and math.isclose(float(v @ v), 1.0, abs_tol=1e-5)
+    again = {r["player_id"]: r["embedding"] for r in embeddings.bio_embeddings(tables.roster, tables.player_pages)
+             .collect()}
+    assert all(again[r["player_id"]] == r["embedding"] for r in rows)
