@@ -168,6 +168,42 @@ def stat_vectors(z_wide: DataFrame, metrics: list[str]) -> DataFrame:
     return usable_vectors(z_wide.select("player_id", v.alias("vec")), "vec")
 
 
+_HASHED_SCHEMA = T.StructType(
+    [
+        T.StructField("player_id", T.StringType()),
+        T.StructField("v", T.ArrayType(T.DoubleType())),
+        T.StructField("t", T.IntegerType()),
+        T.StructField("h", T.IntegerType()),
+    ]
+)
+
+
+def _bucket_codes(tables: int, bits: int, seed: int):
+    """Pandas function: each vector once per hash table, with its bucket (signs of ``bits`` random projections).
+
+    The hyperplanes come from a fixed seed, so every task draws the same ones.
+    """
+
+    def run(batches):
+        planes = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = np.vstack(pdf["v"].to_numpy()).astype(np.float64)
+            if planes is None:
+                planes = np.random.default_rng(seed).standard_normal((tables, bits, m.shape[1]))
+            signs = np.einsum("nd,tbd->ntb", m, planes) >= 0
+            codes = (signs * (1 << np.arange(bits))).sum(axis=2)
+            yield pd.DataFrame({
+                "player_id": pdf["player_id"].repeat(tables).to_numpy(),
+                "v": pdf["v"].repeat(tables).to_numpy(),
+                "t": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
+                "h": codes.reshape(-1).astype(np.int32),
+            })
+
+    return run
+
+
 def lsh_similar(
     requests: DataFrame,
     vectors: DataFrame,
@@ -180,22 +216,7 @@ def lsh_similar(
 
     Every returned similarity is exact; only the candidate set is approximate.
     """
-    dim = vectors.select(F.max(F.size("v"))).first()[0] or 0
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim)).tolist()
-    codes = []
-    for t in range(tables):
-        code = F.lit(0)
-        for b in range(bits):
-            dot = F.aggregate(
-                F.zip_with(F.col("v"), F.array(*[F.lit(x) for x in planes[t][b]]), lambda x, y: x * y),
-                F.lit(0.0), lambda acc, x: acc + x,
-            )
-            code = code + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        codes.append(F.struct(F.lit(t).alias("t"), code.alias("h")))
-    hashed = vectors.select("player_id", "v", F.explode(F.array(*codes)).alias("c")).select(
-        "player_id", "v", "c.t", "c.h"
-    )
+    hashed = vectors.select("player_id", "v").mapInPandas(_bucket_codes(tables, bits, seed), schema=_HASHED_SCHEMA)
     sizes = hashed.groupBy("t", "h").agg(F.count("*").alias("n"))
     # One row per table and bucket: at most tables * 2**bits rows.
     split = F.broadcast(sizes.select("t", "h", F.greatest(F.lit(1), F.ceil(F.col("n") / block_rows)).cast("int")
