@@ -300,3 +300,19 @@ SELECT s.player_id, v.name, v.era, s.raw_score, s.score,
   CAST(rank() OVER (ORDER BY s.score DESC) AS INTEGER) AS rank
 FROM s JOIN v ON s.player_id = v.player_id
 """
+
+PLAYER_COMPARISON_SQL = f"""
+WITH z AS ({ERA_ZSCORES_SQL}),
+r AS (SELECT request_id, player_id, other_player_id FROM app_requests WHERE kind = 'compare')
+SELECT r.request_id, a.metric, a.value AS value_a, b.value AS value_b, a.z AS z_a, b.z AS z_b,
+  a.z - b.z AS difference,
+  CASE WHEN a.z - b.z > 0 THEN 'a' WHEN a.z - b.z < 0 THEN 'b' WHEN a.z - b.z = 0 THEN 'tie' END AS leader
+FROM r JOIN z a ON a.player_id = r.player_id JOIN z b ON b.player_id = r.other_player_id AND b.metric = a.metric
+"""
+
+REPORT_EXTRACT_SQL = f"""
+WITH b AS ({CAREER_LEADERBOARD_SQL}), s AS ({SILVER_PLAYERS_SQL})
+SELECT b.player_id, b.name, b.era, s.position, s.games_played, s.points_per_game, s.championships, s.mvp_awards,
+  b.score, b.rank
+FROM b JOIN s ON b.player_id = s.player_id
+"""

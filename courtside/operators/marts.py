@@ -170,3 +170,4 @@ SELECT CAST(grouping(era, position) AS INTEGER) AS level, era, position, count(*
   CAST(sum(championships) AS BIGINT) AS championships, CAST(sum(mvp_awards) AS BIGINT) AS mvp_awards
 FROM b GROUP BY CUBE (era, position)
 """
+

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside import schemas
-from courtside.operators.ingest import page_url, roster_entries
+from courtside.operators.analytics import CAREER_LEADERBOARD_SQL
+from courtside.operators.ingest import page_url
 
 
 @dataclass(frozen=True)
@@ -286,3 +287,39 @@ WHERE child_key IS NOT NULL
   AND NOT (kind = 'i' AND child_key IN (SELECT k FROM ids))
 GROUP BY check_name, child_key
 """
+
+QUALITY_SCORECARD_SQL = f"""
+WITH ids AS (SELECT DISTINCT player_id FROM roster WHERE player_id <> ''),
+cov AS (SELECT count(*) AS roster_players,
+               count(*) FILTER (WHERE player_id IN (SELECT player_id FROM stored_players)) AS covered FROM ids),
+rec AS ({ACCOLADE_RECONCILIATION_SQL}),
+acc AS (SELECT count(*) FILTER (WHERE status = 'match') AS matches,
+               count(*) FILTER (WHERE status IN ('match', 'mismatch')) AS compared FROM rec),
+st AS (SELECT count(*) AS stored_players, max(saved_at) AS latest,
+              count(*) FILTER (WHERE url = 'https://www.hoops-archive.example/players/' || lower(substr(player_id, 1, 1))
+                               || '/' || player_id || '.html' AND player_id <> '') AS consistent
+       FROM stored_players),
+m AS (
+  SELECT 'completeness' AS metric, CASE WHEN roster_players > 0 THEN covered / roster_players END AS value,
+         0.98 AS target, true AS higher FROM cov
+  UNION ALL SELECT 'roster_players', roster_players, NULL, NULL FROM cov
+  UNION ALL SELECT 'accuracy', CASE WHEN compared > 0 THEN matches / compared END, 0.995, true FROM acc
+  UNION ALL SELECT 'freshness_days', date_diff('day', CAST(timezone('UTC', latest) AS DATE), DATE '2026-12-31'),
+                   7, false FROM st
+  UNION ALL SELECT 'consistency', CASE WHEN stored_players > 0 THEN consistent / stored_players END, 1.0, true FROM st
+  UNION ALL SELECT 'stored_players', stored_players, NULL, NULL FROM st)
+SELECT metric, CAST(value AS DOUBLE) AS value, CAST(target AS DOUBLE) AS target,
+  CASE WHEN target IS NULL OR value IS NULL THEN NULL WHEN higher THEN value >= target ELSE value <= target END
+    AS passed
+FROM m
+"""
+
+RULE_VIOLATIONS_SQL = f"""
+WITH scores AS ({CAREER_LEADERBOARD_SQL})
+SELECT 'true_shooting_pct_range' AS rule, 'stored_players' AS table_name, player_id AS row_key,
+       true_shooting_pct AS value FROM stored_players WHERE true_shooting_pct < 0.30 OR true_shooting_pct > 0.70
+UNION ALL SELECT 'box_plus_minus_range', 'stored_players', player_id, box_plus_minus FROM stored_players
+  WHERE box_plus_minus < -10 OR box_plus_minus > 15
+UNION ALL SELECT 'player_key_positive', 'roster', player_id, CAST(player_key AS DOUBLE) FROM roster WHERE player_key <= 0
+UNION ALL SELECT 'score_range', 'scores', player_id, score FROM scores WHERE score < 0 OR score > 100
+"""
