@@ -188,3 +188,22 @@ def test_bio_embeddings_are_unit_vectors_per_entry(spark, tables):
     again = {r["player_id"]: r["embedding"] for r in embeddings.bio_embeddings(tables.roster, tables.player_pages)
              .collect()}
     assert all(again[r["player_id"]] == r["embedding"] for r in rows)
+
+
+def test_crawl_ingest_records_follow_outcomes(spark, tables, tmp_path):
+    import page_rules as R
+    from courtside.plans.ingest import crawl_ingest_job
+
+    got = {(r["run_id"], r["player_id"]): r.asDict()
+           for r in crawl_ingest_job(spark, tables.roster, tables.fetch_log, str(tmp_path)).collect()}
+    entries = {r["url"]: r for r in ingest.roster_entries(tables.roster).collect()}
+    want = {}
+    for o in ingest.fetch_outcomes(tables.fetch_log).where("outcome = 'ok'").collect():
+        e = entries.get(o["url"])
+        if e is not None:
+            want[(o["run_id"], e["player_id"])] = dict(R.typed(o["html"]), name=e["name"], url=e["url"])
+    assert set(got) == set(want)
+    for key, w in want.items():
+        assert {k: got[key][k] for k in w} == w
+    bronze = spark.read.json(str(tmp_path / "bronze"))
+    assert bronze.count() == len({pid for _, pid in want})
