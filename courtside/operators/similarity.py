@@ -211,11 +211,16 @@ def lsh_similar(
     bits: int = 4,
     seed: int = 7,
     block_rows: int = BLOCK_ROWS,
+    exact_above_k: int = 100,
 ) -> DataFrame:
     """Approximate cosine top-k: candidates are the players sharing a hyperplane bucket with the query.
 
     Every returned similarity is exact; only the candidate set is approximate.
+    Requests asking for more than ``exact_above_k`` players would need most of
+    the table as candidates, so they are answered by the exact search instead.
     """
+    large = requests.where(F.col("k") > exact_above_k)
+    requests = requests.where(F.col("k") <= exact_above_k)
     hashed = vectors.select("player_id", "v").mapInPandas(_bucket_codes(tables, bits, seed), schema=_HASHED_SCHEMA)
     sizes = hashed.groupBy("t", "h").agg(F.count("*").alias("n"))
     # One row per table and bucket: at most tables * 2**bits rows.
@@ -239,4 +244,5 @@ def lsh_similar(
         .cogroup(cand.groupBy("t", "h", "part"))
         .applyInPandas(lambda q, c: _top_pairs()(q, c), schema=_PAIR_SCHEMA)
     )
-    return _rank_pairs(pairs, requests.join(vectors.select("player_id"), "player_id", "left_semi"))
+    approx = _rank_pairs(pairs, requests.join(vectors.select("player_id"), "player_id", "left_semi"))
+    return approx.unionByName(exact_similar(large, vectors, block_rows))
