@@ -3,7 +3,9 @@
 Each job reads its source with an explicit schema, keeps its progress in a
 checkpoint folder (source offsets and commit log, plus Spark's state store
 where the job aggregates in the stream) and merges every micro-batch into a
-versioned table (see ``snapshots``). A stopped job restarts from its
+versioned, key-bucketed table (see ``snapshots``): a batch rewrites only the
+buckets its keys fall in. The batch's own merge input is persisted while the
+batch runs, because it is read twice (to find the buckets, then to merge). A stopped job restarts from its
 checkpoint: finished batches are not read again, and a batch that was cut
 short is replayed into the same version folder, so nothing is lost or applied
 twice. The jobs run with ``availableNow`` triggers, which consume everything
@@ -79,7 +81,7 @@ def outcomes_from_state(state: DataFrame) -> DataFrame:
 
 def fetch_outcomes_stream(
     spark: SparkSession, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1, buckets: int = 64,
 ) -> DataFrame:
     """Fetch outcomes maintained while crawl-log files land; returns the current outcome table.
 
@@ -87,13 +89,14 @@ def fetch_outcomes_stream(
     associative, so merging a batch into the previous version gives the same
     result as folding the whole log, whatever order or lateness rows have.
     """
-    table = SnapshotTable(spark, table_root, _OUTCOME_STATE)
+    table = SnapshotTable(spark, table_root, _OUTCOME_STATE, ["run_id", "url"], buckets)
     stream = spark.readStream.schema(schemas.FETCH_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(before=batch_id)
-        merged = _fold_union(prev, _fold_attempts(batch))
-        table.write(merged, batch_id)
+        part = _fold_attempts(batch).persist()
+        prev = table.latest(before=batch_id, buckets=table.touched(part))
+        table.write(_fold_union(prev, part), batch_id)
+        part.unpersist()
 
     _run(stream, merge, checkpoint)
     return outcomes_from_state(table.latest())
@@ -117,14 +120,14 @@ _STATUS_STATE = T.StructType(
 
 def run_status_stream(
     spark: SparkSession, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1, buckets: int = 64,
 ) -> DataFrame:
     """Running counts of crawl attempts per run and status class, kept in Spark's state store.
 
     No watermark is set, so a late row always counts in its own run; each
     batch's updated counts replace the previous ones in the versioned table.
     """
-    table = SnapshotTable(spark, table_root, _STATUS_STATE)
+    table = SnapshotTable(spark, table_root, _STATUS_STATE, ["run_id", "status_class"], buckets)
     stream = (
         spark.readStream.schema(schemas.FETCH_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
         .select("run_id", status_class(F.col("status")).alias("status_class"))
@@ -133,9 +136,11 @@ def run_status_stream(
     )
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        prev = table.latest(before=batch_id)
+        updates = updates.select("run_id", "status_class", "log_rows").persist()
+        prev = table.latest(before=batch_id, buckets=table.touched(updates))
         kept = prev.join(updates.select("run_id", "status_class"), ["run_id", "status_class"], "left_anti")
-        table.write(kept.unionByName(updates.select("run_id", "status_class", "log_rows")), batch_id)
+        table.write(kept.unionByName(updates), batch_id)
+        updates.unpersist()
 
     _run(stream, merge, checkpoint, output_mode="update")
     return table.latest()
@@ -151,7 +156,7 @@ _CHANGE_STATE = T.StructType(
 
 def change_stream_apply(
     spark: SparkSession, stored: DataFrame, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1, buckets: int = 64,
 ) -> DataFrame:
     """Apply a change feed to the record table as it lands; the greatest seq per player decides.
 
@@ -159,14 +164,13 @@ def change_stream_apply(
     seq, so an older change that arrives later cannot bring them back.
     """
     fields = schemas.RECORD_FIELDS
-    table = SnapshotTable(spark, table_root, _CHANGE_STATE)
+    table = SnapshotTable(spark, table_root, _CHANGE_STATE, ["player_id"], buckets)
     table.write_base(stored.select(*fields, F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias("deleted")))
     stream = spark.readStream.schema(schemas.PLAYER_CHANGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         source
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(before=batch_id)
         latest = (
             batch.dropDuplicates(["seq"]).groupBy("player_id")
             .agg(F.max(F.struct("seq", "op", "record")).alias("c"))
@@ -174,7 +178,8 @@ def change_stream_apply(
                 "player_id", *[F.col(f"c.record.{f}").alias(f) for f in fields[1:]],
                 F.col("c.seq").alias("seq"), (F.col("c.op") == "delete").alias("deleted"),
             )
-        )
+        ).persist()
+        prev = table.latest(before=batch_id, buckets=table.touched(latest))
         p = prev.alias("p")
         n = latest.alias("n")
         j = p.join(n, F.col("p.player_id") == F.col("n.player_id"), "full")
@@ -189,6 +194,7 @@ def change_stream_apply(
             F.when(take_new, F.col("n.deleted")).otherwise(F.col("p.deleted")).alias("deleted"),
         ]
         table.write(j.select(*cols), batch_id)
+        latest.unpersist()
 
     _run(stream, merge, checkpoint)
     return table.latest().where(~F.col("deleted")).drop("deleted")
@@ -204,7 +210,7 @@ _REFRESH_STATE = T.StructType(
 
 def incremental_refresh(
     spark: SparkSession, roster: DataFrame, stored: DataFrame, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1, buckets: int = 64,
 ) -> DataFrame:
     """Extract newly landed pages and upsert their records; the end state equals a batch rebuild.
 
@@ -213,7 +219,7 @@ def incremental_refresh(
     winning page's position.
     """
     fields = schemas.RECORD_FIELDS
-    table = SnapshotTable(spark, table_root, _REFRESH_STATE)
+    table = SnapshotTable(spark, table_root, _REFRESH_STATE, ["player_id"], buckets)
     table.write_base(stored.select(*fields, F.lit(None).cast("timestamp").alias("fetched_at"),
                                    F.lit(None).cast("bigint").alias("page_id")))
     entries = ingest.roster_entries(roster)
@@ -222,10 +228,10 @@ def incremental_refresh(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(before=batch_id)
         typed = extract.typed_fields(batch, "url", "fetched_at", "page_id")
         newest = ingest.latest_per_url(typed, *schemas.EXTRACTED_FIELDS)
-        cand = entries.join(newest, "url").select(*fields, "fetched_at", "page_id")
+        cand = entries.join(newest, "url").select(*fields, "fetched_at", "page_id").persist()
+        prev = table.latest(before=batch_id, buckets=table.touched(cand))
         p = prev.alias("p")
         n = cand.alias("n")
         j = p.join(n, F.col("p.player_id") == F.col("n.player_id"), "full")
@@ -238,6 +244,7 @@ def incremental_refresh(
                                                                                                            "page_id"]
         ]
         table.write(j.select(*cols), batch_id)
+        cand.unpersist()
 
     _run(stream, merge, checkpoint)
     return table.latest().drop("page_id")

@@ -1,34 +1,43 @@
-"""Versioned Parquet tables for streaming merges.
-
-Each micro-batch writes a complete new version of the table into
-``<root>/batch=<id>``, computed only from the newest committed version with a
-smaller id and the batch's own rows. Re-running a batch after a failure
-therefore rewrites the same folder with the same content, which makes the
-foreachBatch sinks below idempotent. A version counts as committed once its
-``_SUCCESS`` marker exists.
+"""Versioned, key-bucketed Parquet tables for streaming merges.
+
+Rows are spread over a fixed number of buckets by a hash of their key. Each
+micro-batch writes a new version, ``<root>/batch=<id>/_bucket=<b>/``, holding
+only the buckets its rows touch, computed from the newest committed copy of
+those buckets below its own id and the batch's rows. The current table is the
+newest copy of every bucket, so a batch costs work in proportion to the
+buckets it touches rather than to the whole table. Re-running a batch after a
+failure rewrites the same folder with the same content, which makes the
+foreachBatch sinks idempotent. A version counts as committed once its
+``_SUCCESS`` marker exists; the starting rows, if any, live in ``<root>/base``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BASE = "base"
+BUCKET = "_bucket"
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    # ------------------------------------------------------------ layout
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Committed batch ids, ascending."""
+    def _committed(self) -> list[tuple[int, str]]:
+        """``(order, path)`` of committed versions, base first, then batches by id."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -36,32 +45,58 @@ class SnapshotTable:
         out = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name.split("=", 1)[1]))
+            if not status.isDirectory():
+                continue
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                continue
+            if name == BASE:
+                out.append((-1, status.getPath().toString()))
+            elif name.startswith("batch="):
+                out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
         return sorted(out)
 
-    def has_base(self) -> bool:
+    def _bucket_paths(self, before: int | None) -> dict[int, str]:
+        """Newest committed copy of every bucket among versions below ``before``."""
         fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{BASE}/_SUCCESS"))
+        newest: dict[int, str] = {}
+        for order, path in self._committed():
+            if before is not None and order >= before:
+                continue
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                    newest[int(name.split("=", 1)[1])] = status.getPath().toString()
+        return newest
+
+    # ------------------------------------------------------------ reads and writes
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def path(self, batch_id: int | str) -> str:
-        return f"{self.root}/{BASE}" if batch_id == BASE else f"{self.root}/batch={batch_id}"
+    def touched(self, df: DataFrame) -> list[int]:
+        """Bucket ids holding ``df``'s keys; at most ``buckets`` values reach the driver."""
+        return [r[0] for r in df.select(self.bucket().alias(BUCKET)).distinct().collect()]
+
+    def latest(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The table as of the versions below ``before`` (all versions when None), optionally some buckets only."""
+        paths = self._bucket_paths(before)
+        wanted = [p for b, p in sorted(paths.items()) if buckets is None or b in set(buckets)]
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*wanted)
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        cols = [f.name for f in self.schema.fields]
+        df.select(*cols, self.bucket().alias(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+    def has_base(self) -> bool:
+        return any(order == -1 for order, _ in self._committed())
 
     def write_base(self, df: DataFrame) -> None:
-        """Write the starting version once; later runs keep it."""
+        """Write the starting rows once; later runs keep them."""
         if not self.has_base():
-            df.write.mode("overwrite").parquet(self.path(BASE))
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest committed version with an id below ``before`` (any id when None), else the base."""
-        ids = [v for v in self.versions() if before is None or v < before]
-        if ids:
-            return self.spark.read.schema(self.schema).parquet(self.path(ids[-1]))
-        if self.has_base():
-            return self.spark.read.schema(self.schema).parquet(self.path(BASE))
-        return self.spark.createDataFrame([], self.schema)
+            self._write(df, f"{self.root}/{BASE}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(batch_id))
+        """Write version ``batch_id``; ``df`` must hold every row of the buckets it touches."""
+        self._write(df, f"{self.root}/batch={batch_id}")
