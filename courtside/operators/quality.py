@@ -174,7 +174,9 @@ def quality_scorecard(roster: DataFrame, stored: DataFrame, reconciliation: Data
         F.max("saved_at").alias("latest"),
         F.count_if(F.col("url").eqNullSafe(page_url(F.col("player_id")))).alias("consistent"),
     )
-    days = F.datediff(F.lit(as_of), F.to_date(F.col("latest")))
+    # The UTC calendar date of the instant, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("latest")) / 86400).cast("int"))
+    days = F.datediff(F.lit(as_of), utc_day)
 
     def entry(name: str, value: Column, target: float | None, higher: bool | None = True) -> Column:
         return F.struct(

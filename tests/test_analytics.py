@@ -207,3 +207,26 @@ def test_crawl_ingest_records_follow_outcomes(spark, tables, tmp_path):
         assert {k: got[key][k] for k in w} == w
     bronze = spark.read.json(str(tmp_path / "bronze"))
     assert bronze.count() == len({pid for _, pid in want})
+
+
+def test_era_metric_quantiles_within_rank_tolerance(spark, tables):
+    silver = marts.silver_players(tables.stored_players)
+    got = {(r["era"], r["metric"]): r for r in analytics.era_metric_quantiles(silver).collect()}
+    values = defaultdict(list)
+    eras = set()
+    for r in silver.where("era IS NOT NULL").collect():
+        eras.add(r["era"])
+        for m in analytics.METRICS:
+            if r[m] is not None:
+                values[(r["era"], m)].append(float(r[m]))
+    assert set(got) == {(e, m) for e in eras for m in analytics.METRICS}
+    for key, row in got.items():
+        vals = sorted(values.get(key, []))
+        n = len(vals)
+        assert row["n"] == n
+        if n == 0:
+            assert row["p25"] is None and row["p50"] is None and row["p75"] is None
+            continue
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == row[col]]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
