@@ -20,7 +20,7 @@ from courtside.plans import ingest as ingest_plan
 from courtside.plans import quality as quality_plan
 from courtside.sources.tables import Tables
 
-# Reference instant for freshness rules; a parameter of the reports, not the clock.
+# Fixed instant for freshness rules; a parameter of the reports, not the clock.
 AS_OF = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
 
 

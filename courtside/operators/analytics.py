@@ -226,7 +226,7 @@ def era_metric_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
              F.col("q")[2].alias("p75"))
 
 
-# Reference statements in DuckDB SQL over the input tables, used by the tests.
+# Independent statements in DuckDB SQL over the input tables, used by the tests.
 _UNPIVOT = " UNION ALL ".join(
     f"SELECT player_id, era, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM silver" for m in METRICS
 )

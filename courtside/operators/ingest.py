@@ -196,7 +196,7 @@ def crawl_records(roster: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return entries.join(typed, "url").select("run_id", *schemas.RECORD_FIELDS)
 
 
-# Reference statements of some results in DuckDB SQL over the input tables,
+# Independent statements of some results in DuckDB SQL over the input tables,
 # used by the tests to check the DataFrame jobs independently.
 SITE_URL_SQL = (
     "CASE WHEN player_id <> '' THEN 'https://www.hoops-archive.example/players/' || lower(substr(player_id, 1, 1))"

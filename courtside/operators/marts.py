@@ -137,7 +137,7 @@ def write_report(report: DataFrame, root: str) -> dict[str, str]:
     return paths
 
 
-# Reference statements in DuckDB SQL over the input tables, used by the tests.
+# Independent statements in DuckDB SQL over the input tables, used by the tests.
 SILVER_PLAYERS_SQL = """
 SELECT player_id, name, url, games_played, points_per_game, rebounds_per_game, assists_per_game,
   true_shooting_pct, player_efficiency_rating, box_plus_minus, win_shares, win_shares_per_48,

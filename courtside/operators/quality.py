@@ -241,7 +241,7 @@ def extraction_coverage(latest_typed: DataFrame, fields: list[str] = schemas.EXT
     )
 
 
-# Reference statements in DuckDB SQL over the input tables, used by the tests.
+# Independent statements in DuckDB SQL over the input tables, used by the tests.
 ACCOLADE_RECONCILIATION_SQL = """
 WITH l AS (SELECT player_id, coalesce(championships, 0) AS championships, coalesce(mvp_awards, 0) AS mvp_awards
            FROM stored_players),
