@@ -6,14 +6,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution (runtime partition
-# coalescing, skew-join splitting and broadcast conversion from measured
-# sizes) and UTC timestamps.
+# Settings the jobs are written for: adaptive execution, which coalesces small
+# shuffle partitions, splits skewed join partitions and turns joins into
+# broadcasts from measured sizes. Results never depend on the session time
+# zone: calendar dates are taken in UTC explicitly.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
