@@ -91,32 +91,37 @@ def star_check(fact_season: DataFrame, dim_player: DataFrame, fact_career: DataF
     )
 
 
-def metric_rollup(silver: DataFrame) -> DataFrame:
-    """Aggregates by era and primary position with every subtotal (levels 0 to 3).
-
-    Level 0 is per (era, position), 1 per era, 2 per position and 3 the grand
-    total. Per-game points and shooting are averaged weighted by games.
+def games_weighted(metric: str, games: str = "games_played") -> Column:
+    """Mean of ``metric`` weighted by games, over rows where both are present; NULL if none."""
+    g = F.col(games)
+    both = F.col(metric).isNotNull() & g.isNotNull()
+    return F.try_divide(F.sum(F.when(both, F.col(metric) * g)), F.sum(F.when(both, g)))
+
+
+def default_rollup_metrics() -> dict[str, Column]:
+    """The named aggregates of the standard rollup, in output order."""
+    return {
+        "players": F.count("*"),
+        "games": F.sum("games_played").cast("bigint"),
+        "points_per_game": games_weighted("points_per_game"),
+        "true_shooting_pct": games_weighted("true_shooting_pct"),
+        "championships": F.sum("championships").cast("bigint"),
+        "mvp_awards": F.sum("mvp_awards").cast("bigint"),
+    }
+
+
+def metric_rollup(silver: DataFrame, metrics: dict[str, Column] | None = None,
+                  dims: tuple[str, ...] = ("era", "position")) -> DataFrame:
+    """Named aggregates over every combination of the dimensions (a cube), with its level.
+
+    ``level`` is the grouping id: with the default dimensions, 0 is per (era,
+    position), 1 per era, 2 per position and 3 the grand total. ``position``
+    is the primary position. Per-game rates are weighted by games.
     """
-    g = F.col("games_played")
-
-    def weighted(metric: str) -> Column:
-        both = F.col(metric).isNotNull() & g.isNotNull()
-        num = F.sum(F.when(both, F.col(metric) * g))
-        den = F.sum(F.when(both, g))
-        return F.try_divide(num, den).alias(metric)
-
-    base = silver.select("era", primary_position(F.col("position")).alias("position"), "games_played",
-                         "points_per_game", "true_shooting_pct", "championships", "mvp_awards")
-    return base.cube("era", "position").agg(
-        F.grouping_id().alias("level"),
-        F.count("*").alias("players"),
-        F.sum(g).cast("bigint").alias("games"),
-        weighted("points_per_game"),
-        weighted("true_shooting_pct"),
-        F.sum("championships").cast("bigint").alias("championships"),
-        F.sum("mvp_awards").cast("bigint").alias("mvp_awards"),
-    ).select(F.col("level").cast("int"), "era", "position", "players", "games", "points_per_game",
-             "true_shooting_pct", "championships", "mvp_awards")
+    metrics = metrics or default_rollup_metrics()
+    base = silver.withColumn("position", primary_position(F.col("position")))
+    out = base.cube(*dims).agg(F.grouping_id().alias("level"), *[agg.alias(name) for name, agg in metrics.items()])
+    return out.select(F.col("level").cast("int"), *dims, *metrics)
 
 
 def report_extract(leaderboard: DataFrame, silver: DataFrame) -> DataFrame:
