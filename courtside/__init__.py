@@ -5,5 +5,3 @@ them as bronze, silver and gold datasets, checks their quality, and computes
 era-adjusted scores, leaderboards, what-if rankings, comparisons and
 similarity searches. Every job is a DataFrame or Structured Streaming plan.
 """
-
-__all__ = ["schemas"]

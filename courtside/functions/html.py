@@ -181,11 +181,6 @@ def stat_cell(row: Column, stat: str) -> Column:
     return F.nullif(strip_text(body), F.lit(""))
 
 
-def cell_text(cell_array: Column, stat: str) -> Column:
-    """Text of the named cell in a ``cells`` array, NULL when absent."""
-    return F.get(F.filter(cell_array, lambda c: c["stat"] == F.lit(stat)), 0)["text"]
-
-
 def th_text(row: Column, stat: str) -> Column:
     """Text of the first ``th`` cell with the given data-stat in a row, NULL when absent or empty."""
     body = F.regexp_extract(

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside import session
 from courtside.operators import analytics, embeddings, extract, ingest, marts, quality, records, similarity
@@ -247,13 +246,6 @@ def bio_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embeddings.bio_embeddings(t.roster, t.player_pages)
 
 
-def similar_by_bio_text(spark: SparkSession, root: str) -> DataFrame:
-    """Similar players by the bio vectors this package encodes from page text."""
-    t = _t(spark, root)
-    vec = similarity.usable_vectors(embeddings.bio_embeddings(t.roster, t.player_pages), "embedding")
-    return similarity.exact_similar(similarity.similarity_requests(t.app_requests), vec)
-
-
 # ------------------------------------------------------------------ quality
 
 
@@ -311,6 +303,3 @@ def season_career_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction_coverage(spark: SparkSession, root: str) -> DataFrame:
     return quality.extraction_coverage(extract.latest_typed(_t(spark, root).player_pages))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("dt", "F", "DataFrame", "SparkSession")]

@@ -188,14 +188,6 @@ def page_records(roster: DataFrame, pages: DataFrame) -> DataFrame:
     return entries.join(latest, "url").select(*schemas.RECORD_FIELDS)
 
 
-def crawl_records(roster: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Typed records per run for roster entries whose page was fetched ``ok`` in that run."""
-    won = fetch_outcomes(fetch_log).where(F.col("outcome") == "ok").select("run_id", "url", "html")
-    typed = extract.typed_fields(won, "run_id", "url")
-    entries = roster_entries(roster)
-    return entries.join(typed, "url").select("run_id", *schemas.RECORD_FIELDS)
-
-
 # Independent statements of some results in DuckDB SQL over the input tables,
 # used by the tests to check the DataFrame jobs independently.
 SITE_URL_SQL = (
