@@ -233,13 +233,33 @@ def latest_page_ids(pages: DataFrame) -> DataFrame:
     return pages.select("url", "fetched_at", "page_id").groupBy("url").agg(w).select("url", "w.page_id")
 
 
+# Largest number of latest page ids broadcast to pre-filter pages (8 bytes each).
+MAX_BROADCAST_PAGE_IDS = 2_000_000
+
+
+def latest_page_rows(pages: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_PAGE_IDS) -> DataFrame:
+    """The page rows of each url's latest version, when their ids are few enough to broadcast.
+
+    The latest ids come from a narrow scan of ``(url, fetched_at, page_id)``;
+    their count is checked before they are broadcast, and the pages are then
+    filtered where they lie, with no shuffle, so extraction skips superseded
+    versions. Beyond the bound every row is returned. Either way callers still
+    pick the latest version among the extracted rows, which also folds copies.
+    """
+    ids = latest_page_ids(pages).select("page_id")
+    if ids.count() > max_broadcast_rows:
+        return pages
+    return pages.join(F.broadcast(ids), "page_id", "left_semi")
+
+
 def season_rows(pages: DataFrame) -> DataFrame:
     """Season rows of each url's latest per-game table, summary rows excluded.
 
-    Season cells are extracted on every page row and only the small rows of
-    the latest page per url are kept, so page text is never shuffled.
+    Season cells are extracted on the latest pages (see ``latest_page_rows``)
+    and only the small rows of the latest page per url are kept, so page text
+    is never shuffled.
     """
-    sliced = with_slices(pages, "url", "page_id")
+    sliced = with_slices(latest_page_rows(pages), "url", "page_id")
     rows = season_cells(sliced, "url", "page_id")
     kept = rows.join(latest_page_ids(pages), ["url", "page_id"], "left_semi").dropDuplicates(["url", "row_no"])
     return kept.select(
@@ -253,4 +273,5 @@ def latest_typed(pages: DataFrame) -> DataFrame:
     """Typed record fields of the latest page per url, with its url, fetched_at and page_id."""
     from courtside.operators.ingest import latest_per_url
 
-    return latest_per_url(typed_fields(pages, "url", "fetched_at", "page_id"), *schemas.EXTRACTED_FIELDS)
+    typed = typed_fields(latest_page_rows(pages), "url", "fetched_at", "page_id")
+    return latest_per_url(typed, *schemas.EXTRACTED_FIELDS)

@@ -179,13 +179,12 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def page_records(roster: DataFrame, pages: DataFrame) -> DataFrame:
     """19-field records from the latest page of every roster entry's URL.
 
-    Fields are extracted on every page row first, so pages never move; the
-    latest version per url is then chosen among the small extracted rows.
+    Fields are extracted where the pages lie, on the latest versions when
+    their ids fit a broadcast (else on every row), and the latest version per
+    url is then chosen among the small extracted rows, so pages never move.
     """
-    typed = extract.typed_fields(pages, "url", "fetched_at", "page_id")
-    latest = latest_per_url(typed, *schemas.EXTRACTED_FIELDS)
     entries = roster_entries(roster)
-    return entries.join(latest, "url").select(*schemas.RECORD_FIELDS)
+    return entries.join(extract.latest_typed(pages), "url").select(*schemas.RECORD_FIELDS)
 
 
 # Independent statements of some results in DuckDB SQL over the input tables,
