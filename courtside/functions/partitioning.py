@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields too few partitions.
+    """Round-robin ``df`` over the cluster when it is read from fewer files than there are cores.
 
-    A table stored as one large Parquet row group is read by a single task,
-    which would then run every per-page regular expression alone. Large inputs
-    made of many files already yield enough splits and are returned unchanged,
-    so no page is shuffled at scale.
+    A table stored as one large Parquet file (one row group) is read by a
+    single task, which would then run every per-page regular expression alone.
+    Inputs made of many files already split across the cluster and are
+    returned unchanged, so no page is shuffled at scale. The file count comes
+    from the file index alone; nothing is executed to decide.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if len(df.inputFiles()) >= target:
         return df
     return df.repartition(target)
