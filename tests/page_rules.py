@@ -173,3 +173,27 @@ def typed(html: str) -> dict:
     out["position"] = position(html)
     out["years_active"] = years_active(html)
     return out
+
+
+def th_text(row: str, stat: str):
+    m = re.search(rf"""<th\b[^>]*?\bdata-stat\s*=\s*(?:"{stat}"|'{stat}')[^>]*>(.*?)</th>""", row, re.S)
+    return text_of(m.group(1)) if m else None
+
+
+def season_rows(html: str) -> list[dict]:
+    """Season rows of the per-game table body, numbered from 1 in page order."""
+    table = slice_table(html, "pts_per_g")
+    if table is None:
+        return []
+    out = []
+    for row in rows_of(section(table, "tbody")):
+        label = th_text(row, "season")
+        if label is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}", label):
+            continue
+        c = cells(row)
+        out.append({
+            "row_no": len(out) + 1, "season": label, "season_year": int(label[:4]), "team_id": c.get("team_id"),
+            "games_played": to_int(c.get("g")), "points_per_game": to_double(c.get("pts_per_g")),
+            "rebounds_per_game": to_double(c.get("trb_per_g")), "assists_per_game": to_double(c.get("ast_per_g")),
+        })
+    return out

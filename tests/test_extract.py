@@ -140,3 +140,39 @@ def test_casts(spark):
     df = _pages(spark, [page.format(g=g, p=p) for g, p in values])
     got = {r["page_id"]: (r["games_played"], r["points_per_game"]) for r in extract.typed_stats(df).collect()}
     assert got == {1: (0, 0.585), 2: (None, None), 3: (None, None), 4: (None, -3.0), 5: (None, 0.5)}
+
+
+def _latest_html(pages):
+    best = {}
+    for r in pages.select("url", "fetched_at", "page_id", "html").collect():
+        key = (r["fetched_at"], r["page_id"])
+        if r["url"] not in best or key > best[r["url"]][0]:
+            best[r["url"]] = (key, r["html"])
+    return {url: h for url, (_, h) in best.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_season_rows_match_row_rules(spark, data_dir, folder):
+    pages = Tables(spark, f"{data_dir}/{folder}").player_pages
+    got = {(r["url"], r["row_no"]): r.asDict() for r in extract.season_rows(pages).collect()}
+    want = {}
+    for url, page in _latest_html(pages).items():
+        for row in R.season_rows(page):
+            want[(url, row["row_no"])] = row
+    assert set(got) == set(want)
+    for key, row in want.items():
+        assert {k: got[key][k] for k in row} == row
+
+
+def test_page_records_match_row_rules(spark, data_dir):
+    from courtside.operators import ingest
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    got = {r["player_id"]: r.asDict() for r in ingest.page_records(t.roster, t.player_pages).collect()}
+    latest = _latest_html(t.player_pages)
+    entries = {r["url"]: r for r in ingest.roster_entries(t.roster).collect()}
+    want = {e["player_id"]: dict(R.typed(latest[url]), name=e["name"], url=url)
+            for url, e in entries.items() if url in latest}
+    assert set(got) == set(want)
+    for pid, row in want.items():
+        assert {k: got[pid][k] for k in row} == row
