@@ -176,3 +176,63 @@ def test_page_records_match_row_rules(spark, data_dir):
     assert set(got) == set(want)
     for pid, row in want.items():
         assert {k: got[pid][k] for k in row} == row
+
+
+def _season_totals(pages):
+    totals = {}
+    for url, page in _latest_html(pages).items():
+        chosen = {}
+        for row in R.season_rows(page):
+            key = (not (row["team_id"] or "").endswith("TM"), row["row_no"])
+            if row["season_year"] not in chosen or key < chosen[row["season_year"]][0]:
+                chosen[row["season_year"]] = (key, row)
+        totals[url] = {y: r for y, (_, r) in chosen.items()}
+    return totals
+
+
+def test_consistency_and_coverage_match_row_rules(spark, data_dir):
+    from courtside import jobs
+
+    root = f"{data_dir}/sf0.01"
+    pages = Tables(spark, root).player_pages
+    latest = _latest_html(pages)
+    totals = _season_totals(pages)
+    got = {r["url"]: r.asDict() for r in jobs.season_career_consistency(spark, root).collect()}
+    want = {}
+    for url, seasons in totals.items():
+        if not seasons:
+            continue
+        career = R.typed(latest[url])["games_played"]
+        season_games = sum(r["games_played"] or 0 for r in seasons.values())
+        want[url] = {"career_games": career, "season_games": season_games,
+                     "consistent": None if career is None else career == season_games}
+    assert set(got) == set(want)
+    for url, row in want.items():
+        assert {k: got[url][k] for k in row} == row
+    cover = {r["field"]: r for r in jobs.extraction_coverage(spark, root).collect()}
+    typed = [R.typed(h) for h in latest.values()]
+    for field in schemas.EXTRACTED_FIELDS:
+        assert cover[field]["pages"] == len(typed)
+        assert cover[field]["filled"] == sum(1 for t in typed if t[field] is not None)
+
+
+def test_star_schema_check_view(spark, data_dir):
+    from courtside import jobs
+    from courtside.operators import marts
+
+    root = f"{data_dir}/sf0.01"
+    t = Tables(spark, root)
+    silver = {r["player_id"]: r for r in marts.silver_players(t.stored_players).collect()}
+    got = {(r["player_id"], r["season_year"]): r.asDict() for r in jobs.star_schema(spark, root).collect()}
+    want = {}
+    for url, seasons in _season_totals(t.player_pages).items():
+        pid = url.split("?")[0].rsplit("/", 1)[-1].removesuffix(".html")
+        if pid not in silver:
+            continue
+        for year, row in seasons.items():
+            want[(pid, year)] = {"era": silver[pid]["era"], "position": silver[pid]["position"],
+                                 "games_played": row["games_played"], "points_per_game": row["points_per_game"],
+                                 "career_games": silver[pid]["games_played"]}
+    assert set(got) == set(want)
+    for key, row in want.items():
+        assert {k: got[key][k] for k in row} == row
