@@ -152,8 +152,11 @@ def what_if(silver: DataFrame, weights: DataFrame, k: int = 10, baseline: str =
     z = era_zscores(silver)
     scores = scaled_scores(raw_scores(z, weights))
     tops = top_k(scores, k, "score", "player_id", by=["scenario"])
-    base = tops.where(F.col("scenario") == baseline).select("player_id", F.col("rank").alias("baseline_rank"))
-    return tops.join(base, "player_id", "left").select(
+    # The baseline rank is read from the same small top-k rows (at most k per
+    # scenario and player), so the scoring plan runs once rather than twice.
+    by_player = Window.partitionBy("player_id")
+    base = F.max(F.when(F.col("scenario") == baseline, F.col("rank"))).over(by_player)
+    return tops.withColumn("baseline_rank", base).select(
         "scenario", F.col("rank").cast("int").alias("rank"), "player_id", "score",
         F.col("baseline_rank").cast("int").alias("baseline_rank"),
         (F.col("baseline_rank") - F.col("rank")).cast("int").alias("rank_change"),
