@@ -26,9 +26,7 @@ def career_leaderboard_job(spark: SparkSession, stored: DataFrame, weights: Data
     z_path = f"{root}/era_zscores"
     analytics.era_zscores(silver).write.mode("overwrite").parquet(z_path)
     z = spark.read.parquet(z_path)
-    scores_path = f"{root}/scores"
-    analytics.weighted_score(silver, weights, scenario, z).write.mode("overwrite").parquet(scores_path)
-    scores = spark.read.parquet(scores_path).where("score IS NOT NULL")
+    scores = analytics.weighted_score(silver, weights, scenario, z).where("score IS NOT NULL")
     board = analytics.rank_scores(scores).join(silver.select("player_id", "name", "era"), "player_id").select(
         "player_id", "name", "era", "raw_score", "score", "rank"
     )
