@@ -246,3 +246,16 @@ def test_latest_page_filter_matches_full_extraction(spark, tables):
     filtered = extract.latest_page_rows(pages)
     assert filtered.count() < pages.count()
     assert latest(filtered) == latest(everything)
+
+
+def test_metric_rollup_takes_named_aggregates(spark, tables):
+    silver = marts.silver_players(tables.stored_players)
+    out = marts.metric_rollup(silver, {"players": F.count("*"), "titles": F.sum("championships")}, dims=("era",))
+    rows = {(r["level"], r["era"]): r for r in out.collect()}
+    total = silver.count()
+    assert rows[(1, None)]["players"] == total
+    by_era = defaultdict(int)
+    for r in silver.select("era").collect():
+        by_era[r["era"]] += 1
+    assert {e: rows[(0, e)]["players"] for e in by_era} == dict(by_era)
+    assert out.columns == ["level", "era", "players", "titles"]
