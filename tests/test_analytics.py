@@ -259,3 +259,18 @@ def test_metric_rollup_takes_named_aggregates(spark, tables):
         by_era[r["era"]] += 1
     assert {e: rows[(0, e)]["players"] for e in by_era} == dict(by_era)
     assert out.columns == ["level", "era", "players", "titles"]
+
+
+def test_rule_violations_report_each_broken_rule(spark):
+    from courtside.operators import quality
+
+    # Made-up rows for the test: one in bounds, two out of bounds, one NULL that must pass.
+    df = spark.createDataFrame(
+        [("a", 0.5, 0.0), ("b", 0.2, 20.0), ("c", None, -11.0), ("d", 0.70, 15.0)],
+        "player_id string, true_shooting_pct double, box_plus_minus double")
+    got = sorted((r["rule"], r["row_key"], r["value"])
+                 for r in quality.rule_violations(df, quality.RECORD_RULES, "stored_players").collect())
+    assert got == [("box_plus_minus_range", "b", 20.0), ("box_plus_minus_range", "c", -11.0),
+                   ("true_shooting_pct_range", "b", 0.2)]
+    keys = spark.createDataFrame([("x", 0), ("y", 3), ("x", 0)], "player_id string, player_key bigint")
+    assert quality.rule_violations(keys, quality.ROSTER_RULES, "roster").count() == 2
