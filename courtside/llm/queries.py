@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, pieces, quality_rules, secrets, simhash
+from courtside.llm import decontamination, pieces, quality_rules, secrets, simhash, token_store
+from courtside.session import output_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.learn_rules(docs, _table(spark, folder, "labels"))
     return quality_rules.judge(docs.select("doc_id", "text"), rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to a store and report what is read back from it."""
+    store = output_dir(spark, "tokens")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    token_store.write(_table(spark, folder, "documents"), store, tokenizer)
+    return token_store.read(spark, store).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
