@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, pieces, quality_rules, secrets, simhash, token_store
+from courtside.llm import decontamination, passages, pieces, quality_rules, secrets, simhash, token_store
 from courtside.session import output_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -71,3 +71,9 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizers: str | None = Non
     token_store.write(_table(spark, folder, "documents"), store, tokenizer)
     return token_store.read(spark, store).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from each document the passages that a document with a smaller id already holds."""
+    docs = passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
