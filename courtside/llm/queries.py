@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, passages, pieces, quality_rules, secrets, simhash, token_store
+from courtside.llm import decontamination, passages, pieces, quality_rules, secrets, simhash, token_store, toxicity, wrappers
 from courtside.session import output_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -77,3 +77,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from each document the passages that a document with a smaller id already holds."""
     docs = passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen a fifth of the labels."""
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return wrappers.with_main_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
