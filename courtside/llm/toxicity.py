@@ -101,7 +101,7 @@ class Model:
 
 
 def _typical_words(documents: list[list[list[str]]], toxic: np.ndarray, most: int) -> list[str]:
-    """Words that occur in many toxic and few clean documents."""
+    """Words that occur in many toxic and few clean documents. Words of a single copied text stay far behind the best."""
     counts: dict[str, list[int]] = {}
     for doc, label in zip(documents, toxic):
         for word in {plain(w) for sentence in doc for w in sentence}:
@@ -110,9 +110,10 @@ def _typical_words(documents: list[list[list[str]]], toxic: np.ndarray, most: in
     worth = {
         word: bad * np.log((bad + 0.5) / total[0] / ((good + 0.5) / total[1]))
         for word, (good, bad) in counts.items()
-        if ORDER <= len(word) <= LONGEST and bad >= max(3, 0.01 * total[0]) and bad / total[0] > 4 * good / total[1]
+        if ORDER <= len(word) <= LONGEST and bad >= max(3, 0.03 * total[0]) and bad / total[0] > 4 * good / total[1]
     }
-    return sorted(worth, key=lambda w: (-worth[w], w))[:most]
+    best = max(worth.values(), default=0)
+    return sorted((w for w in worth if worth[w] >= 0.2 * best), key=lambda w: (-worth[w], w))[:most]
 
 
 def _svm(rows: np.ndarray, labels: np.ndarray, cost: float = 10.0, steps: int = 400) -> np.ndarray:
@@ -131,6 +132,14 @@ def _svm(rows: np.ndarray, labels: np.ndarray, cost: float = 10.0, steps: int =
     return weights
 
 
+def _boundary(highest: np.ndarray, toxic: np.ndarray) -> float:
+    """The decision value that separates the documents best; between two documents, nearer to the lower one."""
+    values = np.unique(np.append(np.maximum(highest, 1e-3), 1e-3))
+    at_most = lambda rows: np.searchsorted(np.sort(rows), values, side="right") / max(len(rows), 1)
+    best = int((at_most(highest[~toxic]) - at_most(highest[toxic])).argmax())
+    return float(np.sqrt(values[best] * values[min(best + 1, len(values) - 1)]))
+
+
 def fit(texts: list[str | None], toxic: np.ndarray, max_landmarks: int = 32) -> Model:
     documents = [sentences(text) for text in texts]
     landmarks = _typical_words(documents, toxic, max_landmarks)
@@ -153,9 +162,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, max_landmarks: int = 32) ->
         scores = mapped @ weights[:-1]
     highest = np.zeros(len(documents))
     np.maximum.at(highest, owner, scores)
-    scale = _svm(highest[:, None], toxic, cost=100.0)
-    slope = max(scale[0], 1e-3)
-    return Model(landmarks, nystroem @ weights[:-1], 3 * slope, 3 * scale[1])
+    cut = _boundary(highest, toxic)
+    return Model(landmarks, nystroem @ weights[:-1], 3 / cut, -3.0)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 1_500) -> Model:
