@@ -58,6 +58,7 @@ def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np
         return None
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for doc in words for w in doc), np.uint64, sizes.sum())
     row = np.repeat(np.arange(len(words)), sizes)
+    del words
     first = np.cumsum(sizes) - sizes
     phrases, windows = _rolling(hashes, PHRASE), _rolling(hashes, window)
     order = phrases * MIX
@@ -65,7 +66,11 @@ def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np
     at = np.nonzero(row[: len(windows)] == row[window - 1 :])[0]
     if not len(at):
         return None
-    chosen = (np.arange(len(windows)) + np.lib.stride_tricks.sliding_window_view(order, window - PHRASE + 1).argmin(axis=1))[at]
+    lowest, chosen = order[at], at.copy()
+    for k in range(1, window - PHRASE + 1):
+        other = order[at + k]
+        lower = other < lowest
+        lowest[lower], chosen[lower] = other[lower], at[lower] + k
     starts = np.nonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))[0]
     return {
         "doc": ids[row[at[starts]]], "start": at[starts] - first[row[at[starts]]], "count": np.diff(starts, append=len(at)),
