@@ -100,8 +100,9 @@ def rows_of(fragment: Column) -> Column:
 
 # White space at either side of a tag, including the encoded no-break spaces
 # that decode to white space: trimming every text piece between tags removes
-# exactly this, plus the white space at both ends of the fragment.
-_TAG_WITH_SPACE = r"(?U)(?:\s|&nbsp;|&#160;)*<[^>]*>(?:\s|&nbsp;|&#160;)*"
+# exactly this, plus the white space at both ends of the fragment. The groups are
+# possessive: others are matched recursively and overflow the stack on long runs.
+_TAG_WITH_SPACE = r"(?U)(?:\s|&nbsp;|&#160;)*+<[^>]*>(?:\s|&nbsp;|&#160;)*+"
 
 
 def strip_text(fragment: Column) -> Column:
@@ -133,7 +134,7 @@ def career_row(table: Column) -> Column:
     foot = F.get(F.filter(rows_of(section(table, "tfoot")), row_qualifies), 0)
     body = F.get(F.filter(rows_of(section(table, "tbody")), row_qualifies), 0)
     by_class = F.regexp_extract(
-        table, r"""(?s)<tr\b[^>]*?\bclass\s*=\s*(?:"[^"]*(?i:career)[^"]*"|'[^']*(?i:career)[^']*')[^>]*>.*?</tr>""", 0
+        table, r"""(?s)<tr\b[^>]*?(?<=[\s"'])class\s*=\s*(?:"[^"]*(?i:career)[^"]*"|'[^']*(?i:career)[^']*')[^>]*>.*?</tr>""", 0
     )
     by_class = F.when(by_class != "", by_class)
     row = F.coalesce(foot, body, by_class)
@@ -142,7 +143,7 @@ def career_row(table: Column) -> Column:
 
 
 _CELL = r"(?s)<td\b[^>]*>.*?</td>"
-_CELL_STAT = r"""(?s)^<td\b[^>]*?\bdata-stat\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+_CELL_STAT = r"""(?s)^<td\b[^>]*?(?<=[\s"'])data-stat\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 _CELL_BODY = r"(?s)^<td\b[^>]*>(.*)</td>$"
 
 
@@ -176,7 +177,7 @@ def stat_cell(row: Column, stat: str) -> Column:
     regex pass instead of parsing every cell.
     """
     body = F.regexp_extract(
-        row, rf"""(?s)<td\b[^>]*?\bdata-stat\s*=\s*(?:"{stat}"|'{stat}')[^>]*>(.*?)</td>""", 1
+        row, rf"""(?s)<td\b[^>]*?(?<=[\s"'])data-stat\s*=\s*(?:"{stat}"|'{stat}')[^>]*>(.*?)</td>""", 1
     )
     return F.nullif(strip_text(body), F.lit(""))
 
@@ -184,6 +185,6 @@ def stat_cell(row: Column, stat: str) -> Column:
 def th_text(row: Column, stat: str) -> Column:
     """Text of the first ``th`` cell with the given data-stat in a row, NULL when absent or empty."""
     body = F.regexp_extract(
-        row, rf"""(?s)<th\b[^>]*?\bdata-stat\s*=\s*(?:"{stat}"|'{stat}')[^>]*>(.*?)</th>""", 1
+        row, rf"""(?s)<th\b[^>]*?(?<=[\s"'])data-stat\s*=\s*(?:"{stat}"|'{stat}')[^>]*>(.*?)</th>""", 1
     )
     return F.nullif(strip_text(body), F.lit(""))

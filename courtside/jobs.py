@@ -299,7 +299,7 @@ def _quality_inputs(t: Tables):
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """One row per broken validation rule over records, roster and scores."""
     t = _t(spark, root)
-    scores = analytics.career_leaderboard(marts.silver_players(t.stored_players), t.weight_scenarios)
+    scores = analytics.weighted_score(marts.silver_players(t.stored_players), t.weight_scenarios).where("score IS NOT NULL")
     return quality.all_rule_violations(t.stored_players, t.roster, scores)
 
 
@@ -320,8 +320,10 @@ def failure_store(spark: SparkSession, root: str) -> DataFrame:
     """Failing rows of all quality tests, written partitioned by test name."""
     t = _t(spark, root)
     path = session.output_dir(spark, "failure_store")
-    quality.write_failures(quality_plan.failure_store(**_quality_inputs(t)), path)
-    return spark.read.parquet(path).select("test_name", "row_key", "detail")
+    failures = quality_plan.failure_store(**_quality_inputs(t))
+    quality.write_failures(failures, path)
+    # With nothing to report there is no file to take a schema from.
+    return spark.read.schema(failures.schema).parquet(path).select("test_name", "row_key", "detail")
 
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:

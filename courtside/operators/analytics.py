@@ -80,8 +80,8 @@ def normalised_weights(weights: DataFrame, metrics: list[str] = METRICS) -> Data
 
 def raw_scores(z_long: DataFrame, weights: DataFrame) -> DataFrame:
     """``(scenario, player_id, raw_score)``: weighted mean of the non-NULL z-scores."""
-    w = normalised_weights(weights)
-    present = z_long.where(F.col("z").isNotNull()).join(w, "metric")
+    w = normalised_weights(weights)  # at most one row per scenario and metric
+    present = z_long.where(F.col("z").isNotNull()).join(F.broadcast(w), "metric")
     return present.groupBy("scenario", "player_id").agg(
         (F.sum(F.col("weight") * F.col("z")) / F.sum("weight")).alias("raw_score")
     )
@@ -93,7 +93,7 @@ def scaled_scores(raw: DataFrame) -> DataFrame:
     score = F.when(F.col("hi") == F.col("lo"), F.lit(50.0)).otherwise(
         100.0 * (F.col("raw_score") - F.col("lo")) / (F.col("hi") - F.col("lo"))
     )
-    return raw.join(bounds, "scenario").select("scenario", "player_id", "raw_score", score.alias("score"))
+    return raw.join(F.broadcast(bounds), "scenario").select("scenario", "player_id", "raw_score", score.alias("score"))
 
 
 def weighted_score(silver: DataFrame, weights: DataFrame, scenario: str = "baseline",

@@ -26,7 +26,7 @@ def page_bio_text(pages: DataFrame) -> DataFrame:
     """``(url, fetched_at, page_id, text)``: bio block and per-game career row of every page row."""
     h = F.col("html")
     meta = F.regexp_extract(h, r"""(?s)<div\b[^>]*\bid\s*=\s*["']meta["'][^>]*>(.*?)</div>""", 1)
-    latest = extract.latest_page_rows(pages.select("url", "fetched_at", "page_id", "html"))
+    latest = pages.select("url", "fetched_at", "page_id", "html")
     rows = extract.with_slices(latest, "url", "fetched_at", "page_id", "html")
     rows = rows.select("url", "fetched_at", "page_id", "html",
                        html.career_row(F.col("per_game_table"))["row_html"].alias("career"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from courtside import schemas
 from courtside.functions import casts, html, text
-from courtside.functions.partitioning import spread
 
 PER_GAME_MARKER = "pts_per_g"
 ADVANCED_MARKER = "per"
@@ -40,7 +39,7 @@ ADVANCED_CELLS = {
 
 def with_slices(pages: DataFrame, *keep: str) -> DataFrame:
     """Pages with ``per_game_table`` and ``advanced_table`` slices in place of ``html``."""
-    return spread(pages).select(
+    return pages.select(
         *keep,
         html.slice_table(F.col("html"), PER_GAME_MARKER).alias("per_game_table"),
         html.slice_table(F.col("html"), ADVANCED_MARKER).alias("advanced_table"),
@@ -128,21 +127,17 @@ def advanced_stats(pages: DataFrame) -> DataFrame:
 
 def bio_position(pages: DataFrame) -> DataFrame:
     """Playing position from the raw page text, one row per page_id."""
-    return spread(pages).select("page_id", text.position(F.col("html")).alias("position")).dropDuplicates(["page_id"])
+    return pages.select("page_id", text.position(F.col("html")).alias("position")).dropDuplicates(["page_id"])
 
 
 def bio_years_active(pages: DataFrame) -> DataFrame:
     """Normalised career span from the raw page text, one row per page_id."""
-    return (
-        spread(pages)
-        .select("page_id", text.years_active(F.col("html")).alias("years_active"))
-        .dropDuplicates(["page_id"])
-    )
+    return pages.select("page_id", text.years_active(F.col("html")).alias("years_active")).dropDuplicates(["page_id"])
 
 
 def accolade_counts(pages: DataFrame) -> DataFrame:
     """Championship, MVP, All-Star and All-NBA counts from the raw page text (0 when absent)."""
-    mentions = spread(pages).select("page_id", text.accolade_mentions(F.col("html")).alias("m"))
+    mentions = pages.select("page_id", text.accolade_mentions(F.col("html")).alias("m"))
     return mentions.select(
         "page_id", *[text.accolade_count(F.col("m"), f).alias(f) for f in schemas.ACCOLADE_FIELDS]
     ).dropDuplicates(["page_id"])
@@ -154,7 +149,7 @@ def typed_fields(pages: DataFrame, *keep: str) -> DataFrame:
     Rows are not de-duplicated. A value that does not cast cleanly is NULL and
     leaves the other fields alone; an accolade count of 0 becomes NULL.
     """
-    base = spread(pages).select(
+    base = pages.select(
         *keep,
         "html",
         text.accolade_mentions(F.col("html")).alias("mentions"),
@@ -233,33 +228,13 @@ def latest_page_ids(pages: DataFrame) -> DataFrame:
     return pages.select("url", "fetched_at", "page_id").groupBy("url").agg(w).select("url", "w.page_id")
 
 
-# Largest number of latest page ids broadcast to pre-filter pages (8 bytes each).
-MAX_BROADCAST_PAGE_IDS = 2_000_000
-
-
-def latest_page_rows(pages: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_PAGE_IDS) -> DataFrame:
-    """The page rows of each url's latest version, when their ids are few enough to broadcast.
-
-    The latest ids come from a narrow scan of ``(url, fetched_at, page_id)``;
-    their count is checked before they are broadcast, and the pages are then
-    filtered where they lie, with no shuffle, so extraction skips superseded
-    versions. Beyond the bound every row is returned. Either way callers still
-    pick the latest version among the extracted rows, which also folds copies.
-    """
-    ids = latest_page_ids(pages).select("page_id")
-    if ids.count() > max_broadcast_rows:
-        return pages
-    return pages.join(F.broadcast(ids), "page_id", "left_semi")
-
-
 def season_rows(pages: DataFrame) -> DataFrame:
     """Season rows of each url's latest per-game table, summary rows excluded.
 
-    Season cells are extracted on the latest pages (see ``latest_page_rows``)
-    and only the small rows of the latest page per url are kept, so page text
-    is never shuffled.
+    Season cells are extracted where the pages lie and only the small rows of
+    the latest page per url are kept, so page text is never shuffled.
     """
-    sliced = with_slices(latest_page_rows(pages), "url", "page_id")
+    sliced = with_slices(pages, "url", "page_id")
     rows = season_cells(sliced, "url", "page_id")
     kept = rows.join(latest_page_ids(pages), ["url", "page_id"], "left_semi").dropDuplicates(["url", "row_no"])
     return kept.select(
@@ -273,5 +248,5 @@ def latest_typed(pages: DataFrame) -> DataFrame:
     """Typed record fields of the latest page per url, with its url, fetched_at and page_id."""
     from courtside.operators.ingest import latest_per_url
 
-    typed = typed_fields(latest_page_rows(pages), "url", "fetched_at", "page_id")
+    typed = typed_fields(pages, "url", "fetched_at", "page_id")
     return latest_per_url(typed, *schemas.EXTRACTED_FIELDS)

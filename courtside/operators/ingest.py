@@ -179,9 +179,8 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def page_records(roster: DataFrame, pages: DataFrame) -> DataFrame:
     """19-field records from the latest page of every roster entry's URL.
 
-    Fields are extracted where the pages lie, on the latest versions when
-    their ids fit a broadcast (else on every row), and the latest version per
-    url is then chosen among the small extracted rows, so pages never move.
+    Fields are extracted where the pages lie, and the latest version per url is
+    then chosen among the small extracted rows, so pages never move.
     """
     entries = roster_entries(roster)
     return entries.join(extract.latest_typed(pages), "url").select(*schemas.RECORD_FIELDS)

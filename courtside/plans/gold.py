@@ -26,7 +26,10 @@ def career_leaderboard_job(spark: SparkSession, stored: DataFrame, weights: Data
     z_path = f"{root}/era_zscores"
     analytics.era_zscores(silver).write.mode("overwrite").parquet(z_path)
     z = spark.read.parquet(z_path)
-    scores = analytics.weighted_score(silver, weights, scenario, z).where("score IS NOT NULL")
+    # Ranks compare stored scores: sums of doubles computed twice can differ in the last bit.
+    scores_path = f"{root}/scores"
+    analytics.weighted_score(silver, weights, scenario, z).where("score IS NOT NULL").write.mode("overwrite").parquet(scores_path)
+    scores = spark.read.parquet(scores_path)
     board = analytics.rank_scores(scores).join(silver.select("player_id", "name", "era"), "player_id").select(
         "player_id", "name", "era", "raw_score", "score", "rank"
     )
@@ -55,5 +58,6 @@ def star_schema_job(spark: SparkSession, stored: DataFrame, pages: DataFrame, ro
         model[name].write.mode("overwrite").parquet(f"{root}/{name}")
     for name in ("fact_season", "fact_career"):
         model[name].write.mode("overwrite").partitionBy("era").parquet(f"{root}/{name}")
-    tables = {name: spark.read.parquet(f"{root}/{name}") for name in model if name != "check"}
+    # A fact without rows has no file to take a schema from.
+    tables = {name: spark.read.schema(model[name].schema).parquet(f"{root}/{name}") for name in model if name != "check"}
     return marts.star_check(tables["fact_season"], tables["dim_player"], tables["fact_career"])

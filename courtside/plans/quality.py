@@ -12,7 +12,7 @@ from courtside.operators import analytics, marts, quality
 def quality_tests(roster, stored, official, fetch_log, pages, changes, requests, embeddings, weights):
     """The three test outputs: rule violations, accolade reconciliation and orphan keys."""
     silver = marts.silver_players(stored)
-    scores = analytics.career_leaderboard(silver, weights)
+    scores = analytics.weighted_score(silver, weights).where("score IS NOT NULL")
     violations = quality.all_rule_violations(stored, roster, scores)
     reconciliation = quality.accolade_reconciliation(stored, official)
     orphans = quality.all_orphan_keys(roster, fetch_log, pages, stored, changes, official, requests, embeddings)

@@ -232,22 +232,6 @@ def test_era_metric_quantiles_within_rank_tolerance(spark, tables):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_latest_page_filter_matches_full_extraction(spark, tables):
-    pages = tables.player_pages
-    cols = ["url"] + schemas.EXTRACTED_FIELDS
-
-    def latest(rows):
-        typed = extract.typed_fields(rows, "url", "fetched_at", "page_id")
-        return sorted(tuple(r[c] for c in cols) for r in ingest.latest_per_url(typed, *schemas.EXTRACTED_FIELDS)
-                      .select(*cols).collect())
-
-    everything = extract.latest_page_rows(pages, max_broadcast_rows=0)
-    assert everything.count() == pages.count()
-    filtered = extract.latest_page_rows(pages)
-    assert filtered.count() < pages.count()
-    assert latest(filtered) == latest(everything)
-
-
 def test_metric_rollup_takes_named_aggregates(spark, tables):
     silver = marts.silver_players(tables.stored_players)
     out = marts.metric_rollup(silver, {"players": F.count("*"), "titles": F.sum("championships")}, dims=("era",))

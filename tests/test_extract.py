@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 import page_rules as R
 from courtside import schemas
 from courtside.functions import html as H
@@ -236,3 +237,26 @@ def test_star_schema_check_view(spark, data_dir):
     assert set(got) == set(want)
     for key, row in want.items():
         assert {k: got[key][k] for k in row} == row
+
+
+def test_cells_survive_long_blanks_and_read_exact_attribute_names(spark):
+    from courtside.functions import html
+
+    # Made-up markup for the test.
+    row = f"<tr><td x-data-stat='g' data-stat='mp'>{' ' * 20_000}7{' ' * 20_000}<b>8</b></td><td data-stat='g'>5</td></tr>"
+    table = f"<table><tr data-class='career'><td>no</td></tr><tr class='career'>{row[4:]}</table>"
+    got = spark.createDataFrame([(row, table)], "row string, tbl string").select(
+        html.cells(F.col("row")).alias("cells"), html.stat_cell(F.col("row"), "g").alias("g"),
+        html.career_row(F.col("tbl"))["row_html"].alias("career")).first()
+    assert [(c["stat"], c["text"]) for c in got["cells"]] == [("mp", "78"), ("g", "5")]
+    assert got["g"] == "5"
+    assert got["career"].startswith("<tr class='career'>")
+
+
+def test_jobs_without_results_return_no_rows(spark, data_dir, tmp_path):
+    from courtside.plans import gold, ingest as ingest_plan
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    assert gold.star_schema_job(spark, t.stored_players, t.player_pages.limit(0), str(tmp_path / "star")).count() == 0
+    failed = t.fetch_log.where("status is null or status <> 200")
+    assert ingest_plan.crawl_ingest_job(spark, t.roster, failed, str(tmp_path / "crawl")).count() == 0
