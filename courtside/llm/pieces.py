@@ -145,16 +145,16 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space put before the first word."""
-        text = self.surface[_ranges(self.starts[ids], self.sizes[ids])].tobytes().decode("utf-8", "replace")
+        text = self.surface[ranges(self.starts[ids], self.sizes[ids])].tobytes().decode("utf-8", "replace")
         return text[1:] if text[:1] == " " and len(ids) and self.surface[self.starts[ids[0]]] == 32 else text
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every range, one after another."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-class _Numbered(dict):
+class Numbered(dict):
     """Numbers words in the order in which they are first asked for."""
 
     def __missing__(self, word: str) -> int:
@@ -170,7 +170,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = _Numbered()
+        self.known = Numbered()
         self.ids, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +185,7 @@ class Encoder:
             ids, sizes = self.pieces.encode_words(list(islice(self.known, before, None)))
             self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         sizes = self.sizes[at]
-        ids = self.ids[_ranges((np.cumsum(self.sizes) - self.sizes)[at], sizes)]
+        ids = self.ids[ranges((np.cumsum(self.sizes) - self.sizes)[at], sizes)]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
         return ids, np.diff(ends, prepend=0)
 

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.pieces import KNOWN_WORDS, Numbered, ranges
+
 BLOCK_IDS = 1_000_000
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 BLOCKS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("dictionary", pa.string()),
     ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())), ("frames", pa.binary()),
@@ -33,20 +38,50 @@ DDL = ("shard int, block int, before long, n_ids long, dictionary string, doc_id
        "offsets array<long>, frames binary")
 
 
-def _encoder(definition: str, end_id: int):
-    """A function from texts to serialised ids (little-endian, 32 bits), each with the end id."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-    from tokenizers import Tokenizer
+class _Encoder:
+    """Turns texts into serialised ids (little-endian, 32 bits), each with the end id.
+
+    A byte-level tokenizer never joins characters across a single space between
+    two words, so each distinct word goes through the library once.
+    """
+
+    def __init__(self, definition: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.end = Tokenizer.from_str(definition), np.array([end_id], "<u4")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = Numbered()
+        self.ids, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    tokenizer = Tokenizer.from_str(definition)
-    return lambda texts: [np.array([*e.ids, end_id], "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        before = len(self.known)
+        rest = [SINGLE_SPACE.split(text) for text in texts]
+        firsts = self._encode([words[0] for words in rest])  # without a space before it
+        at = [np.fromiter(map(self.known.__getitem__, islice(words, 1, None)), np.int64, len(words) - 1) for words in rest]
+        if len(self.known) > before:
+            new = self._encode([" " + word for word in islice(self.known, before, None)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), "<u4")])
+            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.int64, len(new))])
+        starts = np.cumsum(self.sizes) - self.sizes
+        return [
+            np.concatenate([np.array(first, "<u4"), self.ids[ranges(starts[words], self.sizes[words])], self.end]).tobytes()
+            for first, words in zip(firsts, at)
+        ]
 
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, max_documents: int = 1_000, max_bytes: int = 65_536) -> bytes:
     """A dictionary from the beginnings of at most ``max_documents`` documents, chosen by a hash of their id."""
     chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.substring("text", 1, 20_000)).collect()
-    samples = _encoder(definition, end_id)([row[0] or "" for row in rows])
+    samples = _Encoder(definition, end_id)([row[0] or "" for row in rows])
     try:
         return zstandard.train_dictionary(max_bytes, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to train on
@@ -74,7 +109,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> None
     spark.createDataFrame([(name, bytearray(dictionary))], "hash string, content binary").coalesce(1).write.parquet(f"{folder}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, compressor = _encoder(definition, end_id), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        encode, compressor = _Encoder(definition, end_id), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         block, before = 0, 0
         doc_ids, sizes, frames = [], [], []
 
