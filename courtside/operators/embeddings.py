@@ -39,13 +39,14 @@ def page_bio_text(pages: DataFrame) -> DataFrame:
 
 def bio_embeddings(roster: DataFrame, pages: DataFrame, dim: int = DIM) -> DataFrame:
     """``(player_id, model, embedding)``: one unit vector per roster entry with a landed page."""
-    latest = ingest.latest_per_url(page_bio_text(pages), "text")
-    docs = ingest.roster_entries(roster).join(latest, "url").select("player_id", "text")
+    entries = ingest.roster_entries(roster)
+    listed = pages.join(entries.select("url"), "url", "left_semi")
+    docs = entries.join(ingest.latest_per_url(page_bio_text(listed), "text"), "url").select("player_id", "text")
     tokens = docs.select(
         "player_id", F.explode(F.split(F.lower(html.decode_entities(F.col("text"))), r"[^\p{L}\p{N}]+")).alias("token")
     ).where(F.col("token") != "")
     tf = tokens.groupBy("player_id", "token").agg(F.count("*").alias("tf"))
-    n_docs = docs.count()
+    n_docs = entries.join(pages.select("url"), "url", "left_semi").count()
     df = tf.groupBy("token").agg(F.count("*").alias("df"))
     weighted = tf.join(df, "token").select(
         "player_id", "token",

@@ -2,15 +2,15 @@
 
 The crawl log is reduced with aggregations that combine map-side, so a page
 polled thousands of times in one run (a hot ``(run_id, url)`` key) is folded
-to one row per map task before the shuffle. Page text travels only with the
-winning attempt of each group.
+to one row per map task before the shuffle. Winners are chosen from narrow
+columns; page text is looked up for them afterwards.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -44,6 +44,18 @@ def roster_entries(roster: DataFrame, site: str = SITE) -> DataFrame:
     )
 
 
+def _once(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without repeated copies of the same keys. Copies are dropped before the shuffle as well as after it."""
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
+def with_page_text(outcomes: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """``outcomes`` with the ``html`` that the winning fetch returned; NULL unless the outcome is ``ok``."""
+    text = fetch_log.where((F.col("status") < 400) & F.col("attempt").between(1, MAX_ATTEMPTS)).select("fetch_id", "html")
+    return outcomes.join(_once(text, "fetch_id"), "fetch_id", "left").select(*outcomes.columns, "html")
+
+
 def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
     """One outcome per ``(run_id, url)`` by the crawler's retry rules.
 
@@ -52,15 +64,11 @@ def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
     row with the smallest attempt, then earliest ``requested_at``, then
     smallest ``fetch_id``: ``ok`` below 400, ``not_found`` for 404, and
     ``exhausted`` without a terminal row. ``html`` is kept for ``ok`` only;
-    ``with_html=False`` leaves page text out of the aggregation entirely.
+    ``with_html=False`` leaves the column out and page text unread.
     """
-    if not with_html:
-        fetch_log = fetch_log.select(*[c for c in fetch_log.columns if c != "html"]).withColumn(
-            "html", F.lit(None).cast("string"))
     counted = fetch_log.where(F.col("attempt").between(1, MAX_ATTEMPTS))
     terminal = (F.col("status") < 400) | (F.col("status") == 404)
-    # fetch_id is unique, so html (last in the struct) never decides the order.
-    order = F.struct("attempt", "requested_at", "fetch_id", "status", "html")
+    order = F.struct("attempt", "requested_at", "fetch_id", "status")
     agg = counted.groupBy("run_id", "url").agg(
         F.min(F.when(terminal, order)).alias("w"),
         F.max("attempt").alias("max_attempt"),
@@ -68,7 +76,7 @@ def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
     outcome = (
         F.when(F.col("w").isNull(), "exhausted").when(F.col("w.status") < 400, "ok").otherwise("not_found")
     )
-    return agg.select(
+    outcomes = agg.select(
         "run_id",
         "url",
         outcome.alias("outcome"),
@@ -76,8 +84,8 @@ def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
         F.col("w.status").alias("status"),
         F.col("w.fetch_id").alias("fetch_id"),
         F.col("w.requested_at").alias("requested_at"),
-        F.when(F.col("w.status") < 400, F.col("w.html")).alias("html"),
     )
+    return with_page_text(outcomes, fetch_log) if with_html else outcomes
 
 
 def ingest_summary(roster: DataFrame, fetch_log: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
@@ -169,9 +177,10 @@ def latest_per_url(df: DataFrame, *payload: str) -> DataFrame:
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest landed page per url, with the number of distinct page ids it had."""
-    winners = latest_per_url(pages, "run_id", "landed_at", "html")
+    winners = latest_per_url(pages, "run_id", "landed_at")
     versions = pages.select("url", "page_id").distinct().groupBy("url").agg(F.count("*").alias("versions"))
-    return winners.join(versions, "url").select(
+    text = _once(pages.select("url", "page_id", "html"), "url", "page_id")
+    return winners.join(versions, "url").join(text, ["url", "page_id"]).select(
         "url", "page_id", "run_id", "fetched_at", "landed_at", "html", "versions"
     )
 
@@ -179,11 +188,13 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def page_records(roster: DataFrame, pages: DataFrame) -> DataFrame:
     """19-field records from the latest page of every roster entry's URL.
 
-    Fields are extracted where the pages lie, and the latest version per url is
-    then chosen among the small extracted rows, so pages never move.
+    Pages of players who are not on the roster are dropped first. Fields are
+    then extracted, and the latest version per url is chosen among the small
+    extracted rows.
     """
     entries = roster_entries(roster)
-    return entries.join(extract.latest_typed(pages), "url").select(*schemas.RECORD_FIELDS)
+    listed = pages.join(entries.select("url"), "url", "left_semi")
+    return entries.join(extract.latest_typed(listed), "url").select(*schemas.RECORD_FIELDS)
 
 
 # Independent statements of some results in DuckDB SQL over the input tables,

@@ -67,7 +67,7 @@ def _top_pairs(kmax_col: str = "kmax"):
         dots = qa @ ca.T
         sims = dots / np.outer(np.sqrt((qa * qa).sum(axis=1)), np.sqrt((ca * ca).sum(axis=1)))
         qids = q["query_id"].to_numpy()
-        cids = c["player_id"].to_numpy()
+        cids = c["player_id"].to_numpy().astype(str)
         out_q, out_c, out_s = [], [], []
         for i, qid in enumerate(qids):
             row = sims[i].copy()
@@ -75,14 +75,14 @@ def _top_pairs(kmax_col: str = "kmax"):
             k = int(min(q[kmax_col].iat[i], len(cids)))
             if k <= 0:
                 continue
-            # Keep every candidate tied with the k-th best, so the later cut by
-            # player_id sees all of them.
+            # Ties with the k-th best are cut by player_id, as in the final ranking.
             if k < len(row):
                 kth = np.partition(row, len(row) - k)[len(row) - k]
                 idx = np.nonzero(row >= kth)[0]
             else:
                 idx = np.arange(len(row))
             idx = idx[np.isfinite(row[idx])]
+            idx = idx[np.lexsort((cids[idx], -row[idx]))[:k]]
             out_q.extend([qid] * len(idx))
             out_c.extend(cids[idx].tolist())
             out_s.extend(row[idx].tolist())
@@ -100,12 +100,11 @@ def _pairs_frame(q: list, c: list, s: list) -> pd.DataFrame:
 
 
 def _rank_pairs(pairs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request, the first ``min(k, candidates)`` pairs by similarity desc, then player_id."""
-    best = pairs.groupBy("query_id", "player_id").agg(F.max("similarity").alias("similarity"))
+    """Per request, the first ``min(k, candidates)`` of the distinct pairs by similarity desc, then player_id."""
     kmax = requests.groupBy(F.col("player_id").alias("query_id")).agg(F.max("k").alias("kmax"))
     w = Window.partitionBy("query_id").orderBy(F.desc("similarity"), F.asc("player_id"))
     ranked = (
-        best.join(kmax, "query_id")
+        pairs.join(kmax, "query_id")
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= F.col("kmax"))
         .drop("kmax")
@@ -244,5 +243,7 @@ def lsh_similar(
         .cogroup(cand.groupBy("t", "h", "part"))
         .applyInPandas(lambda q, c: _top_pairs()(q, c), schema=_PAIR_SCHEMA)
     )
+    # A pair may meet in several tables.
+    pairs = pairs.groupBy("query_id", "player_id").agg(F.max("similarity").alias("similarity"))
     approx = _rank_pairs(pairs, requests.join(vectors.select("player_id"), "player_id", "left_semi"))
     return approx.unionByName(exact_similar(large, vectors, block_rows))

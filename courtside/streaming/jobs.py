@@ -50,7 +50,6 @@ _OUTCOME_STATE = T.StructType(
                     T.StructField("requested_at", T.TimestampType()),
                     T.StructField("fetch_id", T.LongType()),
                     T.StructField("status", T.IntegerType()),
-                    T.StructField("html", T.StringType()),
                 ]
             ),
         ),
@@ -62,7 +61,7 @@ _OUTCOME_STATE = T.StructType(
 def _fold_attempts(rows: DataFrame) -> DataFrame:
     counted = rows.where(F.col("attempt").between(1, MAX_ATTEMPTS))
     terminal = (F.col("status") < 400) | (F.col("status") == 404)
-    order = F.struct("attempt", "requested_at", "fetch_id", "status", "html")
+    order = F.struct("attempt", "requested_at", "fetch_id", "status")
     return counted.groupBy("run_id", "url").agg(
         F.min(F.when(terminal, order)).alias("w"), F.max("attempt").alias("max_attempt")
     )
@@ -75,7 +74,6 @@ def outcomes_from_state(state: DataFrame) -> DataFrame:
         F.coalesce(F.col("w.attempt"), F.col("max_attempt")).alias("attempts"),
         F.col("w.status").alias("status"), F.col("w.fetch_id").alias("fetch_id"),
         F.col("w.requested_at").alias("requested_at"),
-        F.when(F.col("w.status") < 400, F.col("w.html")).alias("html"),
     )
 
 
@@ -88,6 +86,7 @@ def fetch_outcomes_stream(
     The per-key fold (earliest terminal attempt, largest counted attempt) is
     associative, so merging a batch into the previous version gives the same
     result as folding the whole log, whatever order or lateness rows have.
+    The merged table holds no page text; it is looked up in the landed log.
     """
     table = SnapshotTable(spark, table_root, _OUTCOME_STATE, ["run_id", "url"], buckets)
     stream = spark.readStream.schema(schemas.FETCH_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
@@ -99,7 +98,8 @@ def fetch_outcomes_stream(
         part.unpersist()
 
     _run(stream, merge, checkpoint)
-    return outcomes_from_state(table.latest())
+    landed = spark.read.schema(schemas.FETCH_LOG).parquet(source)
+    return ingest.with_page_text(outcomes_from_state(table.latest()), landed)
 
 
 def _fold_union(prev: DataFrame, part: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def change_stream_apply(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = (
-            batch.dropDuplicates(["seq"]).groupBy("player_id")
+            batch.groupBy("player_id")
             .agg(F.max(F.struct("seq", "op", "record")).alias("c"))
             .select(
                 "player_id", *[F.col(f"c.record.{f}").alias(f) for f in fields[1:]],

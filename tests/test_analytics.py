@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtside import schemas
+from courtside import jobs, schemas
 from courtside.functions.ranking import competition_rank, top_k
 from courtside.operators import analytics, extract, ingest, marts, records, similarity
 from courtside.sources.tables import Tables
@@ -209,6 +209,34 @@ def test_crawl_ingest_records_follow_outcomes(spark, tables, tmp_path):
     assert bronze.count() == len({pid for _, pid in want})
 
 
+def test_crawl_ingest_keeps_players_not_fetched_again(spark, tables, tmp_path):
+    from courtside.plans.ingest import crawl_ingest_job
+
+    runs = sorted(r[0] for r in tables.fetch_log.select("run_id").distinct().collect())
+    early, late = (tables.fetch_log.where(F.col("run_id").isin(part)) for part in (runs[:-1], runs[-1:]))
+    crawl_ingest_job(spark, tables.roster, early, str(tmp_path / "weekly"))
+    weekly = crawl_ingest_job(spark, tables.roster, late, str(tmp_path / "weekly"))
+    once = crawl_ingest_job(spark, tables.roster, tables.fetch_log, str(tmp_path / "once"))
+    assert sorted(map(repr, weekly.collect())) == sorted(map(repr, once.collect()))
+    for name in ("bronze", "summary", "outcomes"):
+        read = spark.read.json if name == "bronze" else spark.read.parquet
+        a, b = (sorted(map(repr, read(str(tmp_path / run / name)).collect())) for run in ("weekly", "once"))
+        assert a == b and a
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_failure_store_and_peak_leaderboard_match_their_sources(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    stored = {r["test_name"]: r["count"] for r in jobs.failure_store(spark, root).groupBy("test_name").count().collect()}
+    violations = jobs.rule_violations(spark, root).count()
+    orphans = jobs.orphan_keys(spark, root).count()
+    mismatches = jobs.accolade_reconciliation(spark, root).where("status <> 'match'").count()
+    assert sum(stored.values()) == violations + orphans + mismatches
+    peaks = [(r["peak"], r["player_id"]) for r in jobs.peak_longevity(spark, root).collect() if r["peak"] is not None]
+    want = {(1 + sum(other > peak for other, _ in peaks), player, peak) for peak, player in sorted(peaks, key=lambda p: (-p[0], p[1]))[:10]}
+    assert {tuple(r) for r in jobs.peak_leaderboard(spark, root).collect()} == want
+
+
 def test_era_metric_quantiles_within_rank_tolerance(spark, tables):
     silver = marts.silver_players(tables.stored_players)
     got = {(r["era"], r["metric"]): r for r in analytics.era_metric_quantiles(silver).collect()}

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 import page_rules as R
-from courtside import schemas
+from courtside import jobs, schemas
 from courtside.functions import html as H
 from courtside.operators import extract
 from courtside.sources.tables import Tables
@@ -35,6 +35,29 @@ def test_typed_stats_matches_row_rules(spark, data_dir, folder):
     assert not bad, bad[:10]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_jobs_match_row_rules(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    pages = {r["page_id"]: r["html"] for r in Tables(spark, root).player_pages.select("page_id", "html").collect()}
+    chosen = {(page, section): R.cells(R.career_row(R.slice_table(text, marker))[0])
+              for page, text in pages.items() for section, marker in (("per_game", "pts_per_g"), ("advanced", "per"))}
+
+    def rows(job):
+        found = [tuple(r) for r in job(spark, root).collect()]
+        assert len(found) == len(set(found))
+        return set(found)
+
+    assert rows(jobs.row_cells) == {(*key, stat, text) for key, cells in chosen.items() for stat, text in cells.items()}
+    assert rows(jobs.per_game_stats) == {(p, *(chosen[p, "per_game"].get(s) for s in R.PER_GAME.values())) for p in pages}
+    advanced = jobs.advanced_stats(spark, root)
+    stats = [R.ADVANCED[c] for c in advanced.columns[1:]]
+    assert {tuple(r) for r in advanced.collect()} == {(p, *(chosen[p, "advanced"].get(s) for s in stats)) for p in pages}
+    assert rows(jobs.bio_position) == {(p, R.position(text)) for p, text in pages.items()}
+    assert rows(jobs.bio_years_active) == {(p, R.years_active(text)) for p, text in pages.items()}
+    counts = jobs.accolade_counts(spark, root)
+    assert {tuple(r) for r in counts.collect()} == {(p, *(R.accolade(text, c) for c in counts.columns[1:])) for p, text in pages.items()}
+
+
 def test_career_row_strategies_match_row_rules(spark, data_dir):
     pages = Tables(spark, f"{data_dir}/sf0.01").player_pages
     got = {(r["page_id"], r["section"]): (r["row_html"], r["strategy"]) for r in extract.career_row(pages).collect()}
