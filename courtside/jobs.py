@@ -269,8 +269,8 @@ def similar_players(spark: SparkSession, root: str) -> DataFrame:
 def similar_players_lsh(spark: SparkSession, root: str) -> DataFrame:
     """Approximate top-k similar players by bio vector, with exact similarities."""
     t = _t(spark, root)
-    return similarity.lsh_similar(similarity.similarity_requests(t.app_requests),
-                                  similarity.bio_vectors(t.player_embeddings))
+    return similarity.approximate_similar(similarity.similarity_requests(t.app_requests),
+                                          similarity.bio_vectors(t.player_embeddings))
 
 
 def similar_by_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,9 @@ is spread evenly whatever the key skew, because requests are first reduced to
 distinct query players (a player asked about by a tenth of all requests is
 computed once).
 
-The approximate search hashes unit vectors with random hyperplanes (several
-tables of a few sign bits each) and compares a query only with the players
-sharing one of its buckets; crowded buckets are split into sub-blocks so that
-no group outgrows a block.
+The approximate search gathers players around pivots and compares a query only
+with the clusters closest to it; crowded clusters are split so that no group
+outgrows a block.
 """
 
 from __future__ import annotations
@@ -167,83 +166,68 @@ def stat_vectors(z_wide: DataFrame, metrics: list[str]) -> DataFrame:
     return usable_vectors(z_wide.select("player_id", v.alias("vec")), "vec")
 
 
-_HASHED_SCHEMA = T.StructType(
-    [
-        T.StructField("player_id", T.StringType()),
-        T.StructField("v", T.ArrayType(T.DoubleType())),
-        T.StructField("t", T.IntegerType()),
-        T.StructField("h", T.IntegerType()),
-    ]
-)
+def probed_clusters(closeness: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Mask (query, cluster) of each query's closest clusters, as many as it takes to hold ``wanted`` players."""
+    order = np.argsort(-closeness, axis=1, kind="stable")
+    held = np.cumsum(sizes[order], axis=1)
+    mask = np.zeros(closeness.shape, bool)
+    np.put_along_axis(mask, order, held - sizes[order] < wanted[:, None], axis=1)
+    return mask & (sizes > 0)
 
 
-def _bucket_codes(tables: int, bits: int, seed: int):
-    """Pandas function: each vector once per hash table, with its bucket (signs of ``bits`` random projections).
+def approximate_similar(
+    requests: DataFrame, vectors: DataFrame, share: float = 0.2, per_result: int = 3, block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Approximate cosine top-k: a query is compared only with the players of the clusters closest to it.
 
-    The hyperplanes come from a fixed seed, so every task draws the same ones.
+    The square root of the number of players, picked by a hash of their id, are
+    the pivots; every player belongs to the closest one. A query visits its
+    closest clusters until they hold ``share`` of all players and
+    ``per_result`` more for each result asked for. Every returned similarity is
+    exact; only the candidate set is approximate.
     """
+    n = vectors.count()
+    chosen = vectors.orderBy(F.xxhash64("player_id"), "player_id").limit(max(1, math.ceil(math.sqrt(n)))).collect()
+    pivots = np.array([row["v"] for row in chosen])
 
-    def run(batches):
-        planes = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            m = np.vstack(pdf["v"].to_numpy()).astype(np.float64)
-            if planes is None:
-                planes = np.random.default_rng(seed).standard_normal((tables, bits, m.shape[1]))
-            signs = np.einsum("nd,tbd->ntb", m, planes) >= 0
-            codes = (signs * (1 << np.arange(bits))).sum(axis=2)
-            yield pd.DataFrame({
-                "player_id": pdf["player_id"].repeat(tables).to_numpy(),
-                "v": pdf["v"].repeat(tables).to_numpy(),
-                "t": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                "h": codes.reshape(-1).astype(np.int32),
-            })
+    def closeness(pdf: pd.DataFrame) -> np.ndarray:
+        return np.vstack(pdf["v"].to_numpy()) @ (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).T
 
-    return run
+    def assign(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pdf.assign(cluster=closeness(pdf).argmax(axis=1).astype(np.int32))
 
+    placed = vectors.select("player_id", "v").mapInPandas(assign, "player_id string, v array<double>, cluster int")
+    # One row per pivot.
+    sizes = np.zeros(len(chosen), np.int64)
+    for row in placed.groupBy("cluster").count().collect():
+        sizes[row["cluster"]] = row["count"]
+    parts = np.maximum(1, -(-sizes // block_rows))
 
-def lsh_similar(
-    requests: DataFrame,
-    vectors: DataFrame,
-    tables: int = 12,
-    bits: int = 4,
-    seed: int = 7,
-    block_rows: int = BLOCK_ROWS,
-    exact_above_k: int = 100,
-) -> DataFrame:
-    """Approximate cosine top-k: candidates are the players sharing a hyperplane bucket with the query.
+    def visit(batches):
+        for pdf in batches:
+            if len(pdf):
+                wanted = share * n + per_result * pdf["kmax"].to_numpy()
+                query, cluster = np.nonzero(probed_clusters(closeness(pdf), sizes, wanted))
+                yield pdf.iloc[query].assign(cluster=cluster.astype(np.int32), parts=parts[cluster].astype(np.int32))
 
-    Every returned similarity is exact; only the candidate set is approximate.
-    Requests asking for more than ``exact_above_k`` players would need most of
-    the table as candidates, so they are answered by the exact search instead.
-    """
-    large = requests.where(F.col("k") > exact_above_k)
-    requests = requests.where(F.col("k") <= exact_above_k)
-    hashed = vectors.select("player_id", "v").mapInPandas(_bucket_codes(tables, bits, seed), schema=_HASHED_SCHEMA)
-    sizes = hashed.groupBy("t", "h").agg(F.count("*").alias("n"))
-    # One row per table and bucket: at most tables * 2**bits rows.
-    split = F.broadcast(sizes.select("t", "h", F.greatest(F.lit(1), F.ceil(F.col("n") / block_rows)).cast("int")
-                                     .alias("parts")))
-    cand = hashed.join(split, ["t", "h"]).select(
-        F.col("t").alias("t"), F.col("h").alias("h"),
-        F.pmod(F.xxhash64("player_id"), F.col("parts")).cast("int").alias("part"),
-        F.col("player_id").alias("player_id"), F.col("v").alias("v"),
-    )
     queries = (
-        requests.groupBy("player_id").agg(F.max("k").alias("kmax"))
-        .join(hashed, "player_id")
-        .join(split, ["t", "h"])
-        .select(F.col("t").alias("t"), F.col("h").alias("h"),
-                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                F.col("player_id").alias("query_id"), F.col("v").alias("v"), F.col("kmax").alias("kmax"))
+        requests.groupBy("player_id").agg(F.max("k").cast("long").alias("kmax"))
+        .join(vectors, "player_id").select(F.col("player_id").alias("query_id"), "v", "kmax")
+        .mapInPandas(visit, "query_id string, v array<double>, kmax long, cluster int, parts int")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
+
+    def divide(batches):
+        for pdf in batches:
+            yield pdf.assign(part=(pdf["draw"] % parts[pdf["cluster"]]).astype(np.int32)).drop(columns="draw")
+
+    candidates = placed.withColumn("draw", F.xxhash64("player_id")).mapInPandas(
+        divide, "player_id string, v array<double>, cluster int, part int")
     pairs = (
-        queries.groupBy("t", "h", "part")
-        .cogroup(cand.groupBy("t", "h", "part"))
+        queries.groupBy("cluster", "part")
+        .cogroup(candidates.groupBy("cluster", "part"))
         .applyInPandas(lambda q, c: _top_pairs()(q, c), schema=_PAIR_SCHEMA)
     )
-    # A pair may meet in several tables.
-    pairs = pairs.groupBy("query_id", "player_id").agg(F.max("similarity").alias("similarity"))
-    approx = _rank_pairs(pairs, requests.join(vectors.select("player_id"), "player_id", "left_semi"))
-    return approx.unionByName(exact_similar(large, vectors, block_rows))
+    return _rank_pairs(pairs, requests)

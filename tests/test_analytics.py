@@ -67,14 +67,14 @@ def test_similar_by_stats_is_exact(spark, tables):
     _check_similar(similarity.exact_similar(req, vec).collect(), want)
 
 
-def test_lsh_recall_and_exact_similarities(spark, tables):
+def test_approximate_search_recall_and_exact_similarities(spark, tables):
     req = similarity.similarity_requests(tables.app_requests)
     vec = similarity.bio_vectors(tables.player_embeddings)
     exact = defaultdict(set)
     for r in similarity.exact_similar(req, vec).collect():
         exact[r["request_id"]].add(r["player_id"])
     approx = defaultdict(list)
-    for r in similarity.lsh_similar(req, vec).collect():
+    for r in similarity.approximate_similar(req, vec).collect():
         approx[r["request_id"]].append(r)
     vectors = {r["player_id"]: np.asarray(r["v"]) for r in vec.collect()}
     reqs = {r["request_id"]: (r["player_id"], r["k"]) for r in req.collect()}
@@ -91,6 +91,34 @@ def test_lsh_recall_and_exact_similarities(spark, tables):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
+@pytest.mark.parametrize("k", [1, 20, 200])
+def test_approximate_search_holds_its_recall_for_any_k(spark, tables, k):
+    vec = similarity.bio_vectors(tables.player_embeddings)
+    req = vec.select(F.xxhash64("player_id").alias("request_id"), "player_id", F.lit(k).alias("k"))
+    key = ("request_id", "player_id")
+    exact = similarity.exact_similar(req, vec).select(*key)
+    approx = similarity.approximate_similar(req, vec).select(*key)
+    assert exact.intersect(approx).count() >= 0.9 * exact.count()
+
+
+def test_probed_clusters_stop_once_enough_players_are_held():
+    rng = np.random.default_rng(1)
+    sizes, closeness = rng.integers(0, 50, 40), rng.random((30, 40))
+    mask = similarity.probed_clusters(closeness, sizes, np.full(30, 200))
+    held = (mask * sizes).sum(axis=1)
+    assert ((held >= 200) & (held < 250)).all()
+    for row, near in zip(mask, closeness):
+        assert near[row].min() > near[~row & (sizes > 0)].max()
+
+
+def test_approximate_search_with_equal_vectors_and_without_any(spark):
+    vec = spark.createDataFrame([(f"p{i}", [1.0, 2.0]) for i in range(20)], "player_id string, v array<double>")
+    req = spark.createDataFrame([(1, "p3", 4), (2, "nobody", 4)], "request_id long, player_id string, k int")
+    rows = similarity.approximate_similar(req, vec, block_rows=6).orderBy("rank").collect()
+    assert [(r["request_id"], r["player_id"]) for r in rows] == [(1, "p0"), (1, "p1"), (1, "p10"), (1, "p11")]
+    assert similarity.approximate_similar(req, vec.limit(0)).count() == 0
+
+
 def test_competition_rank_matches_definition(spark):
     # Scores with ties, a NULL and a heavy tie group.
     scores = [("p%02d" % i, float(s)) for i, s in enumerate([5, 5, 3, 9, 9, 9, 0, 100, 50, 50])]
