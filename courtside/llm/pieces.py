@@ -12,7 +12,7 @@ Null and empty texts have no ids and decode to an empty text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -25,7 +25,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 NONE = np.iinfo(np.int32).max
 # Texts are taken in parts of about so many characters, and so many distinct words are remembered, to bound a worker's memory.
 PART_CHARS = 1_000_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 class Pieces:
@@ -190,7 +190,7 @@ class Encoder:
         return ids, np.diff(ends, prepend=0)
 
 
-def _parts(texts: list[str]) -> Iterator[list[str]]:
+def _parts(texts: Iterable[str]) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -211,7 +211,7 @@ def with_ids(docs: DataFrame, model: str, text: str = "text", ids: str = "ids")
         encoder = Encoder(pieces)
         for batch in batches:
             values, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-            for part in _parts([value.as_py() or "" for value in batch]):
+            for part in _parts(value.as_py() or "" for value in batch):
                 for kept, new in zip((values, sizes), encoder.encode(part)):
                     kept.append(new)
             yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values)))

@@ -26,9 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.pieces import KNOWN_WORDS, Numbered, ranges
+from courtside.llm.pieces import Numbered, ranges
 
 BLOCK_IDS = 1_000_000
+KNOWN_WORDS = 400_000  # remembered by a worker
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 BLOCKS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("dictionary", pa.string()),
