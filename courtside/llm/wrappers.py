@@ -4,7 +4,8 @@ A page is a sequence of text slots, each named by the elements around it. Runs
 of the same slots fold into repeated groups, and the sequences of a host's pages
 are aligned one after another into one union-free expression, in which slots
 that some pages lack are optional. The wrapper says where the host keeps its
-main text; each page's slots are then read accordingly.
+main text; each page's slots are then read accordingly. A page with an article
+gives the text of the article, any other page all text that is not beside it.
 
 Only distinct sequences travel to be aligned, first in many parts per host and
 then part by part, so a host with a third of all pages is no burden. Null and
@@ -117,9 +118,14 @@ def parsed(text: str) -> Expression:
 
 
 def main_slots(wrapper: str) -> set[str]:
-    """Slots beside nothing else: those inside an article if the host has any, else all."""
-    paths = {path for group, _ in parsed(wrapper) for path in group if "!" not in path}
-    return {path for path in paths if "*" in path} or paths
+    """Slots that may hold main text: all that are not beside it."""
+    return {path for group, _ in parsed(wrapper) for path in group if "!" not in path}
+
+
+def main_text(page: str | None, known: set[str]) -> str:
+    """Text of the page's ``known`` slots: those inside an article if this page has any, else all."""
+    found = [(path, text) for path, text in slots(page) if path in known]
+    return "\n".join(text for _, text in [slot for slot in found if "*" in slot[0]] or found)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def with_main_text(pages: DataFrame, max_broadcast_hosts: int = 100_000) -> Data
             wrapper = wrapper.as_py() or ""
             if wrapper not in known:
                 known[wrapper] = main_slots(wrapper)
-            rows.append("\n".join(text for path, text in slots(page.as_py()) if path in known[wrapper]))
+            rows.append(main_text(page.as_py(), known[wrapper]))
         return pa.array(rows, pa.string())
 
     joined = pages.join(wrappers, host == F.col("__host"), "left").withColumn("main_text", read("html", "__wrapper"))

@@ -181,6 +181,13 @@ def test_main_text_of_pages(spark):
     assert got == {1: "T & t\na b c\nd e", 2: "T & t\na b c\nd e\nmore", 3: "", 4: "alone", 5: ""}
 
 
+@pytest.mark.parametrize("site", ["http://h/", None])
+def test_pages_with_and_without_an_article_share_a_host(spark, site):
+    rows = [(1, site, "<div>top</div><article><p>in it</article>"), (2, site, "<nav>menu</nav><div><p>plain</p>blocks</div>"), (3, site, "<main>m</main>")]
+    got = {r.page_id: r.main_text for r in wrappers.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "in it", 2: "plain\nblocks", 3: "m"}
+
+
 def test_repeats_fold_into_groups():
     item = lambda *paths: [((path,), "") for path in paths]
     assert wrappers.written(wrappers.fold(item(*"aaab"))) == "(a)+ (b)"
