@@ -8,8 +8,9 @@ neighbouring windows mostly share it and travel as one row. Equal stretches are
 folded inside each batch before the shuffle, so a passage that a third of all
 documents share sends one row per batch.
 
-Windows are compared by 40 bits of their hash among those with the same 64-bit
-phrase. Null text has no words. A document without an id is kept whole and
+Windows are equal if a 64-bit hash of all their words and that of what they are
+filed under, from a second family of hashes, both are.
+Null text has no words. A document without an id is kept whole and
 does not count as earlier. Rows with equal ids are one document: what repeats
 at a place in one of them is removed at that place in all.
 """
@@ -28,7 +29,6 @@ from pyspark.sql import functions as F
 PHRASE = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
-KEY_BYTES = 5
 PART_BYTES = 16_000_000
 
 
@@ -51,7 +51,10 @@ def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np.ndarray] | None:
-    """Runs of windows with the same phrase: document, first word, number of windows, phrase; and the hash of each window."""
+    """Runs of windows with the same phrase: document, first word, number of windows, phrase, and a check value over all words.
+
+    Also the hash of each window.
+    """
     words = [text.split() for text in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     if sizes.sum() < window:
@@ -60,7 +63,11 @@ def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np
     row = np.repeat(np.arange(len(words)), sizes)
     del words
     first = np.cumsum(sizes) - sizes
-    phrases, windows = _rolling(hashes, PHRASE), _rolling(hashes, window)
+    windows = _rolling(hashes, window)
+    hashes = (hashes ^ hashes >> np.uint64(29)) * MIX
+    hashes ^= hashes >> np.uint64(32)
+    phrases, second = _rolling(hashes, PHRASE), _rolling(hashes, window)
+    del hashes
     order = phrases * MIX
     order ^= order >> np.uint64(32)
     at = np.nonzero(row[: len(windows)] == row[window - 1 :])[0]
@@ -72,45 +79,50 @@ def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np
         lower = other < lowest
         lowest[lower], chosen[lower] = other[lower], at[lower] + k
     starts = np.nonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))[0]
+    count = np.diff(starts, append=len(at))
     return {
-        "doc": ids[row[at[starts]]], "start": at[starts] - first[row[at[starts]]], "count": np.diff(starts, append=len(at)),
-        "phrase": phrases[chosen[starts]], "windows": windows[at],
+        "doc": ids[row[at[starts]]], "start": at[starts] - first[row[at[starts]]], "count": count,
+        "phrase": phrases[chosen[starts]],
+        "check": second[at[starts]] * BASE + second[at[starts + count - 1]], "windows": windows[at],
     }
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
+    for batch in batches:
+        ids, texts, size = [], [], 0
+        for doc_id, text in zip(*(batch.column(k) for k in range(2))):
+            ids.append(doc_id.as_py())
+            texts.append(text.as_py() or b"")
+            size += len(texts[-1])
+            if size >= PART_BYTES:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+        if ids:
+            yield ids, texts
+
+
 def _file(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Rows for the shuffle. A stretch that a smaller document of the same part holds is settled here: all its windows repeat."""
-    def rows(ids: list[int], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for ids, texts in _parts(batches):
         found = _stretches(texts, np.array(ids, np.int64), window)
         if found is None:
-            return
+            continue
         doc, count, phrase = found["doc"], found["count"], found["phrase"]
         begin = np.cumsum(count) - count
         whole = (found["windows"][begin] * BASE + found["windows"][begin + count - 1]) * MIX + count.astype(np.uint64)
-        _, same = np.unique(whole, return_inverse=True)
-        lowest = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        _, one, same = np.unique(whole, return_index=True, return_inverse=True)
+        lowest = np.full(len(one), np.iinfo(np.int64).max)
         np.minimum.at(lowest, same, doc)
+        lowest[same[found["check"] != found["check"][one[same]]]] = np.iinfo(np.int64).max  # different words after all
         settled = doc > lowest[same]
-        keys = found["windows"].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES][np.repeat(~settled, count)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(np.where(settled, 0, count * KEY_BYTES))]).astype(np.int32)
+        keys = found["windows"][np.repeat(~settled, count)]
+        ends = np.concatenate([[0], np.cumsum(np.where(settled, 0, count * 8))]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             np.where(settled, doc.astype(np.uint64) * MIX, phrase).view(np.int64), doc, found["start"].astype(np.int32),
             np.where(settled, (1 << count) - 1, 0).astype(np.int32),
             pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
         ], ["phrase", "doc_id", "start", "repeated", "windows"])
 
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for doc_id, text in zip(*(batch.column(k) for k in range(2))):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py() or b"")
-            size += len(texts[-1])
-            if size >= PART_BYTES:
-                yield from rows(ids, texts)
-                ids, texts, size = [], [], 0
-        if ids:
-            yield from rows(ids, texts)
-
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Mark windows seen in a smaller document. Rows come by phrase and document; what the last phrase has seen is carried on."""
@@ -120,12 +132,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         phrase, doc, start, repeated = (batch.column(k).to_numpy() for k in range(4))
         packed = batch.column(4)
-        sizes = pc.binary_length(packed).to_numpy() // KEY_BYTES
-        data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-        keys = np.zeros((len(data), 8), np.uint8)
-        keys[:, :KEY_BYTES] = data
+        sizes = pc.binary_length(packed).to_numpy() // 8
         row = np.repeat(np.arange(len(doc)), sizes)
-        keys = keys.view(np.uint64).ravel() ^ (phrase.view(np.uint64)[row] * MIX)
+        keys = np.frombuffer(b"".join(packed.to_pylist()), np.uint64) ^ (phrase.view(np.uint64)[row] * MIX)
         if phrase[0] != last:
             seen, owner = seen[:0], owner[:0]
         distinct, first, back = np.unique(np.concatenate([seen, keys]), return_index=True, return_inverse=True)
@@ -143,11 +152,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([doc[hit], start[hit], marks[hit].astype(np.int32)], ["doc_id", "start", "repeated"])
 
 
+def filed_windows(docs: DataFrame, window: int = 13) -> DataFrame:
+    """Stretches of windows by the phrase under which they are compared."""
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    return known.mapInArrow(
+        lambda batches: _file(batches, window), "phrase long, doc_id long, start int, repeated int, windows binary")
+
+
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """(doc_id, places): each place is a word position and a bit mask of the windows from there on that repeat."""
-    filed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        lambda batches: _file(batches, window), "phrase long, doc_id long, start int, repeated int, windows binary")
-    marked = filed.repartition("phrase").sortWithinPartitions("phrase", "doc_id").mapInArrow(_compare, "doc_id long, start int, repeated int")
+    marked = filed_windows(docs, window).repartition("phrase").sortWithinPartitions("phrase", "doc_id").mapInArrow(_compare, "doc_id long, start int, repeated int")
     return marked.groupBy("doc_id").agg(F.collect_list(F.struct("start", "repeated")).alias("places"))
 
 

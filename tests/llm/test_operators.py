@@ -154,6 +154,14 @@ def test_passages_of_earlier_documents_go(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_windows_with_similar_hashes_differ(spark):
+    one, other = "w109741", "w536098"
+    assert (xxhash.xxh64_intdigest(one) ^ xxhash.xxh64_intdigest(other)) % 2**40 == 0
+    rows = [(2 * k + j, f"{' '.join(f'{k}-{n}' for n in range(12))} {last}") for k in range(20) for j, last in enumerate((one, other))]
+    got = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.agg(F.sum("n_removed")).first()[0] == 0
+
+
 @pytest.mark.parametrize("version", ["1", "2"])
 def test_archives_are_converted_and_read_back(spark, scratch, version):
     fields = " 200 - - 0 name" if version == "2" else ""
