@@ -8,8 +8,14 @@ neighbouring windows mostly share it and travel as one row. Equal stretches are
 folded inside each batch before the shuffle, so a passage that a third of all
 documents share sends one row per batch.
 
+A short line that many documents hold in different surroundings would gather all
+its windows in one place. Such common phrases are looked up beforehand, and their
+windows are filed one by one under a hash of the whole window. A sample of the
+documents is enough for that: it decides where windows meet, not which repeat.
+
 Windows are equal if a 64-bit hash of all their words and that of what they are
-filed under, from a second family of hashes, both are.
+filed under, from a second family of hashes, both are. Few windows share a phrase
+that is not common, so a chance match is not to be expected in any corpus.
 Null text has no words. A document without an id is kept whole and
 does not count as earlier. Rows with equal ids are one document: what repeats
 at a place in one of them is removed at that place in all.
@@ -30,6 +36,9 @@ PHRASE = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 PART_BYTES = 16_000_000
+SAMPLED = 16  # one document in so many is searched for common phrases
+COMMON = 64  # stretches of a phrase in the sample that make it common
+MOST_COMMON = 100_000
 
 
 def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -50,10 +59,10 @@ def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
     return done
 
 
-def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np.ndarray] | None:
+def _stretches(texts: list[bytes], ids: np.ndarray, window: int, common: np.ndarray) -> dict[str, np.ndarray] | None:
     """Runs of windows with the same phrase: document, first word, number of windows, phrase, and a check value over all words.
 
-    Also the hash of each window.
+    Also the hash of each window. Windows under a ``common`` phrase are runs of their own, with a hash of the window as phrase.
     """
     words = [text.split() for text in texts]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -79,14 +88,35 @@ def _stretches(texts: list[bytes], ids: np.ndarray, window: int) -> dict[str, np
         lower = other < lowest
         lowest[lower], chosen[lower] = other[lower], at[lower] + k
     starts = np.nonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))[0]
+    alone = np.isin(phrases[chosen[starts]], common)
+    if alone.any():
+        each = np.repeat(alone, np.diff(starts, append=len(at)))
+        single = each.copy()
+        each[starts] = True
+        starts = np.nonzero(each)[0]
+        alone = single[starts]
     count = np.diff(starts, append=len(at))
     return {
         "doc": ids[row[at[starts]]], "start": at[starts] - first[row[at[starts]]], "count": count,
-        "phrase": phrases[chosen[starts]],
+        "phrase": np.where(alone, second[at[starts]], phrases[chosen[starts]]),
         "check": second[at[starts]] * BASE + second[at[starts + count - 1]], "windows": windows[at],
     }
 
 
+def common_phrases(docs: DataFrame, window: int) -> np.ndarray:
+    """Hashes of the phrases under which the most windows would meet, from a sample of the documents (doc_id, text)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _parts(batches):
+            found = _stretches(texts, np.array(ids, np.int64), window, np.empty(0, np.uint64))
+            if found is not None:
+                phrases, counts = np.unique(found["phrase"], return_counts=True)
+                yield pa.RecordBatch.from_arrays([phrases.view(np.int64), counts], ["phrase", "n"])
+
+    counted = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).mapInArrow(count, "phrase long, n long")
+    often = counted.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
+    return np.array([row.phrase for row in often.orderBy(F.desc("n"), "phrase").limit(MOST_COMMON).collect()], np.int64).view(np.uint64)
+
+
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
     for batch in batches:
         ids, texts, size = [], [], 0
@@ -101,10 +131,10 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[
             yield ids, texts
 
 
-def _file(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _file(batches: Iterator[pa.RecordBatch], window: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows for the shuffle. A stretch that a smaller document of the same part holds is settled here: all its windows repeat."""
     for ids, texts in _parts(batches):
-        found = _stretches(texts, np.array(ids, np.int64), window)
+        found = _stretches(texts, np.array(ids, np.int64), window, common)
         if found is None:
             continue
         doc, count, phrase = found["doc"], found["count"], found["phrase"]
@@ -155,8 +185,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def filed_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """Stretches of windows by the phrase under which they are compared."""
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    common = common_phrases(known, window)
     return known.mapInArrow(
-        lambda batches: _file(batches, window), "phrase long, doc_id long, start int, repeated int, windows binary")
+        lambda batches: _file(batches, window, common), "phrase long, doc_id long, start int, repeated int, windows binary")
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:

@@ -154,6 +154,13 @@ def test_passages_of_earlier_documents_go(docs, empty):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_windows_of_a_common_phrase_are_compared_in_many_places(spark):
+    rng = random.Random(4)
+    rows = [(k, " ".join([*rng.choices(VOCABULARY, k=20), "all rights are reserved here", *rng.choices(VOCABULARY, k=20)])) for k in range(3_000)]
+    filed = passages.filed_windows(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert filed.where("repeated = 0").groupBy("phrase").count().agg(F.max("count")).first()[0] < 300
+
+
 def test_windows_with_similar_hashes_differ(spark):
     one, other = "w109741", "w536098"
     assert (xxhash.xxh64_intdigest(one) ^ xxhash.xxh64_intdigest(other)) % 2**40 == 0
