@@ -5,14 +5,19 @@ follows a word for a credential is judged by how many guesses an attacker who
 knows people's habits would need. The cheapest split of the value into common
 words, dates, repeats, keyboard walks and brute-force characters is found by
 dynamic programming; ``changeme2024`` is cheap and stays, a random key is not.
+Common words are those of a short list and those that the most documents hold, so
+"the password is required" names no secret. Values given to a credential do not
+count as words, however often they are copied.
 
-Null and empty text have no spans. Every row is scanned on its own.
+Null and empty text have no spans.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +29,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CONTEXT = re.compile(
-    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|client)[_-]?key)["']?\s{0,9}(?:[:=]|is\s)\s{0,9}["']?([^\s"']{6,})""",
+    r"""(?:(?<![A-Za-z\u00c0-\u024f])|(?<=[a-z])(?=[A-Z]))(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|client)[_-]?key)["']?\s{0,9}(?:[:=]|is\s)\s{0,9}["']?([^\s"']{6,})""",
     re.ASCII)
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 
@@ -41,7 +46,11 @@ LEET = str.maketrans("4@310$5!7", "aaeiossit")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0?[1-9]|1[0-2])(?:[-/.]?(?:0?[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+WORD = re.compile(r"[^\W\d_]+(?:[-'’][^\W\d_]+)*")
+LONGEST = 24
+MOST_WORDS = 100_000
+LEAST_DOCUMENTS = 3
+HELD_WORDS = 300_000
 _PLACE = {key: (column, row) for row, keys in enumerate(KEY_ROWS) for column, key in enumerate(keys)}
 
 
@@ -50,7 +59,36 @@ def _adjacent(a: str, b: str) -> bool:
     return p is not None and q is not None and a != b and abs(p[0] - q[0]) <= 1 and abs(p[1] - q[1]) <= 1
 
 
-def guess_cost(value: str) -> float:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, documents that hold it) of each part of the texts, without values that are given to credentials."""
+    counts: Counter[str] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        known = [(word, n) for word, n in counts.items() if 3 <= len(word) <= LONGEST and WORD.fullmatch(word)]
+        counts.clear()
+        return pa.RecordBatch.from_arrays([pa.array([w for w, _ in known], pa.string()), pa.array([n for _, n in known], pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for value in batch.column(0):
+            text = value.as_py() or ""
+            low = text.lower()
+            if any(hint in low for hint in CONTEXT_HINTS):
+                low = CONTEXT.sub(" ", ASSIGN.sub(" ", text)).lower()
+            counts.update({word.strip(".,;:!?()[]\"'") for word in set(low.split())})
+            if len(counts) > HELD_WORDS:
+                yield counted()
+    yield counted()
+
+
+def word_ranks(docs: DataFrame, text: str = "text") -> dict[str, int]:
+    """Rank of the words that the most documents hold, and of ``COMMON_WORDS``."""
+    counted = docs.select(text).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = counted.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(MOST_WORDS).select("word").collect()
+    ranks = {row.word: rank for rank, row in enumerate(rows, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANKS.items()}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` needs."""
     low = value.lower()
     if len(low) != len(value):  # some capitals have longer lower-case forms
@@ -69,9 +107,9 @@ def guess_cost(value: str) -> float:
             options.append(best[same] + 1.0 + math.log10(end - same))
         if end - walk >= 4:
             options.append(best[walk] + 2.0 + 0.3 * (end - walk))
-        for start in range(max(0, end - _LONGEST), end - 1):
+        for start in range(max(0, end - LONGEST), end - 1):
             part = low[start:end]
-            rank = _RANKS.get(part) or 2 * _RANKS.get(plain[start:end], 0)
+            rank = ranks.get(part) or 2 * ranks.get(plain[start:end], 0)
             if rank:
                 shouted = value[start:end] != part
                 options.append(best[start] + math.log10(2 * rank) + 0.3 * shouted)
@@ -81,7 +119,7 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def spans(text: str | None, min_cost: float = 8.0) -> list[tuple[int, int, int]]:
+def spans(text: str | None, min_cost: float = 8.0, ranks: dict[str, int] = _RANKS) -> list[tuple[int, int, int]]:
     """(start, end, position in ``KINDS``) of every secret, sorted. Offsets count code points, ends are exclusive."""
     text = text or ""
     found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -89,17 +127,18 @@ def spans(text: str | None, min_cost: float = 8.0) -> list[tuple[int, int, int]]
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     low = text.lower()
     if any(hint in low for hint in CONTEXT_HINTS):
-        found += [(m.start(1), m.end(1), 3) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= min_cost]
+        found += [(m.start(1), m.end(1), 3) for m in CONTEXT.finditer(text) if guess_cost(m[1], ranks) >= min_cost]
     return sorted(found)
 
 
 def with_secrets(docs: DataFrame, text: str = "text", min_cost: float = 8.0) -> DataFrame:
     """Add ``secrets``: an array of (kind, start, end) over the whole text, by start and kind."""
+    ranks = word_ranks(docs, text)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pa.Array) -> pa.Array:
-        rows = (spans(value.as_py(), min_cost) for value in texts)
+        rows = (spans(value.as_py(), min_cost, ranks) for value in texts)
         return pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in row] for row in rows], kind)
 
     return docs.withColumn("secrets", scan(text))

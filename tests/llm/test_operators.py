@@ -107,6 +107,17 @@ def test_secrets_are_found_and_masked(spark):
     assert text == {1: 'password: "[secret]" ok', 2: "[secret] and [secret]", 3: None, 4: "id [secret]", 5: "pwd: hello"}
 
 
+def test_ordinary_words_are_no_secrets(spark):
+    # Made-up sentences and credentials.
+    clean = ["The password is required.", "Your compass is pointing north", "a password is case-sensitive", "compass is Xq7vRpLw2"]
+    leaks = ["the password is Xq7!vR2#pL", "dbPassword is Xq7!vR2#pL", "my passphrase is qxvkzjwpgh"]
+    other = ["It is required, pointing to case-sensitive names"] * 3
+    docs = spark.createDataFrame(list(enumerate(clean + leaks * 4 + other)), "doc_id long, text string")
+    got = {row.doc_id: row.text for row in secrets.redact_secrets(docs).collect()}
+    assert [got[k] for k in range(len(clean))] == clean
+    assert all("[secret]" in got[len(clean) + k] for k in range(12))
+
+
 def test_guess_costs_rank_values():
     costs = [secrets.guess_cost(v) for v in ("password", "qwertyuiop", "summer2019", "Xq7!vR2#pL", "")]
     assert costs[4] == 0 and costs[0] < costs[2] < costs[3] and costs[1] < costs[3] == 10
