@@ -174,23 +174,36 @@ def components(spark: SparkSession, links: DataFrame, folder: str) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """One row per document: doc_id, fingerprint and component_id, the smallest document id in its group."""
+def _grouped(docs: DataFrame, keys: list[str], shingle: int, distance: int) -> DataFrame:
+    """The ``keys`` of every row, its fingerprint, the root of its group and component_id, the smallest document id in the group."""
     spark = docs.sparkSession
     folder = output_dir(spark, "simhash")
-    with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").write.parquet(f"{folder}/fingerprints")
-    printed = spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long").parquet(f"{folder}/fingerprints")
+    with_fingerprint(docs.select(*keys, "text"), shingle).select(*keys, "fingerprint").write.parquet(f"{folder}/fingerprints")
+    types = "".join(f"{key} {docs.schema[key].dataType.simpleString()}, " for key in keys)
+    printed = spark.read.schema(f"{types}fingerprint long").parquet(f"{folder}/fingerprints")
     firsts = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     roots = components(spark, fingerprint_links(firsts, distance), f"{folder}/components")
     rooted = firsts.join(roots, firsts.fingerprint == roots.node, "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return printed.join(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return printed.join(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row per document: doc_id, fingerprint and component_id, the smallest document id in its group."""
+    return _grouped(docs, ["doc_id"], shingle, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with the lowest document id of each group only. Rows with equal ids are one document and stay or go together."""
-    groups = near_duplicates(docs, shingle, distance)
-    extra = groups.where("doc_id <> component_id").select("doc_id")
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(extra.join(kept, "doc_id", "left_anti"), "doc_id", "left_anti")
+    """One row of each group of ``docs``: the one with the lowest document id, or any if none has an id.
+
+    Rows are written with a number first, so that those with equal ids or without one can be told apart.
+    """
+    spark = docs.sparkSession
+    folder = output_dir(spark, "numbered")
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
+    numbered = spark.read.schema(numbered.schema).parquet(folder)
+    groups = _grouped(numbered, ["doc_id", "__row"], shingle, distance)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "__row")).alias("first"))
+    extra = groups.select("__row").join(first.select("first.__row"), "__row", "left_anti")
+    return numbered.join(extra, "__row", "left_anti").select(docs.columns)

@@ -88,6 +88,12 @@ def test_simhash_groups_equal_brute_force(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, SHARED), (None, SHARED), (7, SHARED), (4, SHARED), (4, SHARED), (None, LONG), (None, LONG), (9, "a"), (9, "b c d")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(kept, key=lambda row: row.text) == sorted([(4, SHARED), (None, LONG), (9, "a"), (9, "b c d")], key=lambda row: row[1])
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 5])
 def test_close_fingerprints_meet_at_an_anchor(distance):
     a = np.random.default_rng(3).integers(0, 2**63, 300).astype(np.uint64)
