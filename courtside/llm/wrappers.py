@@ -39,6 +39,7 @@ ASIDE_LABEL = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|header|footer|cookies?|consent|notices?"
     r"|pop-?up|modal|comments?|replies|respond|share|social|related|newsletter|subscribe|login)(?:$|[-_ ])", re.IGNORECASE)
 MAIN = {"article", "main"}
+WHOLE = {"html", "body"}  # their labels describe the layout, such as "no-sidebar"
 LONGEST_GROUP = 4
 
 
@@ -69,7 +70,7 @@ def slots(page: str | None) -> Iterator[tuple[str, str]]:
                     open_tags.pop()
                 label = " ".join(next(filter(None, found), "") for found in LABEL.findall(attributes)) if attributes else ""
                 inside = any(tag in MAIN for tag, _ in open_tags)
-                beside = name in ASIDE or name == "header" and not inside or ASIDE_LABEL.search(label)
+                beside = name in ASIDE or name == "header" and not inside or name not in WHOLE and ASIDE_LABEL.search(label)
                 open_tags.append((name, name + "!" * bool(beside) + "*" * (name in MAIN)))
         elif name and name.lower() == "br":
             text.append(" ")

@@ -220,6 +220,11 @@ def test_pages_with_and_without_an_article_share_a_host(spark, site):
     assert got == {1: "in it", 2: "plain\nblocks", 3: "m"}
 
 
+def test_labels_of_the_whole_page_do_not_hide_it():
+    assert [path for path, _ in wrappers.slots("<html class='cookies'><body class='no-sidebar'><p>a</p><div class='sidebar'>b")] == [
+        "html/body/p", "html/body/div!"]
+
+
 def test_repeats_fold_into_groups():
     item = lambda *paths: [((path,), "") for path in paths]
     assert wrappers.written(wrappers.fold(item(*"aaab"))) == "(a)+ (b)"
