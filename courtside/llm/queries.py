@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, passages, pieces, quality_rules, secrets, simhash, token_store, toxicity, wrappers
+from courtside.llm import (
+    decontamination, language, passages, pieces, quality_rules, secrets, simhash, token_store, toxicity, vector_codes, wrappers)
 from courtside.session import output_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -92,3 +93,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page."""
     return wrappers.with_main_text(_table(spark, folder, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every vector with codebooks learned from all of them, and report how far the codes are off, also by label."""
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.train(vectors, "vec_id", "embedding")
+    path = output_dir(spark, "vector_codes")
+    vector_codes.with_codes(vectors, books, "embedding").select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error").write.parquet(path)
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256)
+    coded = spark.read.schema(f"vec_id long, label {vectors.schema['label'].dataType.simpleString()}, code string, error long").parquet(path)
+    return vector_codes.with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every document with a model that has not seen a quarter of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.with_language(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
