@@ -9,7 +9,10 @@ the sentence that looks worst so far. A document is as toxic as its worst
 sentence.
 
 Null and empty texts get the score of a text without any known insult. Words of
-more than ``LONGEST`` letters are unlike every landmark.
+more than ``LONGEST`` letters are read as overlapping pieces of ``PIECE``. Rows
+are judged one by one, so repeated rows get the same score; a column named
+``score`` is replaced. An empty table gives no rows, and without toxic training
+documents no text is toxic.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 SPREAD = re.compile(r"(?<!\S)(?:\w ){3,}\w(?!\S)")  # letters set apart by spaces
 SENTENCE = re.compile(r"[.!?]+(?=\s|$)|\n")
 INNER = re.compile(r"[\W_]+")
-LONGEST = 40
+LONGEST, PIECE = 40, 12
 ORDER, GAP = 3, 0.6
 SHARPNESS = 4
 REMEMBERED = 400_000
@@ -81,9 +84,17 @@ def plain(word: str) -> str:
     return INNER.sub("", word)
 
 
+def pieces(word: str) -> list[str]:
+    """The word itself, or overlapping pieces of a very long one."""
+    if len(word) <= LONGEST:
+        return [word]
+    word = plain(word)
+    return [word[k : k + PIECE] for k in range(0, max(len(word) - PIECE, 0) + 1, PIECE // 3)]
+
+
 def sentences(text: str | None) -> list[list[str]]:
     text = SPREAD.sub(lambda m: m[0].replace(" ", ""), (text or "").lower())
-    return [words for part in SENTENCE.split(text) if (words := part.split())]
+    return [[p for w in words for p in pieces(w)] for part in SENTENCE.split(text) if (words := part.split())]
 
 
 @dataclass
@@ -100,20 +111,21 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.offset, -30, 30)))
 
 
-def _typical_words(documents: list[list[list[str]]], toxic: np.ndarray, most: int) -> list[str]:
-    """Words that occur in many toxic and few clean documents. Words of a single copied text stay far behind the best."""
+def _typical_words(documents: list[list[list[str]]], toxic: np.ndarray, most: int, fewest: int = 5) -> list[str]:
+    """Words whose odds of being in a toxic document are surely above those of a clean one, the surest first.
+
+    The odds count less the fewer documents they rest on: 1.64 standard errors are taken off their logarithm.
+    """
     counts: dict[str, list[int]] = {}
     for doc, label in zip(documents, toxic):
         for word in {plain(w) for sentence in doc for w in sentence}:
             counts.setdefault(word, [0, 0])[int(label)] += 1
-    total = max(toxic.sum(), 1), max((~toxic).sum(), 1)
+    share = np.log((toxic.sum() + 1) / ((~toxic).sum() + 1))
     worth = {
-        word: bad * np.log((bad + 0.5) / total[0] / ((good + 0.5) / total[1]))
-        for word, (good, bad) in counts.items()
-        if ORDER <= len(word) <= LONGEST and bad >= max(3, 0.03 * total[0]) and bad / total[0] > 4 * good / total[1]
+        word: np.log((bad + 0.5) / (good + 0.5)) - share - 1.64 * np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
+        for word, (good, bad) in counts.items() if len(word) >= ORDER and bad >= fewest
     }
-    best = max(worth.values(), default=0)
-    return sorted((w for w in worth if worth[w] >= 0.2 * best), key=lambda w: (-worth[w], w))[:most]
+    return sorted((w for w in worth if worth[w] > 0), key=lambda w: (-worth[w], w))[:most]
 
 
 def _svm(rows: np.ndarray, labels: np.ndarray, cost: float = 10.0, steps: int = 400) -> np.ndarray:
@@ -140,7 +152,7 @@ def _boundary(highest: np.ndarray, toxic: np.ndarray) -> float:
     return float(np.sqrt(values[best] * values[min(best + 1, len(values) - 1)]))
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, max_landmarks: int = 32) -> Model:
+def fit(texts: list[str | None], toxic: np.ndarray, max_landmarks: int = 96) -> Model:
     documents = [sentences(text) for text in texts]
     landmarks = _typical_words(documents, toxic, max_landmarks)
     if not landmarks:

@@ -246,3 +246,21 @@ def test_toxicity_holds_on_unseen_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.score >= 0.5 for r in toxicity.with_toxicity(docs, model).collect()}
     assert got == {0: False, 1: True, 2: True, 3: False, 4: True, 5: False}
+
+
+def test_rare_insults_and_very_long_words_count(spark):
+    """A made-up tail of rare insults, and one written over and over without a blank."""
+    rng = random.Random(4)
+    benign = ["".join(rng.choices("aeinrstlo", k=rng.randint(2, 9))) for _ in range(400)]
+    insults = ["blockhead", "dimwit"] * 20 + ["muppet", "twerp"]
+    def document(bad: bool) -> str:
+        return " ".join(rng.choices(benign, k=40) + ([rng.choice(insults)] if bad else [])) + "."
+    labels = np.arange(1_600) % 4 == 0
+    model = toxicity.fit([document(bad) for bad in labels], labels)
+    assert {"muppet", "twerp"} <= set(model.landmarks)
+    rows = [("you muppet!", 1), ("you muppet!", 1), ("dimwit" * 20, 1), ("x" * 50_000, 0), (None, 0)]
+    docs = spark.createDataFrame(rows, "text string, toxic int").withColumn("score", F.lit("clash"))
+    got = toxicity.with_toxicity(docs, model).collect()
+    assert [int(r.score >= 0.5) for r in got] == [toxic for _, toxic in rows]
+    assert toxicity.with_toxicity(docs.limit(0), model).count() == 0
+    assert toxicity.fit([], np.zeros(0, bool)).landmarks == []
