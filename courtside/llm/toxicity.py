@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -62,21 +63,57 @@ def _letters(codes: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(np.where(codes > 0, np.uint64(1) << (codes % 64).astype(np.uint64), np.uint64(0)), axis=1)
 
 
+def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all subsequences of three letters in a word of ``length``, and their weights."""
+    places = np.array(list(combinations(range(length), ORDER))).T
+    return places, (GAP ** (places[-1] - places[0] + 1)).astype(np.float32)
+
+
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Sharpened, normalised kernel of every word with every landmark; 0 where a word lacks over a third of a landmark's letters."""
+    """Sharpened, normalised kernel of every word with every landmark; 0 where a word lacks over a third of a landmark's letters.
+
+    The landmarks' subsequences are few, so a word's are looked up in a table of them.
+    """
     result = np.zeros((len(words), len(landmarks)), np.float32)
     marks = _codes(landmarks)
     mark_letters, own = _letters(marks), shared_subsequences(marks, marks)
-    by_length = sorted((k for k, w in enumerate(words) if ORDER <= len(w) <= LONGEST), key=lambda k: len(words[k]))
-    for part in range(0, len(by_length), 4_096):
-        chosen = np.array(by_length[part : part + 4_096])
-        codes = _codes([words[k] for k in chosen])
-        common = np.bitwise_count(_letters(codes)[:, None] & mark_letters)
-        word, mark = np.nonzero(3 * common >= 2 * np.bitwise_count(mark_letters))
-        if len(word):
-            used, back = np.unique(word, return_inverse=True)
-            norm = shared_subsequences(codes[used], codes[used])[back] * own[mark]
-            result[chosen[word], mark] = (shared_subsequences(codes[word], marks[mark]) / np.sqrt(np.maximum(norm, 1e-12))) ** SHARPNESS
+    alphabet = np.unique(marks[marks > 0])
+    size = len(alphabet) + 1  # 0 is any letter that no landmark has
+
+    def numbered(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(alphabet, codes), len(alphabet) - 1)
+        letters = np.where(alphabet[at] == codes, at + 1, 0).astype(np.int32)
+        a, b, c = (letters[:, place] for place in places)
+        return np.where((a > 0) & (b > 0) & (c > 0), (a * size + b) * size + c, 0)
+
+    found = [(numbered(marks[k : k + 1], places)[0], weight) for k, word in enumerate(landmarks) for places, weight in [_subsequences(len(word))]]
+    # Entries of the table lie sorted by subsequence; ``entries`` has the place of the first one and their number.
+    marks_of = np.repeat(np.arange(len(landmarks)), [len(numbers) for numbers, _ in found])
+    subsequence, weights = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(subsequence, kind="stable")
+    marks_of, weights = marks_of[order], weights[order]
+    many = np.bincount(subsequence, minlength=size**ORDER)
+    first = many.cumsum() - many
+    many[0] = 0
+
+    lengths = np.array([len(word) for word in words])
+    for length in range(ORDER, min(LONGEST, lengths.max(initial=0)) + 1):
+        places, weight = _subsequences(length)
+        same = np.flatnonzero(lengths == length)
+        for start in range(0, len(same), step := max(400_000 // len(weight), 1)):
+            chosen = same[start : start + step]
+            codes = _codes([words[k] for k in chosen])
+            near = 3 * np.bitwise_count(_letters(codes)[:, None] & mark_letters) >= 2 * np.bitwise_count(mark_letters)
+            some = np.flatnonzero(near.any(axis=1))
+            numbers = numbered(codes[some], places)
+            word, place = np.nonzero(many[numbers])
+            numbers = numbers[word, place]
+            times = many[numbers]
+            entry = np.repeat(first[numbers] - times.cumsum() + times, times) + np.arange(times.sum())
+            cell = np.repeat(word * len(landmarks), times) + marks_of[entry]
+            shared = np.bincount(cell, np.repeat(weight[place], times) * weights[entry], len(some) * len(landmarks)).reshape(len(some), len(landmarks))
+            norm = np.sqrt(shared_subsequences(codes[some], codes[some])[:, None] * own)
+            result[chosen[some]] = np.where(near[some], shared / np.maximum(norm, 1e-6), 0) ** SHARPNESS
     return result
 
 
