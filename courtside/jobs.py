@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside import session
-from courtside.operators import analytics, embeddings, extract, ingest, marts, quality, records, similarity
+from courtside.operators import analytics, archetypes, embeddings, extract, history, ingest, marts, quality, records, similarity
 from courtside.plans import gold, maintenance
 from courtside.plans import ingest as ingest_plan
 from courtside.plans import quality as quality_plan
@@ -40,6 +40,11 @@ def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return ingest.fetch_outcomes(_t(spark, root).fetch_log)
 
 
+def retry_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl run and URL, the seconds from the first attempt of a request to the one that won."""
+    return ingest.retry_latency(_t(spark, root).fetch_log)
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Roster entries attempted, succeeded, not found and exhausted per crawl run."""
     t = _t(spark, root)
@@ -116,6 +121,11 @@ def season_rows(spark: SparkSession, root: str) -> DataFrame:
     return extract.season_rows(_t(spark, root).player_pages)
 
 
+def season_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every player season as a percentage of the league's level in its own year."""
+    return marts.season_index(marts.season_totals(extract.season_rows(_t(spark, root).player_pages)))
+
+
 def latest_pages(spark: SparkSession, root: str) -> DataFrame:
     """The latest landed page per URL with its number of versions."""
     return ingest.latest_pages(_t(spark, root).player_pages)
@@ -157,6 +167,15 @@ def change_apply(spark: SparkSession, root: str) -> DataFrame:
                                         session.output_dir(spark, "change_apply"))
 
 
+def player_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each player's record under the change feed, written as a history table."""
+    t = _t(spark, root)
+    versions = history.player_history(t.stored_players, t.player_changes)
+    path = session.output_dir(spark, "player_history")
+    versions.write.parquet(path)
+    return spark.read.schema(versions.schema).parquet(path)
+
+
 def bronze_json(spark: SparkSession, root: str) -> DataFrame:
     """Serialise stored records to bronze JSON Lines, then read the files back as ``(key, json)``."""
     t = _t(spark, root)
@@ -281,6 +300,15 @@ def similar_by_stats(spark: SparkSession, root: str) -> DataFrame:
                                     similarity.stat_vectors(wide, analytics.METRICS))
 
 
+def player_archetypes(spark: SparkSession, root: str) -> DataFrame:
+    """Players grouped into eight playing styles by their era-adjusted stat profiles."""
+    # Profiles are stored, so that every pass sees the same values.
+    vectors = similarity.stat_vectors(analytics.era_z_wide(_silver(spark, root)), analytics.METRICS)
+    path = session.output_dir(spark, "stat_profiles")
+    vectors.write.parquet(path)
+    return archetypes.player_archetypes(spark.read.schema(vectors.schema).parquet(path))
+
+
 def bio_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """A unit bio vector per roster entry, encoded from its latest page's text."""
     t = _t(spark, root)
@@ -316,6 +344,11 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
                                    t.official_awards, t.app_requests, t.player_embeddings)
 
 
+def orphan_repair(spark: SparkSession, root: str) -> DataFrame:
+    """For every orphaned key, the roster player it means, if only case, white space or a query string differs."""
+    return quality.orphan_repair(orphan_keys(spark, root), _t(spark, root).roster)
+
+
 def failure_store(spark: SparkSession, root: str) -> DataFrame:
     """Failing rows of all quality tests, written partitioned by test name."""
     t = _t(spark, root)

@@ -88,6 +88,26 @@ def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
     return with_page_text(outcomes, fetch_log) if with_html else outcomes
 
 
+def retry_latency(fetch_log: DataFrame) -> DataFrame:
+    """Per ``(run_id, url)`` with a winning attempt: the time from the first attempt of its request to the winner.
+
+    A url can be requested several times in a run, so the first attempt is the
+    latest one that does not come after the winner. Where the first attempt won,
+    it is its own answer; only the other urls are looked up in the log, so a page
+    polled very often is hardly ever among them.
+    """
+    won = fetch_outcomes(fetch_log, with_html=False).where(F.col("outcome") != "exhausted").select(
+        "run_id", "url", "outcome", "attempts", F.col("requested_at").alias("won_at"))
+    starts = fetch_log.where(F.col("attempt") == 1).select("run_id", "url", "requested_at").distinct()
+    retried = won.where(F.col("attempts") > 1)
+    first = retried.join(starts, ["run_id", "url"]).where(F.col("requested_at") <= F.col("won_at")).groupBy("run_id", "url").agg(
+        F.max("requested_at").alias("first_requested_at"))
+    at_once = won.where(F.col("attempts") == 1).withColumn("first_requested_at", F.col("won_at"))
+    both = at_once.unionByName(retried.join(first, ["run_id", "url"], "left"))
+    seconds = (F.unix_micros("won_at") - F.unix_micros("first_requested_at")) / 1_000_000
+    return both.select("run_id", "url", "outcome", "attempts", "first_requested_at", "won_at", seconds.alias("seconds"))
+
+
 def ingest_summary(roster: DataFrame, fetch_log: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Per crawl run: roster entries attempted, succeeded, not found and exhausted."""
     outcomes = outcomes if outcomes is not None else fetch_outcomes(fetch_log, with_html=False)
@@ -220,6 +240,15 @@ SELECT g.run_id, g.url,
 FROM grp g LEFT JOIN winner w ON g.run_id = w.run_id AND g.url = w.url
 """
 
+RETRY_LATENCY_SQL = f"""
+WITH o AS (SELECT * FROM ({FETCH_OUTCOMES_SQL}) WHERE outcome <> 'exhausted'),
+f AS (SELECT o.run_id, o.url, max(l.requested_at) AS first_requested_at FROM o JOIN fetch_log l
+      ON l.run_id = o.run_id AND l.url = o.url AND l.attempt = 1 AND l.requested_at <= o.requested_at GROUP BY ALL)
+SELECT o.run_id, o.url, o.outcome, o.attempts, f.first_requested_at, o.requested_at AS won_at,
+  (epoch_us(o.requested_at) - epoch_us(f.first_requested_at)) / 1000000 AS seconds
+FROM o LEFT JOIN f ON f.run_id = o.run_id AND f.url = o.url
+"""
+
 INGEST_SUMMARY_SQL = f"""
 WITH outcomes AS ({FETCH_OUTCOMES_SQL}),
 entries AS (SELECT DISTINCT {SITE_URL_SQL} AS url FROM roster WHERE player_id <> ''),

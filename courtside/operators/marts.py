@@ -62,6 +62,18 @@ def season_totals(seasons: DataFrame) -> DataFrame:
     )
 
 
+def season_index(totals: DataFrame) -> DataFrame:
+    """Season totals as a percentage of the league's level in the same year.
+
+    The league's level is the mean weighted by games. There is one row of levels
+    per calendar year, so they are broadcast.
+    """
+    rates = {"points": "points_per_game", "rebounds": "rebounds_per_game", "assists": "assists_per_game"}
+    league = totals.groupBy("season_year").agg(*[games_weighted(rate).alias(f"league_{name}") for name, rate in rates.items()])
+    index = [F.try_divide(100 * F.col(rate), F.col(f"league_{name}")).alias(f"{name}_index") for name, rate in rates.items()]
+    return totals.join(F.broadcast(league), "season_year").select("url", "season_year", "player_id", "games_played", *index)
+
+
 def star_schema(silver: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
     """Player and era dimensions, season and career facts, and the joined check view."""
     dim_player = silver.select("player_id", "name", "position", primary_position(F.col("position")).alias(

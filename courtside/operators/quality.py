@@ -134,6 +134,32 @@ def all_orphan_keys(roster, fetch_log, pages, stored, changes, official, request
     return out
 
 
+URL_CHECKS = ["fetch_log_url", "player_pages_url"]
+
+
+def plain_key(key: Column, is_url: Column) -> Column:
+    """``key`` lower-cased and without white space at its ends; of a url, only what comes before the first '?' or '#'."""
+    path = F.when(is_url, F.regexp_replace(key, r"(?s)[?#].*$", "")).otherwise(key)
+    return F.lower(F.regexp_replace(path, r"^\s+|\s+$", ""))
+
+
+def orphan_repair(orphans: DataFrame, roster: DataFrame) -> DataFrame:
+    """For every orphaned key, the roster player it means when only case, white space or a query string differs.
+
+    ``matches`` counts the players that fit; ``player_id`` is named only if there is exactly one.
+    """
+    players = roster.where(F.col("player_id") != "").select("player_id").distinct()
+    targets = players.select("player_id", F.explode(F.array(F.lit(True), F.lit(False))).alias("is_url"))
+    key = F.when(F.col("is_url"), page_url(F.col("player_id"))).otherwise(F.col("player_id"))
+    by_key = targets.groupBy("is_url", plain_key(key, F.col("is_url")).alias("plain")).agg(
+        F.count("*").alias("matches"), F.min("player_id").alias("player_id"))
+    keyed = orphans.withColumn("is_url", F.col("check_name").isin(URL_CHECKS))
+    keyed = keyed.withColumn("plain", plain_key(F.col("child_key"), F.col("is_url")))
+    return keyed.join(by_key, ["is_url", "plain"], "left").select(
+        "check_name", "child_key", "rows", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
+        F.when(F.col("matches") == 1, F.col("player_id")).alias("player_id"))
+
+
 def failure_rows(violations: DataFrame, reconciliation: DataFrame, orphans: DataFrame) -> DataFrame:
     """Every failing row of the quality tests in one schema ``(test_name, row_key, detail)``."""
     v = violations.select(
@@ -290,6 +316,19 @@ WHERE child_key IS NOT NULL
 GROUP BY check_name, child_key
 """
 
+ORPHAN_REPAIR_SQL = f"""
+WITH o AS (SELECT *, check_name LIKE '%url' AS u FROM ({ORPHAN_KEYS_SQL})),
+k AS (SELECT *, lower(regexp_replace(CASE WHEN u THEN regexp_extract(child_key, '^[^?#]*') ELSE child_key END,
+                                     '^\\s+|\\s+$', '', 'g')) AS plain FROM o),
+ids AS (SELECT DISTINCT player_id FROM roster WHERE player_id <> ''),
+t AS (SELECT player_id, false AS u, lower(trim(player_id)) AS plain FROM ids
+      UNION ALL SELECT player_id, true, lower('https://www.hoops-archive.example/players/' || substr(player_id, 1, 1)
+                                              || '/' || player_id || '.html') FROM ids)
+SELECT k.check_name, k.child_key, k.rows, count(t.player_id) AS matches,
+  CASE WHEN count(t.player_id) = 1 THEN min(t.player_id) END AS player_id
+FROM k LEFT JOIN t ON t.u = k.u AND t.plain = k.plain GROUP BY k.check_name, k.child_key, k.rows
+"""
+
 QUALITY_SCORECARD_SQL = f"""
 WITH ids AS (SELECT DISTINCT player_id FROM roster WHERE player_id <> ''),
 cov AS (SELECT count(*) AS roster_players,
