@@ -210,6 +210,14 @@ def career_leaderboard(spark: SparkSession, root: str) -> DataFrame:
                                        session.output_dir(spark, "career_leaderboard"))
 
 
+def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The leaderboard after every weekly crawl run, with each player's rank movement."""
+    t = _t(spark, root)
+    out = session.output_dir(spark, "weekly_refresh")
+    fresh = ingest_plan.crawl_ingest_job(spark, t.roster, t.fetch_log, f"{out}/ingest")
+    return gold.weekly_refresh_job(spark, fresh, t.fetch_log.select("run_id").distinct(), t.weight_scenarios, out)
+
+
 def report_extract(spark: SparkSession, root: str) -> DataFrame:
     """Flat BI table of scores and player facts, delivered as CSV and Parquet."""
     t = _t(spark, root)

@@ -18,14 +18,14 @@ from courtside.operators.marts import SILVER_PLAYERS_SQL, primary_position
 METRICS = schemas.METRICS
 
 
-def era_stats(silver: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
-    """Per era: mean, population standard deviation, minimum and maximum of every metric."""
+def era_stats(silver: DataFrame, metrics: list[str] = METRICS, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per era (of each ``within`` group): mean, population standard deviation, minimum and maximum of every metric."""
     aggs = []
     for m in metrics:
         x = F.col(m).cast("double")
         aggs += [F.avg(x).alias(f"{m}__mean"), F.stddev_pop(x).alias(f"{m}__sd"),
                  F.min(x).alias(f"{m}__min"), F.max(x).alias(f"{m}__max")]
-    return silver.where(F.col("era").isNotNull()).groupBy("era").agg(*aggs)
+    return silver.where(F.col("era").isNotNull()).groupBy(*within, "era").agg(*aggs)
 
 
 def z_expr(m: str) -> Column:
@@ -37,11 +37,15 @@ def z_expr(m: str) -> Column:
     )
 
 
-def era_z_wide(silver: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
-    """Silver players with ``<metric>`` values and ``z_<metric>`` z-scores side by side."""
-    stats = F.broadcast(era_stats(silver, metrics))
-    joined = silver.join(stats, "era", "left")
+def era_z_wide(silver: DataFrame, metrics: list[str] = METRICS, within: tuple[str, ...] = ()) -> DataFrame:
+    """Silver players with ``<metric>`` values and ``z_<metric>`` z-scores side by side.
+
+    ``within`` names columns that split the players into tables of their own, such as the weeks of a refresh.
+    """
+    stats = F.broadcast(era_stats(silver, metrics, within))
+    joined = silver.join(stats, [*within, "era"], "left")
     return joined.select(
+        *within,
         "player_id", "name", "era", "position",
         *[F.col(m).cast("double").alias(m) for m in metrics],
         *[z_expr(m).alias(f"z_{m}") for m in metrics],
@@ -78,22 +82,22 @@ def normalised_weights(weights: DataFrame, metrics: list[str] = METRICS) -> Data
     )
 
 
-def raw_scores(z_long: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(scenario, player_id, raw_score)``: weighted mean of the non-NULL z-scores."""
+def raw_scores(z_long: DataFrame, weights: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """``(scenario, player_id, raw_score)``, after any ``within`` columns: weighted mean of the non-NULL z-scores."""
     w = normalised_weights(weights)  # at most one row per scenario and metric
     present = z_long.where(F.col("z").isNotNull()).join(F.broadcast(w), "metric")
-    return present.groupBy("scenario", "player_id").agg(
+    return present.groupBy(*within, "scenario", "player_id").agg(
         (F.sum(F.col("weight") * F.col("z")) / F.sum("weight")).alias("raw_score")
     )
 
 
-def scaled_scores(raw: DataFrame) -> DataFrame:
-    """Min-max scale raw scores to 0..100 within each scenario; 50 when all tie."""
-    bounds = raw.groupBy("scenario").agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi"))
+def scaled_scores(raw: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Min-max scale raw scores to 0..100 within each scenario (of each ``within`` group); 50 when all tie."""
+    bounds = raw.groupBy(*within, "scenario").agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi"))
     score = F.when(F.col("hi") == F.col("lo"), F.lit(50.0)).otherwise(
         100.0 * (F.col("raw_score") - F.col("lo")) / (F.col("hi") - F.col("lo"))
     )
-    return raw.join(F.broadcast(bounds), "scenario").select("scenario", "player_id", "raw_score", score.alias("score"))
+    return raw.join(F.broadcast(bounds), [*within, "scenario"]).select(*within, "scenario", "player_id", "raw_score", score.alias("score"))
 
 
 def weighted_score(silver: DataFrame, weights: DataFrame, scenario: str = "baseline",
@@ -114,16 +118,6 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     return competition_rank(scores, "score", bucket=F.floor(F.col("score") * 10))
 
 
-def career_leaderboard(silver: DataFrame, weights: DataFrame, scenario: str = "baseline",
-                       z: DataFrame | None = None) -> DataFrame:
-    """Every scored player with name, era, raw and scaled score and competition rank."""
-    scores = weighted_score(silver, weights, scenario, z).where(F.col("score").isNotNull())
-    ranked = rank_scores(scores)
-    return ranked.join(silver.select("player_id", "name", "era"), "player_id").select(
-        "player_id", "name", "era", "raw_score", "score", "rank"
-    )
-
-
 def leaderboard(scores: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` players by score, then player_id; ties share a rank."""
     return top_k(scores, k, "score", "player_id").select("rank", "player_id", "score")

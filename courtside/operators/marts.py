@@ -16,8 +16,8 @@ def primary_position(position: Column) -> Column:
     return F.substring_index(position, " and ", 1)
 
 
-def silver_players(stored: DataFrame, era_width: int = ERA_WIDTH) -> DataFrame:
-    """Stored records with missing accolades set to 0 and the career span split.
+def silver_players(stored: DataFrame, era_width: int = ERA_WIDTH, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stored records with missing accolades set to 0 and the career span split; ``keep`` names further columns.
 
     ``first_year``, ``last_year`` (NULL while active), ``is_active`` and the
     debut ``era`` (``era_width * floor(first_year / era_width)``) are set only
@@ -34,6 +34,7 @@ def silver_players(stored: DataFrame, era_width: int = ERA_WIDTH) -> DataFrame:
         else:
             cols.append(F.col(f))
     return stored.select(
+        *keep,
         *cols,
         first.alias("first_year"),
         F.when(ok & (closing != "Present"), closing.cast("int")).alias("last_year"),
