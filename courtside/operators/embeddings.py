@@ -40,8 +40,7 @@ def page_bio_text(pages: DataFrame) -> DataFrame:
 def bio_embeddings(roster: DataFrame, pages: DataFrame, dim: int = DIM) -> DataFrame:
     """``(player_id, model, embedding)``: one unit vector per roster entry with a landed page."""
     entries = ingest.roster_entries(roster)
-    listed = pages.join(entries.select("url"), "url", "left_semi")
-    docs = entries.join(ingest.latest_per_url(page_bio_text(listed), "text"), "url").select("player_id", "text")
+    docs = entries.join(ingest.latest_per_url(page_bio_text(pages), "text"), "url").select("player_id", "text")
     tokens = docs.select(
         "player_id", F.explode(F.split(F.lower(html.decode_entities(F.col("text"))), r"[^\p{L}\p{N}]+")).alias("token")
     ).where(F.col("token") != "")

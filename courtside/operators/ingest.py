@@ -44,48 +44,57 @@ def roster_entries(roster: DataFrame, site: str = SITE) -> DataFrame:
     )
 
 
-def _once(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` without repeated copies of the same keys. Copies are dropped before the shuffle as well as after it."""
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
-
-
-def with_page_text(outcomes: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """``outcomes`` with the ``html`` that the winning fetch returned; NULL unless the outcome is ``ok``."""
-    text = fetch_log.where((F.col("status") < 400) & F.col("attempt").between(1, MAX_ATTEMPTS)).select("fetch_id", "html")
-    return outcomes.join(_once(text, "fetch_id"), "fetch_id", "left").select(*outcomes.columns, "html")
-
-
-def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
-    """One outcome per ``(run_id, url)`` by the crawler's retry rules.
+def fold_attempts(fetch_log: DataFrame) -> DataFrame:
+    """Per ``(run_id, url)``: the winning attempt ``w``, the greatest counted attempt and the number of good fetches.
 
     Only attempts 1 to 3 count. A row is terminal when its status is below 400
     or is 404 (a NULL status is a transport error). The winner is the terminal
     row with the smallest attempt, then earliest ``requested_at``, then
-    smallest ``fetch_id``: ``ok`` below 400, ``not_found`` for 404, and
-    ``exhausted`` without a terminal row. ``html`` is kept for ``ok`` only;
-    ``with_html=False`` leaves the column out and page text unread.
+    smallest ``fetch_id``.
     """
     counted = fetch_log.where(F.col("attempt").between(1, MAX_ATTEMPTS))
     terminal = (F.col("status") < 400) | (F.col("status") == 404)
     order = F.struct("attempt", "requested_at", "fetch_id", "status")
-    agg = counted.groupBy("run_id", "url").agg(
-        F.min(F.when(terminal, order)).alias("w"),
-        F.max("attempt").alias("max_attempt"),
-    )
-    outcome = (
-        F.when(F.col("w").isNull(), "exhausted").when(F.col("w.status") < 400, "ok").otherwise("not_found")
-    )
-    outcomes = agg.select(
-        "run_id",
-        "url",
-        outcome.alias("outcome"),
-        F.coalesce(F.col("w.attempt"), F.col("max_attempt")).alias("attempts"),
-        F.col("w.status").alias("status"),
-        F.col("w.fetch_id").alias("fetch_id"),
-        F.col("w.requested_at").alias("requested_at"),
+    return counted.groupBy("run_id", "url").agg(
+        F.min(F.when(terminal, order)).alias("w"), F.max("attempt").alias("max_attempt"), F.count_if(F.col("status") < 400).alias("fetches"))
+
+
+def merge_attempts(folds: DataFrame) -> DataFrame:
+    """Folds of several parts of a log as one."""
+    return folds.groupBy("run_id", "url").agg(
+        F.min("w").alias("w"), F.max("max_attempt").alias("max_attempt"), F.sum("fetches").alias("fetches"))
+
+
+def outcomes_of(folded: DataFrame) -> DataFrame:
+    """``ok`` for a winner below 400, ``not_found`` for 404, and ``exhausted`` without a terminal row."""
+    outcome = F.when(F.col("w").isNull(), "exhausted").when(F.col("w.status") < 400, "ok").otherwise("not_found")
+    return folded.select(
+        "run_id", "url", outcome.alias("outcome"), F.coalesce(F.col("w.attempt"), F.col("max_attempt")).alias("attempts"),
+        "w.status", "w.fetch_id", "w.requested_at", "fetches",
     )
-    return with_page_text(outcomes, fetch_log) if with_html else outcomes
+
+
+def with_page_text(outcomes: DataFrame, fetch_log: DataFrame, busiest: int = 1_000) -> DataFrame:
+    """``outcomes`` with the ``html`` that the winning fetch returned, NULL unless the outcome is ``ok``.
+
+    Nearly all good fetches are winners, except for a few pages that are fetched
+    again and again. The ``busiest`` of those are known from the outcomes'
+    ``fetches``; their other fetches are dropped where they lie, before any text moves.
+    """
+    busy = outcomes.where("outcome = 'ok' and fetches > 1").orderBy(F.desc("fetches")).limit(busiest).select(
+        "run_id", "url", F.col("fetch_id").alias("winner"))
+    good = fetch_log.where((F.col("status") < 400) & F.col("attempt").between(1, MAX_ATTEMPTS))
+    text = good.join(F.broadcast(busy), ["run_id", "url"], "left").where("winner is null or winner = fetch_id").select("fetch_id", "html")
+    return outcomes.drop("fetches").join(text, "fetch_id", "left").select(*outcomes.drop("fetches").columns, "html")
+
+
+def fetch_outcomes(fetch_log: DataFrame, with_html: bool = True) -> DataFrame:
+    """One outcome per ``(run_id, url)`` by the crawler's retry rules.
+
+    ``html`` is kept for ``ok`` only; ``with_html=False`` leaves the column out and page text unread.
+    """
+    outcomes = outcomes_of(fold_attempts(fetch_log))
+    return with_page_text(outcomes, fetch_log) if with_html else outcomes.drop("fetches")
 
 
 def retry_latency(fetch_log: DataFrame) -> DataFrame:
@@ -195,6 +204,12 @@ def latest_per_url(df: DataFrame, *payload: str) -> DataFrame:
     return df.groupBy("url").agg(w).select("url", "w.*")
 
 
+def _once(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without repeated copies of the same keys. Copies are dropped before the shuffle as well as after it."""
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest landed page per url, with the number of distinct page ids it had."""
     winners = latest_per_url(pages, "run_id", "landed_at")
@@ -208,13 +223,9 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def page_records(roster: DataFrame, pages: DataFrame) -> DataFrame:
     """19-field records from the latest page of every roster entry's URL.
 
-    Pages of players who are not on the roster are dropped first. Fields are
-    then extracted, and the latest version per url is chosen among the small
-    extracted rows.
+    Fields are extracted where the pages lie; only the small extracted rows are joined and compared.
     """
-    entries = roster_entries(roster)
-    listed = pages.join(entries.select("url"), "url", "left_semi")
-    return entries.join(extract.latest_typed(listed), "url").select(*schemas.RECORD_FIELDS)
+    return roster_entries(roster).join(extract.latest_typed(pages), "url").select(*schemas.RECORD_FIELDS)
 
 
 # Independent statements of some results in DuckDB SQL over the input tables,

@@ -1,250 +1,76 @@
 """Structured Streaming jobs over landing folders of Parquet files.
 
-Each job reads its source with an explicit schema, keeps its progress in a
-checkpoint folder (source offsets and commit log, plus Spark's state store
-where the job aggregates in the stream) and merges every micro-batch into a
-versioned, key-bucketed table (see ``snapshots``): a batch rewrites only the
-buckets its keys fall in. The batch's own merge input is persisted while the
-batch runs, because it is read twice (to find the buckets, then to merge). A stopped job restarts from its
-checkpoint: finished batches are not read again, and a batch that was cut
-short is replayed into the same version folder, so nothing is lost or applied
-twice. The jobs run with ``availableNow`` triggers, which consume everything
-that has landed in bounded batches and then stop.
+Each job reads its source with an explicit schema and folds every micro-batch to
+one small row per key: the deciding attempt, the last change, the newest page.
+The fold is written to ``<table>/batch=<id>``, so a batch writes its own rows
+only, and a batch that was cut short is written again to the same folder. Folding
+the rows of all batches once more gives the same result as folding the whole
+source at once, whatever order or lateness its rows have; that is how a table is
+read. Offsets are kept in a checkpoint folder, so a stopped job goes on where it
+was. Jobs run with ``availableNow`` triggers: they consume everything that has
+landed, in bounded batches, and stop.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside import schemas
-from courtside.operators import extract, ingest
-from courtside.operators.ingest import MAX_ATTEMPTS, status_class
-from courtside.streaming.snapshots import SnapshotTable
-
-
-def _run(stream: DataFrame, merge, checkpoint: str, output_mode: str = "append") -> None:
-    """Run ``merge`` for every batch available now, then stop."""
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
-# ---------------------------------------------------------------- fetch outcomes
-
-_OUTCOME_STATE = T.StructType(
-    [
-        T.StructField("run_id", T.IntegerType()),
-        T.StructField("url", T.StringType()),
-        T.StructField(
-            "w",
-            T.StructType(
-                [
-                    T.StructField("attempt", T.IntegerType()),
-                    T.StructField("requested_at", T.TimestampType()),
-                    T.StructField("fetch_id", T.LongType()),
-                    T.StructField("status", T.IntegerType()),
-                ]
-            ),
-        ),
-        T.StructField("max_attempt", T.IntegerType()),
-    ]
-)
-
-
-def _fold_attempts(rows: DataFrame) -> DataFrame:
-    counted = rows.where(F.col("attempt").between(1, MAX_ATTEMPTS))
-    terminal = (F.col("status") < 400) | (F.col("status") == 404)
-    order = F.struct("attempt", "requested_at", "fetch_id", "status")
-    return counted.groupBy("run_id", "url").agg(
-        F.min(F.when(terminal, order)).alias("w"), F.max("attempt").alias("max_attempt")
-    )
-
-
-def outcomes_from_state(state: DataFrame) -> DataFrame:
-    outcome = F.when(F.col("w").isNull(), "exhausted").when(F.col("w.status") < 400, "ok").otherwise("not_found")
-    return state.select(
-        "run_id", "url", outcome.alias("outcome"),
-        F.coalesce(F.col("w.attempt"), F.col("max_attempt")).alias("attempts"),
-        F.col("w.status").alias("status"), F.col("w.fetch_id").alias("fetch_id"),
-        F.col("w.requested_at").alias("requested_at"),
-    )
-
-
-def fetch_outcomes_stream(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1, buckets: int = 64,
-) -> DataFrame:
-    """Fetch outcomes maintained while crawl-log files land; returns the current outcome table.
-
-    The per-key fold (earliest terminal attempt, largest counted attempt) is
-    associative, so merging a batch into the previous version gives the same
-    result as folding the whole log, whatever order or lateness rows have.
-    The merged table holds no page text; it is looked up in the landed log.
-    """
-    table = SnapshotTable(spark, table_root, _OUTCOME_STATE, ["run_id", "url"], buckets)
-    stream = spark.readStream.schema(schemas.FETCH_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        part = _fold_attempts(batch).persist()
-        prev = table.latest(before=batch_id, buckets=table.touched(part))
-        table.write(_fold_union(prev, part), batch_id)
-        part.unpersist()
-
-    _run(stream, merge, checkpoint)
-    landed = spark.read.schema(schemas.FETCH_LOG).parquet(source)
-    return ingest.with_page_text(outcomes_from_state(table.latest()), landed)
+from courtside.operators import extract, ingest, records
 
 
-def _fold_union(prev: DataFrame, part: DataFrame) -> DataFrame:
-    both = prev.select("run_id", "url", "w", "max_attempt").unionByName(part.select("run_id", "url", "w", "max_attempt"))
-    return both.groupBy("run_id", "url").agg(F.min("w").alias("w"), F.max("max_attempt").alias("max_attempt"))
+def _folded(spark: SparkSession, source: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame], table: str,
+            checkpoint: str, max_files_per_trigger: int) -> DataFrame:
+    """Fold all that has landed in ``source`` since the last run into ``table``; returns the folds of all batches."""
+    empty = fold(spark.createDataFrame([], schema))
+    empty.write.mode("ignore").parquet(f"{table}/batch=-1")
 
+    def save(batch: DataFrame, batch_id: int) -> None:
+        fold(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-# ---------------------------------------------------------------- run status counts
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(empty.schema).parquet(table).select(empty.columns)
 
-_STATUS_STATE = T.StructType(
-    [
-        T.StructField("run_id", T.IntegerType()),
-        T.StructField("status_class", T.StringType()),
-        T.StructField("log_rows", T.LongType()),
-    ]
-)
 
+def fetch_outcomes_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Fetch outcomes kept while crawl-log files land. Page text is looked up in the landed log."""
+    folds = _folded(spark, source, schemas.FETCH_LOG, ingest.fold_attempts, table, checkpoint, max_files_per_trigger)
+    outcomes = ingest.outcomes_of(ingest.merge_attempts(folds))
+    return ingest.with_page_text(outcomes, spark.read.schema(schemas.FETCH_LOG).parquet(source))
 
-def run_status_stream(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1, buckets: int = 64,
-) -> DataFrame:
-    """Running counts of crawl attempts per run and status class, kept in Spark's state store.
 
-    No watermark is set, so a late row always counts in its own run; each
-    batch's updated counts replace the previous ones in the versioned table.
-    """
-    table = SnapshotTable(spark, table_root, _STATUS_STATE, ["run_id", "status_class"], buckets)
-    stream = (
-        spark.readStream.schema(schemas.FETCH_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-        .select("run_id", status_class(F.col("status")).alias("status_class"))
-        .groupBy("run_id", "status_class")
-        .agg(F.count("*").alias("log_rows"))
-    )
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.select("run_id", "status_class", "log_rows").persist()
-        prev = table.latest(before=batch_id, buckets=table.touched(updates))
-        kept = prev.join(updates.select("run_id", "status_class"), ["run_id", "status_class"], "left_anti")
-        table.write(kept.unionByName(updates), batch_id)
-        updates.unpersist()
+def run_status_stream(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Running counts of crawl attempts per run and status class; a late row counts in its own run."""
+    def count(log: DataFrame) -> DataFrame:
+        return log.groupBy("run_id", ingest.status_class(F.col("status")).alias("status_class")).agg(F.count("*").alias("log_rows"))
 
-    _run(stream, merge, checkpoint, output_mode="update")
-    return table.latest()
+    folds = _folded(spark, source, schemas.FETCH_LOG, count, table, checkpoint, max_files_per_trigger)
+    return folds.groupBy("run_id", "status_class").agg(F.sum("log_rows").alias("log_rows"))
 
 
-# ---------------------------------------------------------------- change feed
+def change_stream_apply(spark: SparkSession, stored: DataFrame, source: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int = 1) -> DataFrame:
+    """The record table ``stored`` with a change feed applied as it lands; the greatest seq per player decides.
 
-_CHANGE_STATE = T.StructType(
-    list(schemas.RECORD.fields)
-    + [T.StructField("seq", T.LongType()), T.StructField("deleted", T.BooleanType())]
-)
+    Deletes are kept like other changes, so an older change that arrives later cannot bring a player back.
+    """
+    folds = _folded(spark, source, schemas.PLAYER_CHANGES, records.latest_change, table, checkpoint, max_files_per_trigger)
+    return records.apply_changes(stored, folds)
 
 
-def change_stream_apply(
-    spark: SparkSession, stored: DataFrame, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1, buckets: int = 64,
-) -> DataFrame:
-    """Apply a change feed to the record table as it lands; the greatest seq per player decides.
+def incremental_refresh(spark: SparkSession, roster: DataFrame, stored: DataFrame, source: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int = 1) -> DataFrame:
+    """Records of newly landed pages upserted into ``stored``; the end state equals a batch rebuild.
 
-    Deleted players stay in the versioned table as tombstones carrying their
-    seq, so an older change that arrives later cannot bring them back.
-    """
-    fields = schemas.RECORD_FIELDS
-    table = SnapshotTable(spark, table_root, _CHANGE_STATE, ["player_id"], buckets)
-    table.write_base(stored.select(*fields, F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias("deleted")))
-    stream = spark.readStream.schema(schemas.PLAYER_CHANGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        source
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = (
-            batch.groupBy("player_id")
-            .agg(F.max(F.struct("seq", "op", "record")).alias("c"))
-            .select(
-                "player_id", *[F.col(f"c.record.{f}").alias(f) for f in fields[1:]],
-                F.col("c.seq").alias("seq"), (F.col("c.op") == "delete").alias("deleted"),
-            )
-        ).persist()
-        prev = table.latest(before=batch_id, buckets=table.touched(latest))
-        p = prev.alias("p")
-        n = latest.alias("n")
-        j = p.join(n, F.col("p.player_id") == F.col("n.player_id"), "full")
-        take_new = F.col("n.player_id").isNotNull() & (
-            F.col("p.player_id").isNull() | F.col("p.seq").isNull() | (F.col("n.seq") > F.col("p.seq"))
-        )
-        cols = [F.coalesce(F.col("p.player_id"), F.col("n.player_id")).alias("player_id")] + [
-            F.when(take_new, F.when(~F.col("n.deleted"), F.col(f"n.{f}"))).otherwise(F.col(f"p.{f}")).alias(f)
-            for f in fields[1:]
-        ] + [
-            F.when(take_new, F.col("n.seq")).otherwise(F.col("p.seq")).alias("seq"),
-            F.when(take_new, F.col("n.deleted")).otherwise(F.col("p.deleted")).alias("deleted"),
-        ]
-        table.write(j.select(*cols), batch_id)
-        latest.unpersist()
-
-    _run(stream, merge, checkpoint)
-    return table.latest().where(~F.col("deleted")).drop("deleted")
-
-
-# ---------------------------------------------------------------- landed pages
-
-_REFRESH_STATE = T.StructType(
-    list(schemas.RECORD.fields)
-    + [T.StructField("fetched_at", T.TimestampType()), T.StructField("page_id", T.LongType())]
-)
-
-
-def incremental_refresh(
-    spark: SparkSession, roster: DataFrame, stored: DataFrame, source: str, table_root: str, checkpoint: str,
-    max_files_per_trigger: int = 1, buckets: int = 64,
-) -> DataFrame:
-    """Extract newly landed pages and upsert their records; the end state equals a batch rebuild.
-
-    The newest page per player wins by ``(fetched_at, page_id)`` even when it
-    lands before an older one, because every version of the table keeps the
-    winning page's position.
+    The newest page per player wins by ``(fetched_at, page_id)``, even when it lands before an older one.
     """
-    fields = schemas.RECORD_FIELDS
-    table = SnapshotTable(spark, table_root, _REFRESH_STATE, ["player_id"], buckets)
-    table.write_base(stored.select(*fields, F.lit(None).cast("timestamp").alias("fetched_at"),
-                                   F.lit(None).cast("bigint").alias("page_id")))
-    entries = ingest.roster_entries(roster)
-    stream = spark.readStream.schema(schemas.PLAYER_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        source
-    )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        typed = extract.typed_fields(batch, "url", "fetched_at", "page_id")
-        newest = ingest.latest_per_url(typed, *schemas.EXTRACTED_FIELDS)
-        cand = entries.join(newest, "url").select(*fields, "fetched_at", "page_id").persist()
-        prev = table.latest(before=batch_id, buckets=table.touched(cand))
-        p = prev.alias("p")
-        n = cand.alias("n")
-        j = p.join(n, F.col("p.player_id") == F.col("n.player_id"), "full")
-        take_new = F.col("n.player_id").isNotNull() & (
-            F.col("p.player_id").isNull() | F.col("p.fetched_at").isNull()
-            | (F.struct(F.col("n.fetched_at"), F.col("n.page_id")) > F.struct(F.col("p.fetched_at"), F.col("p.page_id")))
-        )
-        cols = [F.coalesce(F.col("p.player_id"), F.col("n.player_id")).alias("player_id")] + [
-            F.when(take_new, F.col(f"n.{f}")).otherwise(F.col(f"p.{f}")).alias(f) for f in fields[1:] + ["fetched_at",
-                                                                                                           "page_id"]
-        ]
-        table.write(j.select(*cols), batch_id)
-        cand.unpersist()
-
-    _run(stream, merge, checkpoint)
-    return table.latest().drop("page_id")
+    folds = _folded(spark, source, schemas.PLAYER_PAGES, extract.latest_typed, table, checkpoint, max_files_per_trigger)
+    newest = ingest.latest_per_url(folds, *schemas.EXTRACTED_FIELDS)
+    fresh = ingest.roster_entries(roster).join(newest, "url").select(*schemas.RECORD_FIELDS, "fetched_at")
+    kept = stored.join(fresh.select("player_id"), "player_id", "left_anti").select(schemas.RECORD_FIELDS)
+    return fresh.unionByName(kept, allowMissingColumns=True)

@@ -314,3 +314,25 @@ def test_rule_violations_report_each_broken_rule(spark):
                    ("true_shooting_pct_range", "b", 0.2)]
     keys = spark.createDataFrame([("x", 0), ("y", 3), ("x", 0)], "player_id string, player_key bigint")
     assert quality.rule_violations(keys, quality.ROSTER_RULES, "roster").count() == 2
+
+
+def test_a_run_delivered_again_without_success_loses_its_records(spark, tables, tmp_path):
+    from courtside.plans.ingest import crawl_ingest_job
+
+    log = tables.fetch_log.where("run_id <= 2")
+    crawl_ingest_job(spark, tables.roster, log, str(tmp_path))
+    failed = log.where("run_id = 2").withColumns({"status": F.lit(503), "html": F.lit(None).cast("string")})
+    again = crawl_ingest_job(spark, tables.roster, failed, str(tmp_path))
+    assert {r.run_id for r in again.select("run_id").distinct().collect()} == {1}
+
+
+def test_text_of_losing_fetches_of_a_busy_page_stays_where_it_is(spark):
+    """Made-up log of one page fetched a hundred times in a run, and one fetched once."""
+    from courtside.operators import ingest
+
+    rows = [(k, 1, "busy" if k else "calm", 1, 200, None, f"page {k}") for k in range(100)]
+    log = spark.createDataFrame(rows, "fetch_id long, run_id int, url string, attempt int, status int, requested_at timestamp, html string")
+    outcomes = ingest.outcomes_of(ingest.fold_attempts(log))
+    assert {(r.url, r.fetch_id, r.html) for r in ingest.with_page_text(outcomes, log).collect()} == {("busy", 1, "page 1"), ("calm", 0, "page 0")}
+    plan = ingest.fetch_outcomes(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "winner" in plan

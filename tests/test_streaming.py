@@ -102,22 +102,19 @@ def test_incremental_refresh_equals_rebuild(spark, tables, tmp_path):
     assert not any(isinstance(v, float) and math.isnan(v) for row in g for v in row)
 
 
-def test_versions_rewrite_only_touched_buckets(spark, tmp_path):
-    from courtside.streaming.snapshots import SnapshotTable
-
-    schema = "player_id string, n bigint"
-    table = SnapshotTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, ["player_id"], 8)
-    rows = [(f"p{i:03d}", i) for i in range(200)]
-    table.write_base(spark.createDataFrame(rows, schema))
-    change = spark.createDataFrame([("p007", 70)], schema)
-    touched = table.touched(change)
-    assert len(touched) == 1
-    prev = table.latest(before=1, buckets=touched)
-    merged = prev.join(change, "player_id", "left_anti").unionByName(change)
-    table.write(merged, 1)
-    written = [p.name for p in (tmp_path / "t" / "batch=1").iterdir() if p.name.startswith("_bucket=")]
-    assert written == [f"_bucket={touched[0]}"]
-    now = {r["player_id"]: r["n"] for r in table.latest().collect()}
-    assert len(now) == 200 and now["p007"] == 70 and now["p008"] == 8
-    # Reading below the new version still gives the starting rows.
-    assert {r["player_id"]: r["n"] for r in table.latest(before=1).collect()}["p007"] == 7
+def test_a_batch_writes_its_own_rows_only(spark, tables, tmp_path):
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    _land(tables.player_changes.where("seq % 50 > 0"), "seq", src, 1)
+    streaming.change_stream_apply(spark, tables.stored_players, src, table, ckpt)
+    late = tables.player_changes.where("seq % 50 = 0")
+    _land(late, "seq", src, 1)
+    streaming.change_stream_apply(spark, tables.stored_players, src, table, ckpt)
+    written = spark.read.parquet(f"{table}/batch=1")
+    assert written.count() == late.select("player_id").distinct().count() > 0
+
+
+def test_an_empty_source_gives_the_stored_table(spark, tables, tmp_path):
+    src = str(tmp_path / "src")
+    tables.player_changes.limit(0).write.parquet(src)
+    got = streaming.change_stream_apply(spark, tables.stored_players, src, str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert _rows(got, schemas.RECORD_FIELDS) == _rows(tables.stored_players, schemas.RECORD_FIELDS)
