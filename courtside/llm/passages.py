@@ -13,8 +13,8 @@ its windows in one place. Such common phrases are looked up beforehand, and thei
 windows are filed one by one under a hash of the whole window. A sample of the
 documents is enough for that: it decides where windows meet, not which repeat.
 
-Windows are equal if a 64-bit hash of all their words and that of what they are
-filed under, from a second family of hashes, both are. Few windows share a phrase
+Windows are equal if a 56-bit hash of all their words and a 64-bit one of what they
+are filed under, from a second family of hashes, both are. Few windows share a phrase
 that is not common, so a chance match is not to be expected in any corpus.
 Null text has no words. A document without an id is kept whole and
 does not count as earlier. Rows with equal ids are one document: what repeats
@@ -29,12 +29,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PHRASE = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+KEY_BYTES = 7  # of a window's hash that are compared, beside the whole hash of what it is filed under
 PART_BYTES = 16_000_000
 SAMPLED = 16  # one document in so many is searched for common phrases
 COMMON = 64  # stretches of a phrase in the sample that make it common
@@ -145,12 +147,12 @@ def _file(batches: Iterator[pa.RecordBatch], window: int, common: np.ndarray) ->
         np.minimum.at(lowest, same, doc)
         lowest[same[found["check"] != found["check"][one[same]]]] = np.iinfo(np.int64).max  # different words after all
         settled = doc > lowest[same]
-        keys = found["windows"][np.repeat(~settled, count)]
-        ends = np.concatenate([[0], np.cumsum(np.where(settled, 0, count * 8))]).astype(np.int32)
+        keys = found["windows"][np.repeat(~settled, count)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        ends = np.concatenate([[0], np.cumsum(np.where(settled, 0, count * KEY_BYTES))]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             np.where(settled, doc.astype(np.uint64) * MIX, phrase).view(np.int64), doc, found["start"].astype(np.int32),
             np.where(settled, (1 << count) - 1, 0).astype(np.int32),
-            pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
+            pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(keys))]),
         ], ["phrase", "doc_id", "start", "repeated", "windows"])
 
 
@@ -162,9 +164,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         phrase, doc, start, repeated = (batch.column(k).to_numpy() for k in range(4))
         packed = batch.column(4)
-        sizes = pc.binary_length(packed).to_numpy() // 8
+        sizes = pc.binary_length(packed).to_numpy() // KEY_BYTES
         row = np.repeat(np.arange(len(doc)), sizes)
-        keys = np.frombuffer(b"".join(packed.to_pylist()), np.uint64) ^ (phrase.view(np.uint64)[row] * MIX)
+        keys = np.zeros((len(row), 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+        keys = keys.view("<u8").ravel() ^ (phrase.view(np.uint64)[row] * MIX)
         if phrase[0] != last:
             seen, owner = seen[:0], owner[:0]
         distinct, first, back = np.unique(np.concatenate([seen, keys]), return_index=True, return_inverse=True)
@@ -197,12 +201,25 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """Add ``n_words``, ``n_removed`` and ``kept_text`` (the remaining words, joined by spaces) to every document."""
+    """Add ``n_words``, ``n_removed`` and ``kept_text`` (the remaining words, joined by spaces) to every document.
+
+    Texts meet their repeats in a join, for which they are compressed.
+    """
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=3)
+        return pa.array([compressor.compress(text.as_py()) if text.is_valid else None for text in texts], pa.binary())
+
+    @F.arrow_udf("string")
+    def unpacked(texts: pa.Array) -> pa.Array:
+        opener = zstandard.ZstdDecompressor()
+        return pa.array([opener.decompress(text.as_py()).decode() if text.is_valid else None for text in texts], pa.string())
+
     @F.arrow_udf("struct<n_words: long, n_removed: long, kept_text: string>")
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        rows = []
+        rows, opener = [], zstandard.ZstdDecompressor()
         for text, where in zip(texts, places):
-            words = (text.as_py() or b"").split()
+            words = opener.decompress(text.as_py()).split() if text.is_valid else []
             keep = np.ones(len(words), bool)
             if where.is_valid:
                 for start, marks in zip(*(where.values.field(k).to_numpy() for k in range(2))):
@@ -213,7 +230,8 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
             rows.append({"n_words": len(keep), "n_removed": len(keep) - len(words), "kept_text": b" ".join(words).decode("utf-8", "replace")})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())]))
 
-    found = repeated_windows(docs, window).withColumnRenamed("doc_id", "__id")
-    joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left").withColumn("__cut", cut(F.col("text").cast("binary"), F.col("places")))
+    found = repeated_windows(docs, window).select(F.col("doc_id").alias("__id"), F.col("places").alias("__places"))
     own = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")]
-    return joined.select(*own, "__cut.*")
+    moved = docs.select(*(packed(F.col(c).cast("binary")).alias(c) if c == "text" else c for c in own))
+    joined = moved.join(found, F.col("doc_id") == F.col("__id"), "left").withColumn("__cut", cut("text", "__places"))
+    return joined.select(*(unpacked(c).alias(c) if c == "text" else c for c in own), "__cut.*")

@@ -23,13 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.session import output_dir
+
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 CONTEXT = re.compile(
-    r"""(?:(?<![A-Za-z\u00c0-\u024f])|(?<=[a-z])(?=[A-Z]))(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|client)[_-]?key)["']?\s{0,9}(?:[:=]|is\s)\s{0,9}["']?([^\s"']{6,})""",
+    r"""(?:(?<![A-Za-z\u00c0-\u024f])|(?<=[a-z])(?=[A-Z]))(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|client)[_-]?key)["']?\s*+(?:[:=]|is\s)\s*+["']?([^\s"']{6,})""",
     re.ASCII)
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 
@@ -48,6 +50,7 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0?[1-9]|1[0-2])(?:[-/.]?(?:0?[1-9]|
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 WORD = re.compile(r"[^\W\d_]+(?:[-'’][^\W\d_]+)*")
 LONGEST = 24
+LONGEST_GROUP = 8  # characters that are written over and over
 MOST_WORDS = 100_000
 LEAST_DOCUMENTS = 3
 HELD_WORDS = 300_000
@@ -80,11 +83,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def word_ranks(docs: DataFrame, text: str = "text") -> dict[str, int]:
-    """Rank of the words that the most documents hold, and of ``COMMON_WORDS``."""
+def word_ranks(docs: DataFrame, text: str = "text", most: int = MOST_WORDS) -> dict[str, int]:
+    """Rank of the words that the most documents hold, and of ``COMMON_WORDS``.
+
+    How many words are held by how many documents tells above which number at
+    most ``most`` words lie; only those leave the executors.
+    """
+    spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "words")
     counted = docs.select(text).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counted.where(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(MOST_WORDS).select("word").collect()
-    ranks = {row.word: rank for rank, row in enumerate(rows, 1)}
+    counted.where(F.col("n") >= LEAST_DOCUMENTS).write.parquet(folder)
+    words = spark.read.schema("word string, n long").parquet(folder)
+    # Steps of a 64th, so that there are few of them however large the numbers are.
+    step = F.floor(F.log2("n") * 64)
+    cut, held = None, 0
+    for row in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        cut = row["step"]
+    rows = words.where(step >= cut).select("word", "n").collect() if cut is not None else []
+    rows.sort(key=lambda row: (-row["n"], row["word"]))
+    ranks = {row["word"]: rank for rank, row in enumerate(rows, 1)}
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANKS.items()}
 
 
@@ -95,16 +114,18 @@ def guess_cost(value: str, ranks: dict[str, int] = _RANKS) -> float:
         low = value
     plain = low.translate(LEET)
     best = [0.0] + [math.inf] * len(value)
-    same = walk = 0  # starts of the repeat and of the keyboard walk that end here
+    walk = 0  # start of the keyboard walk that ends here
+    same = [0] * (LONGEST_GROUP + 1)  # starts of the repeats that end here, by length of the repeated group
     for end in range(1, len(value) + 1):
         last = end - 1
-        if last and low[last] != low[last - 1]:
-            same = last
         if last and not _adjacent(low[last - 1], low[last]):
             walk = last
         options = [best[last] + 1.0]  # one more character by brute force
-        if end - same >= 3:
-            options.append(best[same] + 1.0 + math.log10(end - same))
+        for size in range(1, min(LONGEST_GROUP, last) + 1):
+            if low[last] != low[last - size]:
+                same[size] = end - size
+            elif end - same[size] >= max(2 * size, 3):
+                options.append(best[same[size]] + size + math.log10((end - same[size]) / size))
         if end - walk >= 4:
             options.append(best[walk] + 2.0 + 0.3 * (end - walk))
         for start in range(max(0, end - LONGEST), end - 1):
@@ -131,8 +152,8 @@ def spans(text: str | None, min_cost: float = 8.0, ranks: dict[str, int] = _RANK
     return sorted(found)
 
 
-def with_secrets(docs: DataFrame, text: str = "text", min_cost: float = 8.0) -> DataFrame:
-    """Add ``secrets``: an array of (kind, start, end) over the whole text, by start and kind."""
+def with_secrets(docs: DataFrame, text: str = "text", min_cost: float = 8.0, name: str = "secrets") -> DataFrame:
+    """Add the column ``name``: an array of (kind, start, end) over the whole text, by start and kind."""
     ranks = word_ranks(docs, text)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -141,7 +162,7 @@ def with_secrets(docs: DataFrame, text: str = "text", min_cost: float = 8.0) ->
         rows = (spans(value.as_py(), min_cost, ranks) for value in texts)
         return pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in row] for row in rows], kind)
 
-    return docs.withColumn("secrets", scan(text))
+    return docs.withColumn(name, scan(text))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
@@ -157,4 +178,4 @@ def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets masked in ``text``. Documents without any are unchanged."""
-    return with_secrets(docs).withColumn("text", redacted(F.col("text"), F.col("secrets"))).drop("secrets")
+    return with_secrets(docs, name="__secrets").withColumn("text", redacted(F.col("text"), F.col("__secrets"))).drop("__secrets")

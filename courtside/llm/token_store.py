@@ -79,9 +79,10 @@ class _Encoder:
 
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, max_documents: int = 1_000, max_bytes: int = 65_536) -> bytes:
-    """A dictionary from the beginnings of at most ``max_documents`` documents, chosen by a hash of their id."""
+    """A dictionary from pieces of at most ``max_documents`` documents. Documents, and where in them a piece begins, are chosen by a hash."""
+    begin = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 20_000, F.lit(1)))
     chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.substring("text", 1, 20_000)).collect()
+    rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.substring("text", begin, F.lit(20_000))).collect()
     samples = _Encoder(definition, end_id)([row[0] or "" for row in rows])
     try:
         return zstandard.train_dictionary(max_bytes, samples).as_bytes()
@@ -138,8 +139,11 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> None
     ordered.mapInArrow(pack, DDL).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
-def read(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document: doc_id, start (ids of all documents before it) and its ids as little-endian 32-bit integers."""
+def read(spark: SparkSession, folder: str, only: list[int] | None = None) -> DataFrame:
+    """One row per document: doc_id, start (ids of all documents before it) and its ids as little-endian 32-bit integers.
+
+    With ``only``, the documents of these ids: their frames are found through the offset index, and no other is opened.
+    """
     blocks = spark.read.schema(DDL).parquet(f"{folder}/blocks")
     stored = {row["hash"]: bytes(row["content"]) for row in spark.read.parquet(f"{folder}/dictionary").collect()}
     # One row per written partition.
@@ -153,9 +157,12 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                 starts = row["start"] + np.cumsum([0, *row["sizes"]])[:-1]
                 data = memoryview(row["frames"])
                 opener, cuts = openers[row["dictionary"]], row["offsets"]
-                ids = [opener.decompress(data[a:b]) for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())],
+                at = [k for k, doc_id in enumerate(row["doc_ids"]) if only is None or doc_id in only]
+                ids = [opener.decompress(data[cuts[k] : cuts[k + 1]]) for k in at]
+                yield pa.RecordBatch.from_arrays([pa.array([row["doc_ids"][k] for k in at], pa.int64()), pa.array(starts[at], pa.int64()), pa.array(ids, pa.binary())],
                                                  ["doc_id", "start", "ids"])
 
+    if only is not None:
+        blocks = blocks.where(F.arrays_overlap("doc_ids", F.array(*map(F.lit, only)).cast("array<long>")))
     placed = blocks.join(F.broadcast(shards), "shard").select((F.col("base") + F.col("before")).alias("start"), "dictionary", "doc_ids", "sizes", "offsets", "frames")
     return placed.mapInArrow(unpack, "doc_id long, start long, ids binary")

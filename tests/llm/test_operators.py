@@ -127,6 +127,21 @@ def test_ordinary_words_are_no_secrets(spark):
 def test_guess_costs_rank_values():
     costs = [secrets.guess_cost(v) for v in ("password", "qwertyuiop", "summer2019", "Xq7!vR2#pL", "")]
     assert costs[4] == 0 and costs[0] < costs[2] < costs[3] and costs[1] < costs[3] == 10
+    assert secrets.guess_cost("zkvzkvzkvzkv") < 4 and secrets.guess_cost("zkvbxqpmj") > 8 and secrets.guess_cost("zzzzzzzz") < 2
+
+
+def test_secrets_stand_behind_any_number_of_blanks(spark):
+    """Made-up credentials; the input has a column of the result's name."""
+    rows = [(1, "password is" + " " * 40 + "x7!Kq9#zzP"), (2, "secret" + " " * 200_000), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("secrets", F.lit("kept"))
+    got = {row.doc_id: (row.text, row.secrets) for row in secrets.redact_secrets(docs).collect()}
+    assert got == {1: ("password is" + " " * 40 + "[secret]", "kept"), 2: (rows[1][1], "kept"), 3: (None, "kept")}
+
+
+def test_common_words_are_those_of_the_most_documents(spark):
+    texts = [" ".join(f"w{'abcdefgh'[j]}x" for j in range(8) if k % (j + 1) == 0) for k in range(600)]
+    ranks = secrets.word_ranks(spark.createDataFrame([(text,) for text in texts], "text string").repartition(5), most=5)
+    assert {word: rank for word, rank in ranks.items() if word.startswith("w") and word.endswith("x")} == {f"w{c}x": k for k, c in enumerate("abcde", 1)}
 
 
 def test_pieces_equal_the_library(docs, empty):
@@ -151,6 +166,8 @@ def test_token_store_round_trip(spark, docs, empty, scratch):
         ids = [*tokenizer.encode(TEXTS[row.doc_id] or "").ids, 2]
         assert (row.start, np.frombuffer(row.ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
+    some = {row.doc_id: (row.start, row.ids) for row in token_store.read(spark, f"{scratch}/store", [5, 9, 777]).collect()}
+    assert some == {row.doc_id: (row.start, row.ids) for row in token_store.read(spark, f"{scratch}/store").where("doc_id in (5, 9)").collect()}
     token_store.write(empty, f"{scratch}/none", path)
     assert token_store.read(spark, f"{scratch}/none").count() == 0
 
