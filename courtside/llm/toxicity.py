@@ -165,19 +165,22 @@ def _typical_words(documents: list[list[list[str]]], toxic: np.ndarray, most: in
     return sorted((w for w in worth if worth[w] > 0), key=lambda w: (-worth[w], w))[:most]
 
 
-def _svm(rows: np.ndarray, labels: np.ndarray, cost: float = 10.0, steps: int = 400) -> np.ndarray:
-    """Weights and bias of a linear machine with squared hinge loss, both classes weighing the same."""
+def _svm(rows: np.ndarray, labels: np.ndarray, cost: float = 10.0) -> np.ndarray:
+    """Weights and bias of a linear machine with squared hinge loss, both classes weighing the same.
+
+    Each step solves the machine for the rows that lie inside the margin, until these stay the same.
+    """
     rows = np.hstack([rows, np.ones((len(rows), 1))])
     sign = np.where(labels, 1.0, -1.0)
-    share = np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1))
-    weights, speed = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
-    rate = 1 / (1 + 2 * cost * (share * (rows**2).sum(axis=1)).sum())
-    for _ in range(steps):
-        ahead = weights + 0.9 * speed
-        slack = np.maximum(0, 1 - sign * (rows @ ahead))
-        gradient = np.append(ahead[:-1], 0) - 2 * cost * rows.T @ (share * sign * slack)
-        speed = 0.9 * speed - rate * gradient
-        weights = weights + speed
+    share = 2 * cost * np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1))
+    free = np.append(np.ones(rows.shape[1] - 1), 1e-6)  # the bias costs next to nothing
+    weights, inside = np.zeros(rows.shape[1]), np.ones(len(rows), bool)
+    for _ in range(50):
+        weighted = rows[inside] * share[inside, None]
+        weights = np.linalg.solve(np.diag(free) + weighted.T @ rows[inside], weighted.T @ sign[inside])
+        before, inside = inside, sign * (rows @ weights) < 1
+        if np.array_equal(before, inside) or not inside.any():
+            break
     return weights
 
 
