@@ -170,9 +170,9 @@ def _svm(rows: np.ndarray, labels: np.ndarray, cost: float = 10.0) -> np.ndarray
 
     Each step solves the machine for the rows that lie inside the margin, until these stay the same.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    sign = np.where(labels, 1.0, -1.0)
-    share = 2 * cost * np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1))
+    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
+    sign = np.where(labels, 1.0, -1.0).astype(rows.dtype)
+    share = 2 * cost * np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1)).astype(rows.dtype)
     free = np.append(np.ones(rows.shape[1] - 1), 1e-6)  # the bias costs next to nothing
     weights, inside = np.zeros(rows.shape[1]), np.ones(len(rows), bool)
     for _ in range(50):
@@ -199,7 +199,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, max_landmarks: int = 96) ->
         return Model([], np.zeros(0), 1.0, -3.0)
     values, vectors = np.linalg.eigh(similarities(landmarks, landmarks).astype(float))
     keep = values > 1e-3
-    nystroem = vectors[:, keep] / np.sqrt(values[keep])
+    nystroem = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
     distinct = list({w for doc in documents for s in doc for w in s})
     number = {word: k for k, word in enumerate(distinct)}
     near = similarities([plain(w) for w in distinct], landmarks)
