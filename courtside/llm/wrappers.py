@@ -3,19 +3,27 @@
 A page is a sequence of text slots, each named by the elements around it. Runs
 of the same slots fold into repeated groups, and the sequences of a host's pages
 are aligned one after another into one union-free expression, in which slots
-that some pages lack are optional. The wrapper says where the host keeps its
-main text; each page's slots are then read accordingly. A page with an article
-gives the text of the article, any other page all text that is not beside it.
-
-Only distinct sequences travel to be aligned, first in many parts per host and
-then part by part, so a host with a third of all pages is no burden. Null and
-empty pages have an empty text. Pages without a host share one wrapper.
+that some pages lack are optional. A slot outside every article whose text
+stands on nearly all of a host's pages is part of the template, and the wrapper
+keeps that text. Template text before the host's first varying slot or after its
+last one is a menu, notice or footer, whatever its tags and labels say, and is
+left out of the host's pages. Template text between varying slots, such as
+a heading that every recipe has, stays.
+
+A page gives the text of its articles, unless these are mere teasers beside a
+much longer text; any other page gives all text that is not beside it. A page
+that holds nothing but template text keeps it.
+
+Only distinct sequences travel to be aligned, in rounds of small groups, so
+a host with a third of all pages is no burden. Null and empty pages have an empty
+text. Pages without a host share one wrapper.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -29,7 +37,7 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*+>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|([^<]++|<)""",
     re.DOTALL | re.IGNORECASE)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LABEL = re.compile(r"""(?<![-\w:.])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul""".split())
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -39,8 +47,14 @@ ASIDE_LABEL = re.compile(
     r"(?:^|[-_ ])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|header|footer|cookies?|consent|notices?"
     r"|pop-?up|modal|comments?|replies|respond|share|social|related|newsletter|subscribe|login)(?:$|[-_ ])", re.IGNORECASE)
 MAIN = {"article", "main"}
-WHOLE = {"html", "body"}  # their labels describe the layout, such as "no-sidebar"
+# Labels of these say nothing about their text: those of html and body describe the layout ("no-sidebar"), those of headings name a link
+# target ("social-history"), and an article's own header holds its title.
+UNLABELLED = set("html body header h1 h2 h3 h4 h5 h6".split())
 LONGEST_GROUP = 4
+ALIGNED_AT_ONCE = 64  # sequences of a host that one task aligns in a round, on average
+TEMPLATE_PAGES = 3  # a text is template if it stands on at least so many different pages of a host
+TEMPLATE_SHARE = 0.8  # and on at least this share of them
+TEASER = 2  # articles count as teasers if the other text is more than so many times as long
 
 
 def slots(page: str | None) -> Iterator[tuple[str, str]]:
@@ -70,7 +84,7 @@ def slots(page: str | None) -> Iterator[tuple[str, str]]:
                     open_tags.pop()
                 label = " ".join(next(filter(None, found), "") for found in LABEL.findall(attributes)) if attributes else ""
                 inside = any(tag in MAIN for tag, _ in open_tags)
-                beside = name in ASIDE or name == "header" and not inside or name not in WHOLE and ASIDE_LABEL.search(label)
+                beside = name in ASIDE or name == "header" and not inside or name not in UNLABELLED and ASIDE_LABEL.search(label)
                 open_tags.append((name, name + "!" * bool(beside) + "*" * (name in MAIN)))
         elif name and name.lower() == "br":
             text.append(" ")
@@ -118,22 +132,47 @@ def parsed(text: str) -> Expression:
     return [(tuple(item[1 : item.rindex(")")].split(",")), item[item.rindex(")") + 1 :]) for item in text.split(" ") if item]
 
 
-def main_slots(wrapper: str) -> set[str]:
-    """Slots that may hold main text: all that are not beside it."""
-    return {path for group, _ in parsed(wrapper) for path in group if "!" not in path}
+def outlined(page: str | None) -> Iterator[tuple[str, str]]:
+    """(name, text) of every slot that is not beside the main text; names outside articles carry a checksum of the text: ``path=1a2b``."""
+    for path, text in slots(page):
+        if "!" not in path:
+            yield path if "*" in path else f"{path}={zlib.crc32(text.encode('utf-8', 'replace')):x}", text
+
+
+def marked(sequence: Expression, template: set[str]) -> Expression:
+    """The sequence with checksums at template slots only."""
+    return fold([(tuple(name if name in template else name.partition("=")[0] for name in group), marks) for group, marks in sequence])
 
 
-def main_text(page: str | None, known: set[str]) -> str:
-    """Text of the page's ``known`` slots: those inside an article if this page has any, else all."""
-    found = [(path, text) for path, text in slots(page) if path in known]
-    return "\n".join(text for _, text in [slot for slot in found if "*" in slot[0]] or found)
+def surroundings(wrapper: str) -> set[str]:
+    """Template slots before the wrapper's first varying slot outside articles, or after its last one."""
+    names = [name for group, _ in parsed(wrapper) for name in group if "*" not in name]
+    varying = [at for at, name in enumerate(names) if "=" not in name]
+    return set(names[: varying[0]] + names[varying[-1] + 1 :]) - set(names[varying[0] : varying[-1]]) if varying else set()
+
+
+def main_text(page: str | None, left_out: set[str]) -> str:
+    """Main text of a page, given the surroundings that its host's wrapper names."""
+    found = list(outlined(page))
+    inside = [text for name, text in found if "*" in name]
+    outside = [text for name, text in found if "*" not in name and name not in left_out]
+    length = lambda texts: sum(map(len, texts))
+    if inside and length(outside) <= TEASER * length(inside):
+        return "\n".join(inside)
+    return "\n".join(outside or [text for _, text in found])
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) from pages with the columns host and html."""
+    spark = pages.sparkSession
+
     @F.arrow_udf("string")
     def sequence(htmls: pa.Array) -> pa.Array:
-        return pa.array([written(fold([((path,), "") for path, _ in slots(page.as_py())])) for page in htmls], pa.string())
+        return pa.array([written(fold([((name,), "") for name, _ in outlined(page.as_py())])) for page in htmls], pa.string())
+
+    @F.arrow_udf("string")
+    def generalised(sequences: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([written(marked(parsed(s), set(t or ()))) for s, t in zip(sequences.to_pylist(), templates.to_pylist())], pa.string())
 
     @F.arrow_udf("string")
     def joined(lists: pa.Array) -> pa.Array:
@@ -145,24 +184,36 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             found.append(written(first))
         return pa.array(found, pa.string())
 
-    distinct = pages.select("host", sequence("html").alias("wrapper")).distinct()
-    parts = distinct.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).agg(F.collect_list("wrapper").alias("all"))
-    return parts.select("host", joined("all").alias("wrapper")).groupBy("host").agg(F.collect_list("wrapper").alias("all")).select(
-        "host", joined("all").alias("wrapper"))
-
-
-def with_main_text(pages: DataFrame, max_broadcast_hosts: int = 100_000) -> DataFrame:
-    """Add ``main_text`` to pages (url, html): blocks in page order, one per line.
-
-    Wrappers go to every executor while there are at most ``max_broadcast_hosts`` hosts; beyond that pages are joined by host.
-    """
+    # Copies of a page count once, so that a page copied many times doesn't look like a template.
+    folder = output_dir(spark, "page_outlines")
+    pages.select("host", sequence("html").alias("outline")).distinct().write.parquet(folder)
+    outlines = spark.read.schema("host string, outline string").parquet(folder)
+    open_pages = outlines.where(F.contains("outline", F.lit("=")))
+    names = F.array_distinct(F.regexp_extract_all("outline", F.lit(r"[^(), ]+=[0-9a-f]+"), F.lit(0)))
+    n_pages = open_pages.groupBy("host").agg(F.count("*").alias("n_pages"))
+    templates = (
+        open_pages.select("host", F.explode(names).alias("name")).groupBy("host", "name").count().where(F.col("count") >= TEMPLATE_PAGES)
+        .join(n_pages, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("n_pages"))
+        .groupBy("host").agg(F.collect_list("name").alias("template"))  # no longer than a page has slots, or little more
+    )
+    folder = output_dir(spark, "page_sequences")
+    outlines.join(templates, "host", "left").select("host", generalised("outline", "template").alias("wrapper")).distinct().write.parquet(folder)
+    wrappers = spark.read.schema("host string, wrapper string").parquet(folder)
+    groups = wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+    while groups > 1:
+        groups = -(-groups // ALIGNED_AT_ONCE)
+        wrappers = wrappers.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups))).agg(F.collect_list("wrapper").alias("all")).select(
+            "host", joined("all").alias("wrapper"))
+    return wrappers
+
+
+def with_main_text(pages: DataFrame) -> DataFrame:
+    """Add ``main_text`` to pages (url, html): blocks in page order, one per line."""
     spark: SparkSession = pages.sparkSession
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z]+://([^/:?#]*)", 1), F.lit(""))
     folder = output_dir(spark, "wrappers")
     host_wrappers(pages.select(host.alias("host"), "html")).write.parquet(folder)
     wrappers = spark.read.schema("host string, wrapper string").parquet(folder).withColumnsRenamed({"host": "__host", "wrapper": "__wrapper"})
-    if wrappers.count() <= max_broadcast_hosts:
-        wrappers = F.broadcast(wrappers)
 
     @F.arrow_udf("string")
     def read(htmls: pa.Array, found: pa.Array) -> pa.Array:
@@ -171,7 +222,7 @@ def with_main_text(pages: DataFrame, max_broadcast_hosts: int = 100_000) -> Data
         for page, wrapper in zip(htmls, found):
             wrapper = wrapper.as_py() or ""
             if wrapper not in known:
-                known[wrapper] = main_slots(wrapper)
+                known[wrapper] = surroundings(wrapper)
             rows.append(main_text(page.as_py(), known[wrapper]))
         return pa.array(rows, pa.string())
 

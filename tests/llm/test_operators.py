@@ -237,6 +237,35 @@ def test_pages_with_and_without_an_article_share_a_host(spark, site):
     assert got == {1: "in it", 2: "plain\nblocks", 3: "m"}
 
 
+def _main_texts(spark, pages):
+    rows = [(key, "http://h/", page) for key, page in enumerate(pages)]
+    got = wrappers.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.main_text for r in got.orderBy("page_id").collect()]
+
+
+def test_text_that_all_pages_of_a_host_share_is_left_out_at_the_edges(spark):
+    page = "<div class='x1'><ul><li>Home<li>News</ul></div><div class='x2'><h2>Story {0}</h2><h3>Steps</h3><p>text {0}</p></div><div class='x3'>(c) us</div>"
+    pages = [page.format(k) for k in range(150)] + [page.format(0)] * 300 + ["<article>own</article>", ""]
+    assert _main_texts(spark, pages) == [f"Story {k}\nSteps\ntext {k}" for k in [*range(150), *[0] * 300]] + ["own", ""]
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    assert _main_texts(spark, ["<p>a</p><p>b</p>"] * 5) == ["a\nb"] * 5
+
+
+def test_labels_that_do_not_mark_other_text(spark):
+    assert _main_texts(spark, [
+        "<article><header class='entry-header'><h1>Title</h1></header><p>a</p></article>",
+        "<div data-id='menu'><p>b</p></div>",
+        "<article><h2 id='social-history'>History</h2><p>c</p></article>",
+        "<div><p>A long text that is the page's own</p></div><article>teaser</article>",
+    ]) == ["Title\na", "b", "History\nc", "A long text that is the page's own"]
+
+
+def test_no_pages_have_no_texts(spark):
+    assert _main_texts(spark, []) == []
+
+
 def test_labels_of_the_whole_page_do_not_hide_it():
     assert [path for path, _ in wrappers.slots("<html class='cookies'><body class='no-sidebar'><p>a</p><div class='sidebar'>b")] == [
         "html/body/p", "html/body/div!"]
