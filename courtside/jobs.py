@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside import session
-from courtside.operators import analytics, archetypes, embeddings, extract, history, ingest, marts, quality, records, similarity
+from courtside.operators import analytics, archetypes, embeddings, extract, history, ingest, marts, quality, records, robustness, seasons, similarity
 from courtside.plans import gold, maintenance
 from courtside.plans import ingest as ingest_plan
 from courtside.plans import quality as quality_plan
@@ -27,6 +27,13 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(session.configure(spark), root)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result and read it back, so that it is computed once and every later step sees the same values."""
+    path = session.output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ roster and crawl
 
 
@@ -126,6 +133,18 @@ def season_index(spark: SparkSession, root: str) -> DataFrame:
     return marts.season_index(marts.season_totals(extract.season_rows(_t(spark, root).player_pages)))
 
 
+def greatest_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every player season in history, ranked by eight stats measured against its own year."""
+    totals = _stored(spark, seasons.full_season_totals(_t(spark, root).player_pages), "full_season_totals")
+    return seasons.greatest_seasons(_stored(spark, seasons.season_scores(totals), "season_scores"))
+
+
+def season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected points, rebounds and assists of every active player, for the coming season and the latest one."""
+    totals = marts.season_totals(extract.season_rows(_t(spark, root).player_pages))
+    return seasons.season_forecast(_stored(spark, totals, "season_totals"))
+
+
 def latest_pages(spark: SparkSession, root: str) -> DataFrame:
     """The latest landed page per URL with its number of versions."""
     return ingest.latest_pages(_t(spark, root).player_pages)
@@ -176,6 +195,12 @@ def player_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(versions.schema).parquet(path)
 
 
+def trusted_players(spark: SparkSession, root: str) -> DataFrame:
+    """One trusted record per player from official counts, archived pages and the record table."""
+    t = _t(spark, root)
+    return records.trusted_players(t.official_awards, ingest.page_records(t.roster, t.player_pages), t.stored_players, t.player_changes)
+
+
 def bronze_json(spark: SparkSession, root: str) -> DataFrame:
     """Serialise stored records to bronze JSON Lines, then read the files back as ``(key, json)``."""
     t = _t(spark, root)
@@ -262,6 +287,12 @@ def what_if(spark: SparkSession, root: str) -> DataFrame:
     return analytics.what_if(_silver(spark, root), _t(spark, root).weight_scenarios, 10)
 
 
+def rank_robustness(spark: SparkSession, root: str) -> DataFrame:
+    """Players who reach the top ten under some selection of the baseline metrics, and how often."""
+    profiles = _stored(spark, analytics.era_z_wide(_silver(spark, root)), "era_profiles")
+    return robustness.rank_robustness(profiles, _t(spark, root).weight_scenarios)
+
+
 def player_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per compare request and metric: both values and z-scores, difference and leader."""
     return analytics.player_comparison(_t(spark, root).app_requests, _silver(spark, root))

@@ -11,7 +11,7 @@ each regular expression runs once per page and later expressions reuse it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -192,13 +192,21 @@ def typed_stats(pages: DataFrame) -> DataFrame:
 SEASON_LABEL = r"^[0-9]{4}-[0-9]{2}$"
 
 
-def season_cells(sliced: DataFrame, *keep: str) -> DataFrame:
-    """Season rows of the per-game slice body, one output row per season row, numbered from 1."""
-    body_rows = html.rows_of(html.section(F.col("per_game_table"), "tbody"))
-    seasons = F.filter(
+def labelled_seasons(table: Column, name: Column | None = None) -> Column:
+    """Season rows of a table slice's body as ``(season, row)``; with a ``name``, also the row's number and the table's name."""
+    body_rows = html.rows_of(html.section(table, "tbody"))
+    labelled = F.filter(
         F.transform(body_rows, lambda r: F.struct(html.th_text(r, "season").alias("season"), r.alias("row"))),
         lambda s: s["season"].rlike(SEASON_LABEL),
     )
+    if name is None:
+        return labelled
+    return F.transform(labelled, lambda s, i: F.struct(s["season"].alias("season"), s["row"].alias("row"), (i + 1).alias("row_no"), name.alias("table")))
+
+
+def season_cells(sliced: DataFrame, *keep: str) -> DataFrame:
+    """Season rows of the per-game slice body, one output row per season row, numbered from 1."""
+    seasons = labelled_seasons(F.col("per_game_table"))
     # A NULL slice explodes to no rows. Filtering on the slice instead would be
     # pushed below the projection and run the slicing twice.
     exploded = sliced.select(*keep, F.posexplode(seasons).alias("pos", "s"))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from courtside import schemas
 from courtside.operators import extract, ingest, records
+from courtside.operators import requests as app
 
 
 def _folded(spark: SparkSession, source: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame], table: str,
@@ -74,3 +75,13 @@ def incremental_refresh(spark: SparkSession, roster: DataFrame, stored: DataFram
     fresh = ingest.roster_entries(roster).join(newest, "url").select(*schemas.RECORD_FIELDS, "fetched_at")
     kept = stored.join(fresh.select("player_id"), "player_id", "left_anti").select(schemas.RECORD_FIELDS)
     return fresh.unionByName(kept, allowMissingColumns=True)
+
+
+def trending_players(spark: SparkSession, roster: DataFrame, source: str, table: str, checkpoint: str,
+                     max_files_per_trigger: int = 1) -> DataFrame:
+    """Weekly requests per player while the app's requests land.
+
+    A late request can turn a later one into a re-send, so the few columns that tell them are kept of every request.
+    """
+    sent = _folded(spark, source, schemas.TABLES["app_requests"], app.requests_sent, table, checkpoint, max_files_per_trigger)
+    return app.trending_players(sent, roster)
