@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ from courtside.llm.pieces import Numbered, ranges
 
 BLOCK_IDS = 1_000_000
 KNOWN_WORDS = 400_000  # remembered by a worker
+WORDS_AT_ONCE = 500  # new words that the library encodes as one string
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 BLOCKS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()), ("dictionary", pa.string()),
@@ -39,11 +41,18 @@ DDL = ("shard int, block int, before long, n_ids long, dictionary string, doc_id
        "offsets array<long>, frames binary")
 
 
+def _open_ended(words: pa.Array) -> np.ndarray:
+    """Which words are empty or have white space at an end."""
+    trimmed = pc.utf8_trim_whitespace(words)
+    return pc.or_(pc.not_equal(trimmed, words), pc.equal(pc.binary_length(words), 0)).to_numpy(zero_copy_only=False)
+
+
 class _Encoder:
     """Turns texts into serialised ids (little-endian, 32 bits), each with the end id.
 
     A byte-level tokenizer never joins characters across a single space between
-    two words, so each distinct word goes through the library once.
+    two words, so each distinct word goes through the library once. New words are
+    joined by spaces for this, and their ids are cut where a token begins with one.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -51,6 +60,9 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_str(definition), np.array([end_id], "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that begin with a space
+        self.opens[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -60,21 +72,60 @@ class _Encoder:
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, each with a space before it, and remember their ids."""
+        given = pa.array(words, pa.large_string())
+        plain = ~_open_ended(given) & ~pc.match_substring(given, " ").to_numpy(zero_copy_only=False)
+        sizes, found = np.zeros(len(words), np.int64), []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part, numbers = words[start : start + WORDS_AT_ONCE], None
+            if plain[start : start + WORDS_AT_ONCE].all():
+                numbers = np.array(self._encode([" " + " ".join(part)])[0], "<u4")
+                begins = np.flatnonzero(self.opens[numbers])
+            if numbers is None or len(begins) != len(part):
+                each = self._encode([" " + word for word in part])
+                numbers = np.fromiter(chain.from_iterable(each), "<u4")
+                begins = np.cumsum([0, *map(len, each)])[:-1]
+            sizes[start : start + WORDS_AT_ONCE] = np.diff(begins, append=len(numbers))
+            found.append(numbers)
+        self.ids, self.sizes = np.concatenate([self.ids, *found]), np.concatenate([self.sizes, sizes])
+
+    def _words(self, texts: list[str]) -> list[tuple[str, np.ndarray]]:
+        """The first word of each text and the numbers of the others."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        pieces, ends = split.values.dictionary_encode(), split.offsets.to_numpy()
+        at, distinct = pieces.indices.to_numpy(), pieces.dictionary
+        # A blank next to other white space doesn't part words. Texts with such blanks are split by the exact rule.
+        odd = _open_ended(distinct)[at]
+        exact = [odd[a:b].any() for a, b in zip(ends, ends[1:])]
+        used = np.zeros(len(distinct), bool)
+        for a, b, other in zip(ends, ends[1:], exact):
+            if not other:
+                used[at[a + 1 : b]] = True
+        numbers = np.zeros(len(distinct), np.int64)
+        chosen = np.flatnonzero(used)
+        numbers[chosen] = np.fromiter(map(self.known.__getitem__, distinct.take(pa.array(chosen)).to_pylist()), np.int64, len(chosen))
+        found = []
+        for text, a, b, other in zip(texts, ends, ends[1:], exact):
+            if other:
+                first, *rest = SINGLE_SPACE.split(text)
+                found.append((first, np.fromiter(map(self.known.__getitem__, rest), np.int64, len(rest))))
+            else:
+                found.append((distinct[at[a]].as_py(), numbers[at[a + 1 : b]]))
+        return found
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         before = len(self.known)
-        rest = [SINGLE_SPACE.split(text) for text in texts]
-        firsts = self._encode([words[0] for words in rest])  # without a space before it
-        at = [np.fromiter(map(self.known.__getitem__, islice(words, 1, None)), np.int64, len(words) - 1) for words in rest]
+        found = self._words(texts)
+        firsts = self._encode([first for first, _ in found])  # without a space before it
         if len(self.known) > before:
-            new = self._encode([" " + word for word in islice(self.known, before, None)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), "<u4")])
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, new), np.int64, len(new))])
+            self._learn(list(islice(self.known, before, None)))
         starts = np.cumsum(self.sizes) - self.sizes
         return [
             np.concatenate([np.array(first, "<u4"), self.ids[ranges(starts[words], self.sizes[words])], self.end]).tobytes()
-            for first, words in zip(firsts, at)
+            for first, (_, words) in zip(firsts, found)
         ]
 
 
