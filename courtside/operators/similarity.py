@@ -1,29 +1,31 @@
 """Cosine top-k search for similar players.
 
-Exact search is a blocked matrix product. Query players and candidate players
-are hashed into ``QB`` and ``CB`` blocks; every query block meets every
-candidate block in one co-grouped task, which multiplies the two blocks with
-numpy and keeps only each query's best ``k``. So no pair is ever emitted as a
-row: a query contributes ``k`` rows per candidate block, and the tasks' work
-is spread evenly whatever the key skew, because requests are first reduced to
-distinct query players (a player asked about by a tenth of all requests is
-computed once).
-
-The approximate search gathers players around pivots and compares a query only
-with the clusters closest to it; crowded clusters are split so that no group
-outgrows a block.
+Query players and candidate players are dealt into blocks by a hash of their
+id, and every query block meets every candidate block in one task. The task
+holds its queries and their best candidates so far, and reads the candidates
+as a stream: numpy multiplies them batch by batch in single precision, and only
+pairs that can still be among a query's best are computed exactly. There are
+few candidate blocks, so few copies of a query and few partial results are
+shuffled; query blocks are added only when one would outgrow a task. Requests
+are first reduced to distinct query players (a player asked about by a tenth of
+all requests is computed once).
+
+The approximate search works the same way, but gathers players around pivots
+and compares a query only with the clusters closest to it.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # The pandas functions below run in Python workers; pickling this module's
@@ -31,15 +33,11 @@ from pyspark import cloudpickle
 # installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 4096
-
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("query_id", T.StringType()),
-        T.StructField("player_id", T.StringType()),
-        T.StructField("similarity", T.DoubleType()),
-    ]
-)
+BLOCK_ROWS = 65_536  # queries that one task holds at most, on average
+QUERY_BLOCKS, CANDIDATE_BLOCKS = 12, 4
+PIVOTS = 128  # at most
+PRODUCT = 2_000_000  # pairs multiplied at once
+WAITING, HELD = 500_000, 2_000_000  # pairs kept until the best are chosen again, and best pairs kept
 
 
 def usable_vectors(df: DataFrame, vec: str, dim: int | None = None) -> DataFrame:
@@ -55,47 +53,109 @@ def _block_of(col: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(blocks)).cast("int")
 
 
-def _top_pairs(kmax_col: str = "kmax"):
-    """Pandas function for one co-group: best ``kmax`` candidates per query, self excluded."""
-
-    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return _pairs_frame([], [], [])
-        qa = np.vstack(q["v"].to_numpy()).astype(np.float64)
-        ca = np.vstack(c["v"].to_numpy()).astype(np.float64)
-        dots = qa @ ca.T
-        sims = dots / np.outer(np.sqrt((qa * qa).sum(axis=1)), np.sqrt((ca * ca).sum(axis=1)))
-        qids = q["query_id"].to_numpy()
-        cids = c["player_id"].to_numpy().astype(str)
-        out_q, out_c, out_s = [], [], []
-        for i, qid in enumerate(qids):
-            row = sims[i].copy()
-            row[cids == qid] = -np.inf
-            k = int(min(q[kmax_col].iat[i], len(cids)))
-            if k <= 0:
-                continue
-            # Ties with the k-th best are cut by player_id, as in the final ranking.
-            if k < len(row):
-                kth = np.partition(row, len(row) - k)[len(row) - k]
-                idx = np.nonzero(row >= kth)[0]
-            else:
-                idx = np.arange(len(row))
-            idx = idx[np.isfinite(row[idx])]
-            idx = idx[np.lexsort((cids[idx], -row[idx]))[:k]]
-            out_q.extend([qid] * len(idx))
-            out_c.extend(cids[idx].tolist())
-            out_s.extend(row[idx].tolist())
-        return _pairs_frame(out_q, out_c, out_s)
-
-    return run
-
-
-def _pairs_frame(q: list, c: list, s: list) -> pd.DataFrame:
-    return pd.DataFrame({
-        "query_id": pd.Series(q, dtype="object"),
-        "player_id": pd.Series(c, dtype="object"),
-        "similarity": pd.Series(s, dtype="float64"),
-    })
+def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as rows, and their lengths."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    return rows, np.sqrt((rows * rows).sum(axis=1))
+
+
+class Closest:
+    """The best ``k`` candidates of each query among those met so far, the query itself excluded.
+
+    ``visits`` says which clusters of candidates a query is compared with; without it, all are.
+    """
+
+    def __init__(self, queries: pa.Table, visits: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
+        queries = queries.sort_by("k").combine_chunks()  # queries with equal k are multiplied together
+        self.ids, self.k = queries["id"].combine_chunks(), queries["k"].to_numpy()
+        self.v, self.length = _matrix(queries["v"].combine_chunks())
+        self.unit = (self.v / self.length[:, None]).astype(np.float32)
+        self.slack = np.float32((self.v.shape[1] + 4) * np.finfo(np.float32).eps)  # error of a product in single precision
+        self.least = np.full(len(self.k), -np.inf, np.float32)  # what a candidate must reach
+        self.visits = visits and np.vstack([visits(self.v[i : i + 4096], self.k[i : i + 4096]) for i in range(0, len(self.k), 4096)])
+        self.best, self.found, self.waiting = None, [], 0
+
+    def meet(self, ids: pa.Array, vectors: pa.ListArray, cluster: int = 0) -> Iterator[pa.RecordBatch]:
+        """Compare a batch of candidates of one cluster. Yields pairs early where queries ask for more than a task can hold."""
+        v, length = _matrix(vectors)
+        unit = np.ascontiguousarray((v / length[:, None]).astype(np.float32).T)
+        among = np.arange(len(self.k)) if self.visits is None else np.flatnonzero(self.visits[:, cluster])
+        step = max(1, PRODUCT // len(v))
+        for at in (among[i : i + step] for i in range(0, len(among), step)):
+            near = self.unit[at] @ unit
+            self._first_bounds(at, near)
+            q, c = np.divmod(np.flatnonzero(near >= self.least[at][:, None]), len(v))
+            q = at[q]
+            similarity = np.einsum("ij,ij->i", self.v[q], v[c]) / (self.length[q] * length[c])
+            pairs = pa.table({"q": q, "similarity": similarity, "player_id": ids.take(pa.array(c))})
+            self.found.append(pairs.filter(pc.and_(pc.not_equal(self.ids.take(pa.array(q)), pairs["player_id"]), pc.is_finite(pairs["similarity"]))))
+            self.waiting += len(q)
+            if self.waiting > WAITING:
+                self._choose()
+                if len(self.best) > HELD:
+                    yield from self.result()
+
+    def _first_bounds(self, at: np.ndarray, near: np.ndarray) -> None:
+        """Queries without a bound take one from some of the first candidates that they meet."""
+        new = np.flatnonzero(np.isneginf(self.least[at]))
+        k = int(self.k[at[new]].max(initial=0)) + 1  # one may be the query itself
+        some = near[new, : max(1_000, 4 * k)]
+        if len(new) and k <= some.shape[1]:
+            bound = -np.partition(-some, k - 1, axis=1)[:, k - 1]  # NaN comes last
+            self.least[at[new]] = np.where(np.isnan(bound), -np.inf, bound - 2 * self.slack)
+
+    def _choose(self) -> None:
+        """Keep the best pairs of each query; ties are cut by player_id, as in the final ranking."""
+        pairs = pa.concat_tables([*([] if self.best is None else [self.best]), *self.found])
+        pairs = pairs.sort_by([("q", "ascending"), ("similarity", "descending"), ("player_id", "ascending")])
+        q = pairs["q"].to_numpy()
+        place = np.arange(len(q)) - np.searchsorted(q, q) + 1
+        last = place == self.k[q]
+        self.least[q[last]] = np.maximum(self.least[q[last]], pairs["similarity"].to_numpy()[last].astype(np.float32) - self.slack)
+        self.best, self.found, self.waiting = pairs.filter(pa.array(place <= self.k[q])).combine_chunks(), [], 0
+
+    def result(self) -> Iterator[pa.RecordBatch]:
+        """The best pairs, which are then forgotten; later ones must still beat them."""
+        if self.best is not None or self.found:
+            self._choose()
+            for pairs in self.best.to_batches(10_000):
+                yield pa.RecordBatch.from_arrays([self.ids.take(pairs["q"]), pairs["player_id"], pairs["similarity"]], ["query_id", "player_id", "similarity"])
+        self.best = None
+
+
+def _compare(queries: DataFrame, candidates: DataFrame, block_rows: int, visits=None) -> DataFrame:
+    """Best pairs of each query block with each candidate block.
+
+    ``queries`` has ``id``, ``v`` and ``k``; ``candidates`` has ``id``, ``v`` and ``cluster``.
+    """
+    blocks = max(QUERY_BLOCKS, math.ceil(queries.count() / block_rows))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    q = queries.select(_block_of("id", blocks).alias("qb"), every(CANDIDATE_BLOCKS).alias("cb"), F.lit(-1).alias("cluster"), "id", "v", "k")
+    c = candidates.select(every(blocks).alias("qb"), _block_of("id", CANDIDATE_BLOCKS).alias("cb"), "cluster", "id", "v", F.lit(None).cast("long").alias("k"))
+    cell = (F.col("qb") * CANDIDATE_BLOCKS + F.col("cb")).cast("int")
+    dealt = q.unionByName(c).select(cell.alias("cell"), "cluster", "id", "v", "k").repartitionById(blocks * CANDIDATE_BLOCKS, "cell")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, asked, closest = None, [], None
+        for batch in batches:
+            cells, clusters = batch["cell"].to_numpy(), batch["cluster"].to_numpy()
+            cuts = np.flatnonzero((np.diff(cells) != 0) | (np.diff(clusters) != 0)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(cells)]):
+                part = batch.slice(start, end - start)
+                if len(part) and cells[start] != current:
+                    if closest:
+                        yield from closest.result()
+                    current, asked, closest = cells[start], [], None
+                if len(part) and clusters[start] < 0:
+                    asked.append(part.select(["id", "v", "k"]))
+                elif len(part) and (asked or closest):
+                    if closest is None:
+                        closest, asked = Closest(pa.Table.from_batches(asked), visits), []
+                    yield from closest.meet(part["id"], part["v"], clusters[start])
+        if closest:
+            yield from closest.result()
+
+    return dealt.sortWithinPartitions("cell", "cluster").mapInArrow(run, "query_id string, player_id string, similarity double")
 
 
 def _rank_pairs(pairs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -116,6 +176,12 @@ def _rank_pairs(pairs: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _queries(requests: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(id, v, k)``: each player asked about, with the most results that any request wants."""
+    return requests.groupBy("player_id").agg(F.max("k").cast("long").alias("k")).join(vectors, "player_id").select(
+        F.col("player_id").alias("id"), "v", "k")
+
+
 def exact_similar(requests: DataFrame, vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact cosine top-k per request over all other players with a vector.
 
@@ -123,30 +189,8 @@ def exact_similar(requests: DataFrame, vectors: DataFrame, block_rows: int = BLO
     ``vectors`` has ``player_id`` and ``v``. A request whose player has no
     vector gives no rows.
     """
-    queries = (
-        requests.groupBy("player_id").agg(F.max("k").alias("kmax"))
-        .join(vectors, "player_id")
-        .select(F.col("player_id").alias("query_id"), "v", "kmax")
-    )
-    n_q = max(queries.count(), 1)
-    n_c = max(vectors.count(), 1)
-    qb = max(1, math.ceil(n_q / block_rows))
-    cb = max(1, math.ceil(n_c / block_rows))
-    # Fresh aliases keep the two sides of the co-group apart when both derive from one table.
-    q_rep = queries.select(
-        _block_of("query_id", qb).alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"),
-        F.col("query_id").alias("query_id"), F.col("v").alias("v"), F.col("kmax").alias("kmax"),
-    )
-    c_rep = vectors.select(
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"), _block_of("player_id", cb).alias("cb"),
-        F.col("player_id").alias("player_id"), F.col("v").alias("v"),
-    )
-    pairs = (
-        q_rep.groupBy("qb", "cb")
-        .cogroup(c_rep.groupBy("qb", "cb"))
-        .applyInPandas(lambda q, c: _top_pairs()(q, c), schema=_PAIR_SCHEMA)
-    )
-    return _rank_pairs(pairs, requests)
+    candidates = vectors.select(F.col("player_id").alias("id"), "v", F.lit(0).alias("cluster"))
+    return _rank_pairs(_compare(_queries(requests, vectors), candidates, block_rows), requests)
 
 
 def similarity_requests(app_requests: DataFrame) -> DataFrame:
@@ -180,54 +224,31 @@ def approximate_similar(
 ) -> DataFrame:
     """Approximate cosine top-k: a query is compared only with the players of the clusters closest to it.
 
-    The square root of the number of players, picked by a hash of their id, are
-    the pivots; every player belongs to the closest one. A query visits its
-    closest clusters until they hold ``share`` of all players and
-    ``per_result`` more for each result asked for. Every returned similarity is
-    exact; only the candidate set is approximate.
+    The square root of the number of players, but no more than ``PIVOTS``, picked
+    by a hash of their id, are the pivots; every player belongs to the closest
+    one. A query visits its closest clusters until they hold ``share`` of all
+    players and ``per_result`` more for each result asked for. Every returned
+    similarity is exact; only the candidate set is approximate.
     """
     n = vectors.count()
-    chosen = vectors.orderBy(F.xxhash64("player_id"), "player_id").limit(max(1, math.ceil(math.sqrt(n)))).collect()
+    chosen = vectors.orderBy(F.xxhash64("player_id"), "player_id").limit(min(PIVOTS, max(1, math.ceil(math.sqrt(n))))).collect()
     pivots = np.array([row["v"] for row in chosen])
 
-    def closeness(pdf: pd.DataFrame) -> np.ndarray:
-        return np.vstack(pdf["v"].to_numpy()) @ (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).T
+    def closeness(v: np.ndarray) -> np.ndarray:
+        return v @ (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).T
 
     def assign(batches):
         for pdf in batches:
             if len(pdf):
-                yield pdf.assign(cluster=closeness(pdf).argmax(axis=1).astype(np.int32))
+                yield pdf.assign(cluster=closeness(np.vstack(pdf["v"].to_numpy())).argmax(axis=1).astype(np.int32))
 
-    placed = vectors.select("player_id", "v").mapInPandas(assign, "player_id string, v array<double>, cluster int")
+    placed = vectors.select(F.col("player_id").alias("id"), "v").mapInPandas(assign, "id string, v array<double>, cluster int")
     # One row per pivot.
     sizes = np.zeros(len(chosen), np.int64)
     for row in placed.groupBy("cluster").count().collect():
         sizes[row["cluster"]] = row["count"]
-    parts = np.maximum(1, -(-sizes // block_rows))
 
-    def visit(batches):
-        for pdf in batches:
-            if len(pdf):
-                wanted = share * n + per_result * pdf["kmax"].to_numpy()
-                query, cluster = np.nonzero(probed_clusters(closeness(pdf), sizes, wanted))
-                yield pdf.iloc[query].assign(cluster=cluster.astype(np.int32), parts=parts[cluster].astype(np.int32))
-
-    queries = (
-        requests.groupBy("player_id").agg(F.max("k").cast("long").alias("kmax"))
-        .join(vectors, "player_id").select(F.col("player_id").alias("query_id"), "v", "kmax")
-        .mapInPandas(visit, "query_id string, v array<double>, kmax long, cluster int, parts int")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
+    def visits(v: np.ndarray, k: np.ndarray) -> np.ndarray:
+        return probed_clusters(closeness(v), sizes, share * n + per_result * k)
 
-    def divide(batches):
-        for pdf in batches:
-            yield pdf.assign(part=(pdf["draw"] % parts[pdf["cluster"]]).astype(np.int32)).drop(columns="draw")
-
-    candidates = placed.withColumn("draw", F.xxhash64("player_id")).mapInPandas(
-        divide, "player_id string, v array<double>, cluster int, part int")
-    pairs = (
-        queries.groupBy("cluster", "part")
-        .cogroup(candidates.groupBy("cluster", "part"))
-        .applyInPandas(lambda q, c: _top_pairs()(q, c), schema=_PAIR_SCHEMA)
-    )
-    return _rank_pairs(pairs, requests)
+    return _rank_pairs(_compare(_queries(requests, vectors), placed, block_rows, visits), requests)

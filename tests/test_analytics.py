@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +121,24 @@ def test_approximate_search_with_equal_vectors_and_without_any(spark):
     assert similarity.approximate_similar(req, vec.limit(0)).count() == 0
 
 
+def test_search_reads_candidates_as_a_stream():
+    rng = np.random.default_rng(5)
+    queries, candidates = rng.normal(size=(300, 8)), rng.normal(size=(100_000, 8))
+    ids = lambda start, n: pa.array([f"p{i}" for i in range(start, start + n)])
+    closest = similarity.Closest(pa.table({"id": ids(0, 300), "v": pa.array(list(queries)), "k": [5] * 300}))
+    tracemalloc.start()
+    for start in range(0, len(candidates), 5_000):
+        assert not list(closest.meet(ids(start, 5_000), pa.array(list(candidates[start : start + 5_000]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000  # all pairs at once take 240 MB
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    sims = unit(queries) @ unit(candidates).T
+    sims[np.arange(300), np.arange(300)] = -2
+    want = {(f"p{q}", f"p{c}") for q, row in enumerate(sims) for c in np.argsort(-row)[:5]}
+    assert {(p["query_id"], p["player_id"]) for batch in closest.result() for p in batch.to_pylist()} == want
+
+
 def test_competition_rank_matches_definition(spark):
     # Scores with ties, a NULL and a heavy tie group.
     scores = [("p%02d" % i, float(s)) for i, s in enumerate([5, 5, 3, 9, 9, 9, 0, 100, 50, 50])]
