@@ -139,6 +139,16 @@ def test_search_reads_candidates_as_a_stream():
     assert {(p["query_id"], p["player_id"]) for batch in closest.result() for p in batch.to_pylist()} == want
 
 
+def test_copies_of_a_vector_do_not_grow_with_the_number_of_players(spark, monkeypatch):
+    dealt, frame = [], type(spark.range(1))
+    deal = frame.repartitionById
+    monkeypatch.setattr(frame, "repartitionById", lambda df, *how: dealt.append(df.count()) or deal(df, *how))
+    for n in (5_000, 20_000):
+        vec = spark.range(n).select(F.col("id").cast("string").alias("player_id"), F.array(F.rand(1), F.rand(2)).alias("v"))
+        similarity.exact_similar(vec.select(F.lit(1).alias("request_id"), "player_id", F.lit(3).alias("k")), vec)
+    assert dealt[1] == 4 * dealt[0]
+
+
 def test_competition_rank_matches_definition(spark):
     # Scores with ties, a NULL and a heavy tie group.
     scores = [("p%02d" % i, float(s)) for i, s in enumerate([5, 5, 3, 9, 9, 9, 0, 100, 50, 50])]
