@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtside import schemas
-from courtside.operators import records, requests, seasons
+from courtside.operators import extract, records, requests, seasons
 from courtside.schemas import TABLES
 from courtside.streaming import jobs as streaming
 
@@ -106,3 +107,11 @@ def test_requests_sent_again_count_once_in_any_order(spark, scratch):
         frame.where(F.col("request_id") % 3 == part).write.mode("append").parquet(f"{scratch}/in")
         got = streaming.trending_players(spark, roster, f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint")
     assert set(map(tuple, got.collect())) == want
+
+
+def test_the_text_of_a_cell_is_cut_once_and_then_cast(spark):
+    pages = spark.createDataFrame([], "url string, page_id string, fetched_at timestamp, html string")
+    for rows in (extract.season_rows(pages), seasons.full_season_totals(pages)):
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        casts = re.findall(r"THEN (?:try_)?cast\((\S+)", plan)
+        assert casts and all(re.fullmatch(r"\w+#\d+", source) for source in casts), casts
