@@ -9,7 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from courtside import schemas
+from courtside import jobs, schemas
 from courtside.operators import extract, records, requests, seasons
 from courtside.schemas import TABLES
 from courtside.streaming import jobs as streaming
@@ -115,3 +115,8 @@ def test_the_text_of_a_cell_is_cut_once_and_then_cast(spark):
         plan = rows._jdf.queryExecution().analyzed().toString()
         casts = re.findall(r"THEN (?:try_)?cast\((\S+)", plan)
         assert casts and all(re.fullmatch(r"\w+#\d+", source) for source in casts), casts
+
+
+def test_career_games_are_checked_without_reading_other_fields(spark, data_dir):
+    plan = jobs.season_career_consistency(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "pts_per_g" in plan and "Position:" not in plan and "Champ" not in plan
