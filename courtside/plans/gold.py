@@ -64,7 +64,8 @@ def weekly_refresh_job(spark: SparkSession, fresh: DataFrame, runs: DataFrame, w
     later runs never change earlier ones. Both tables are partitioned by run.
     """
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.partitionBy("run_id").parquet(f"{root}/{name}")
+        # Rows of a run are gathered first: else every task would write a file for every run.
+        df.hint("rebalance", F.col("run_id")).write.partitionBy("run_id").parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}").select(df.columns)
 
     week = ("run_id",)
