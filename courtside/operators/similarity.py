@@ -5,8 +5,9 @@ id, and every query block meets every candidate block in one task. The task
 holds its queries and their best candidates so far, and reads the candidates
 as a stream: numpy multiplies them batch by batch in single precision, and only
 pairs that can still be among a query's best are computed exactly. There are
-few candidate blocks, so few copies of a query and few partial results are
-shuffled; query blocks are added only when one would outgrow a task. Requests
+few blocks of either kind, so few copies of a vector and few partial results are
+shuffled, and vectors travel in the precision they are stored in; query blocks
+are added only when one would outgrow a task. Requests
 are first reduced to distinct query players (a player asked about by a tenth of
 all requests is computed once).
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # The pandas functions below run in Python workers; pickling this module's
@@ -34,7 +36,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 65_536  # queries that one task holds at most, on average
-QUERY_BLOCKS, CANDIDATE_BLOCKS = 12, 4
+QUERY_BLOCKS, CANDIDATE_BLOCKS = 6, 2  # query blocks are added by as many again
 PIVOTS = 128  # at most
 PRODUCT = 2_000_000  # pairs multiplied at once
 WAITING, HELD = 500_000, 2_000_000  # pairs kept until the best are chosen again, and best pairs kept
@@ -42,7 +44,7 @@ WAITING, HELD = 500_000, 2_000_000  # pairs kept until the best are chosen again
 
 def usable_vectors(df: DataFrame, vec: str, dim: int | None = None) -> DataFrame:
     """``(player_id, v)`` for non-NULL vectors of the right length that are not all zero."""
-    v = F.col(vec).cast("array<double>")
+    v = F.col(vec)
     ok = v.isNotNull() & F.exists(v, lambda x: x != 0)
     if dim is not None:
         ok = ok & (F.size(v) == dim)
@@ -54,8 +56,8 @@ def _block_of(col: str, blocks: int) -> Column:
 
 
 def _matrix(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as rows, and their lengths."""
-    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    """The vectors as rows in double precision, and their lengths."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     return rows, np.sqrt((rows * rows).sum(axis=1))
 
 
@@ -123,17 +125,21 @@ class Closest:
         self.best = None
 
 
-def _compare(queries: DataFrame, candidates: DataFrame, block_rows: int, visits=None) -> DataFrame:
+def _compare(requests: DataFrame, vectors: DataFrame, block_rows: int, visits=None) -> DataFrame:
     """Best pairs of each query block with each candidate block.
 
-    ``queries`` has ``id``, ``v`` and ``k``; ``candidates`` has ``id``, ``v`` and ``cluster``.
+    ``vectors`` has ``player_id``, ``v`` and ``cluster``. Each player asked about
+    is a query for the most results that any request wants.
     """
-    blocks = max(QUERY_BLOCKS, math.ceil(queries.count() / block_rows))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    q = queries.select(_block_of("id", blocks).alias("qb"), every(CANDIDATE_BLOCKS).alias("cb"), F.lit(-1).alias("cluster"), "id", "v", "k")
-    c = candidates.select(every(blocks).alias("qb"), _block_of("id", CANDIDATE_BLOCKS).alias("cb"), "cluster", "id", "v", F.lit(None).cast("long").alias("k"))
-    cell = (F.col("qb") * CANDIDATE_BLOCKS + F.col("cb")).cast("int")
-    dealt = q.unionByName(c).select(cell.alias("cell"), "cluster", "id", "v", "k").repartitionById(blocks * CANDIDATE_BLOCKS, "cell")
+    wanted = requests.groupBy("player_id").agg(F.max("k").cast("long").alias("k"))
+    blocks = QUERY_BLOCKS * max(1, math.ceil(wanted.count() / (QUERY_BLOCKS * block_rows)))
+    qb, cb = _block_of("player_id", blocks), _block_of("player_id", CANDIDATE_BLOCKS)
+    place = lambda q, c, cluster: F.struct((q * CANDIDATE_BLOCKS + c).cast("int").alias("cell"), cluster.cast("int").alias("cluster"))
+    as_candidate = F.array(*(place(F.lit(q), cb, F.col("cluster")) for q in range(blocks)))
+    as_query = F.array(*(place(qb, F.lit(c), F.lit(-1)) for c in range(CANDIDATE_BLOCKS)))
+    places = F.when(F.col("k").isNull(), as_candidate).otherwise(F.concat(as_candidate, as_query))
+    dealt = vectors.join(wanted, "player_id", "left").select(F.inline(places), F.col("player_id").alias("id"), "v", "k").repartitionById(
+        blocks * CANDIDATE_BLOCKS, "cell")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, asked, closest = None, [], None
@@ -176,12 +182,6 @@ def _rank_pairs(pairs: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _queries(requests: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(id, v, k)``: each player asked about, with the most results that any request wants."""
-    return requests.groupBy("player_id").agg(F.max("k").cast("long").alias("k")).join(vectors, "player_id").select(
-        F.col("player_id").alias("id"), "v", "k")
-
-
 def exact_similar(requests: DataFrame, vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact cosine top-k per request over all other players with a vector.
 
@@ -189,8 +189,7 @@ def exact_similar(requests: DataFrame, vectors: DataFrame, block_rows: int = BLO
     ``vectors`` has ``player_id`` and ``v``. A request whose player has no
     vector gives no rows.
     """
-    candidates = vectors.select(F.col("player_id").alias("id"), "v", F.lit(0).alias("cluster"))
-    return _rank_pairs(_compare(_queries(requests, vectors), candidates, block_rows), requests)
+    return _rank_pairs(_compare(requests, vectors.withColumn("cluster", F.lit(0)), block_rows), requests)
 
 
 def similarity_requests(app_requests: DataFrame) -> DataFrame:
@@ -200,7 +199,7 @@ def similarity_requests(app_requests: DataFrame) -> DataFrame:
 
 def bio_vectors(embeddings: DataFrame, model: str = "bio-encoder-v2", dim: int = 32) -> DataFrame:
     """One usable bio vector per player of the given encoder model."""
-    rows = embeddings.where(F.col("model") == model).dropDuplicates(["player_id", "model"])
+    rows = embeddings.where(F.col("model") == model).dropDuplicates(["player_id"])
     return usable_vectors(rows, "embedding", dim)
 
 
@@ -242,7 +241,7 @@ def approximate_similar(
             if len(pdf):
                 yield pdf.assign(cluster=closeness(np.vstack(pdf["v"].to_numpy())).argmax(axis=1).astype(np.int32))
 
-    placed = vectors.select(F.col("player_id").alias("id"), "v").mapInPandas(assign, "id string, v array<double>, cluster int")
+    placed = vectors.select("player_id", "v").mapInPandas(assign, T.StructType(vectors.select("player_id", "v").schema.fields + [T.StructField("cluster", T.IntegerType())]))
     # One row per pivot.
     sizes = np.zeros(len(chosen), np.int64)
     for row in placed.groupBy("cluster").count().collect():
@@ -251,4 +250,4 @@ def approximate_similar(
     def visits(v: np.ndarray, k: np.ndarray) -> np.ndarray:
         return probed_clusters(closeness(v), sizes, share * n + per_result * k)
 
-    return _rank_pairs(_compare(_queries(requests, vectors), placed, block_rows, visits), requests)
+    return _rank_pairs(_compare(requests, placed, block_rows, visits), requests)

@@ -60,6 +60,10 @@ def test_similar_players_is_exact(spark, tables):
     _check_similar(similarity.exact_similar(req, vec, block_rows=37).collect(), want)
 
 
+def test_search_vectors_keep_their_stored_precision(tables):
+    assert similarity.bio_vectors(tables.player_embeddings).schema["v"].dataType.elementType.typeName() == "float"
+
+
 def test_similar_by_stats_is_exact(spark, tables):
     silver = marts.silver_players(tables.stored_players)
     vec = similarity.stat_vectors(analytics.era_z_wide(silver), analytics.METRICS)
