@@ -175,6 +175,11 @@ def _latest_html(pages):
     return {url: h for url, (_, h) in best.items()}
 
 
+def test_season_cells_of_older_pages_are_not_read(spark, data_dir):
+    plan = extract.season_rows(Tables(spark, f"{data_dir}/sf0.01").player_pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join LeftSemi")  # later steps come first
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_season_rows_match_row_rules(spark, data_dir, folder):
     pages = Tables(spark, f"{data_dir}/{folder}").player_pages
