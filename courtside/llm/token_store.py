@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
 
@@ -129,12 +130,18 @@ class _Encoder:
         ]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> _Encoder:
+    """One encoder for all tasks of a worker: it is slow to set up and remembers words."""
+    return _Encoder(definition, end_id)
+
+
 def train_dictionary(docs: DataFrame, definition: str, end_id: int, max_documents: int = 1_000, max_bytes: int = 65_536) -> bytes:
     """A dictionary from pieces of at most ``max_documents`` documents. Documents, and where in them a piece begins, are chosen by a hash."""
     begin = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 20_000, F.lit(1)))
     chosen = docs.where("doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(F.substring("text", begin, F.lit(20_000))).collect()
-    samples = _Encoder(definition, end_id)([row[0] or "" for row in rows])
+    samples = _encoder(definition, end_id)([row[0] or "" for row in rows])
     try:
         return zstandard.train_dictionary(max_bytes, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to train on
@@ -162,7 +169,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> None
     spark.createDataFrame([(name, bytearray(dictionary))], "hash string, content binary").coalesce(1).write.parquet(f"{folder}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, compressor = _Encoder(definition, end_id), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        encode, compressor = _encoder(definition, end_id), zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         block, before = 0, 0
         doc_ids, sizes, frames = [], [], []
 

@@ -156,6 +156,12 @@ def test_pieces_equal_the_library(docs, empty):
     assert pieces.with_ids(empty, path).count() == 0
 
 
+def test_tasks_of_a_worker_share_an_encoder():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    assert token_store._encoder(definition, 2) is token_store._encoder(definition, 2)
+
+
 def test_token_store_round_trip(spark, docs, empty, scratch):
     from tokenizers import Tokenizer
 
