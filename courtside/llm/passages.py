@@ -23,7 +23,7 @@ at a place in one of them is removed at that place in all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,9 @@ PHRASE = 5
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 KEY_BYTES = 7  # of a window's hash that are compared, beside the whole hash of what it is filed under
-PART_BYTES = 16_000_000
+PART_BYTES = 16_000_000  # of texts in which equal stretches are folded before the shuffle
+STEP_BYTES = 1_000_000  # of texts whose words are hashed at once, which takes some twenty times their size
+SENT_ROWS = 50_000
 SAMPLED = 16  # one document in so many is searched for common phrases
 COMMON = 64  # stretches of a phrase in the sample that make it common
 MOST_COMMON = 100_000
@@ -61,12 +63,12 @@ def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
     return done
 
 
-def _stretches(texts: list[bytes], ids: np.ndarray, window: int, common: np.ndarray) -> dict[str, np.ndarray] | None:
+def _stretches(ids: np.ndarray, texts: pa.Array, window: int, common: np.ndarray) -> dict[str, np.ndarray] | None:
     """Runs of windows with the same phrase: document, first word, number of windows, phrase, and a check value over all words.
 
     Also the hash of each window. Windows under a ``common`` phrase are runs of their own, with a hash of the window as phrase.
     """
-    words = [text.split() for text in texts]
+    words = [(text or b"").split() for text in texts.to_pylist()]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     if sizes.sum() < window:
         return None
@@ -105,12 +107,23 @@ def _stretches(texts: list[bytes], ids: np.ndarray, window: int, common: np.ndar
     }
 
 
+def _all_stretches(ids: np.ndarray, texts: pa.Array, window: int, common: np.ndarray, columns: list[str]) -> dict[str, np.ndarray]:
+    """These columns of the stretches of many texts, found a few texts at a time. Empty if there are none."""
+    found = {name: [] for name in columns}
+    for some in _parts([pa.RecordBatch.from_arrays([ids, texts], ["doc_id", "text"])], STEP_BYTES):
+        stretches = _stretches(*some, window, common)
+        if stretches is not None:
+            for name in columns:
+                found[name].append(stretches[name])
+    return {name: np.concatenate(found.pop(name)) for name in columns} if found[columns[0]] else {}
+
+
 def common_phrases(docs: DataFrame, window: int) -> np.ndarray:
     """Hashes of the phrases under which the most windows would meet, from a sample of the documents (doc_id, text)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _parts(batches):
-            found = _stretches(texts, np.array(ids, np.int64), window, np.empty(0, np.uint64))
-            if found is not None:
+        for ids, texts in _parts(batches, PART_BYTES):
+            found = _all_stretches(ids, texts, window, np.empty(0, np.uint64), ["phrase"])
+            if found:
                 phrases, counts = np.unique(found["phrase"], return_counts=True)
                 yield pa.RecordBatch.from_arrays([phrases.view(np.int64), counts], ["phrase", "n"])
 
@@ -119,25 +132,21 @@ def common_phrases(docs: DataFrame, window: int) -> np.ndarray:
     return np.array([row.phrase for row in often.orderBy(F.desc("n"), "phrase").limit(MOST_COMMON).collect()], np.int64).view(np.uint64)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
+def _parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Ids and texts of neighbouring documents, about ``size`` bytes at a time."""
     for batch in batches:
-        ids, texts, size = [], [], 0
-        for doc_id, text in zip(*(batch.column(k) for k in range(2))):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py() or b"")
-            size += len(texts[-1])
-            if size >= PART_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-        if ids:
-            yield ids, texts
+        ids, texts = batch.column(0).to_numpy(), batch.column(1)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+        cuts = np.nonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))[0]
+        for start, end in zip(cuts, [*cuts[1:], len(ids)]):
+            yield ids[start:end], texts[start:end]
 
 
 def _file(batches: Iterator[pa.RecordBatch], window: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows for the shuffle. A stretch that a smaller document of the same part holds is settled here: all its windows repeat."""
-    for ids, texts in _parts(batches):
-        found = _stretches(texts, np.array(ids, np.int64), window, common)
-        if found is None:
+    for ids, texts in _parts(batches, PART_BYTES):
+        found = _all_stretches(ids, texts, window, common, ["doc", "start", "count", "phrase", "check", "windows"])
+        if not found:
             continue
         doc, count, phrase = found["doc"], found["count"], found["phrase"]
         begin = np.cumsum(count) - count
@@ -147,13 +156,17 @@ def _file(batches: Iterator[pa.RecordBatch], window: int, common: np.ndarray) ->
         np.minimum.at(lowest, same, doc)
         lowest[same[found["check"] != found["check"][one[same]]]] = np.iinfo(np.int64).max  # different words after all
         settled = doc > lowest[same]
-        keys = found["windows"][np.repeat(~settled, count)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        ends = np.concatenate([[0], np.cumsum(np.where(settled, 0, count * KEY_BYTES))]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([
-            np.where(settled, doc.astype(np.uint64) * MIX, phrase).view(np.int64), doc, found["start"].astype(np.int32),
-            np.where(settled, (1 << count) - 1, 0).astype(np.int32),
-            pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(keys))]),
-        ], ["phrase", "doc_id", "start", "repeated", "windows"])
+        for k in range(0, len(doc), SENT_ROWS):
+            part = slice(k, k + SENT_ROWS)
+            over, n, whose = settled[part], count[part], doc[part]
+            windows = found["windows"][begin[k] : begin[k] + n.sum()][np.repeat(~over, n)]
+            keys = np.ascontiguousarray(windows.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+            ends = np.concatenate([[0], np.cumsum(np.where(over, 0, n * KEY_BYTES))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                np.where(over, whose.astype(np.uint64) * MIX, phrase[part]).view(np.int64), whose, found["start"][part].astype(np.int32),
+                np.where(over, (1 << n) - 1, 0).astype(np.int32),
+                pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
+            ], ["phrase", "doc_id", "start", "repeated", "windows"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

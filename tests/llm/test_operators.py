@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -201,6 +204,20 @@ def test_windows_of_a_common_phrase_are_compared_in_many_places(spark):
     assert filed.where("repeated = 0").groupBy("phrase").count().agg(F.max("count")).first()[0] < 300
 
 
+def test_filing_windows_takes_little_memory():
+    texts = [_text(2_000).encode() for _ in range(800)]
+    texts[-1] = texts[0]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.binary())], ["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        settled = {doc for rows in passages._file(iter([batch]), 13, np.empty(0, np.uint64)) for doc in rows.filter(pc.field("repeated") > 0)["doc_id"].to_pylist()}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert settled == {len(texts) - 1}
+    assert peak < 12 * sum(map(len, texts))
+
+
 def test_windows_with_similar_hashes_differ(spark):
     one, other = "w109741", "w536098"
     assert (xxhash.xxh64_intdigest(one) ^ xxhash.xxh64_intdigest(other)) % 2**40 == 0
